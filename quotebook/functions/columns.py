@@ -45,7 +45,7 @@ def strip_csv_suffix(file_name: Column | str) -> Column:
 
 def text_to_double(text: Column | str) -> Column:
     """A price written as text: empty, unreadable and NaN text give NULL."""
-    return finite(F.try_cast(F.trim(_col(text)), "double"))
+    return finite(F.trim(_col(text)).try_cast("double"))
 
 
 def text_to_long(text: Column | str) -> Column:
@@ -54,5 +54,5 @@ def text_to_long(text: Column | str) -> Column:
     Read through a decimal so large counts stay exact; empty, unreadable and
     NaN text give NULL.
     """
-    as_decimal = F.try_cast(F.trim(_col(text)), "decimal(38,6)")
-    return F.try_cast(as_decimal, "bigint")
+    as_decimal = F.trim(_col(text)).try_cast("decimal(38,6)")
+    return as_decimal.try_cast("bigint")

@@ -32,7 +32,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one of ``schema`` when none was written."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    """The Parquet table at ``path``, or an empty one of ``schema`` when nothing is there yet.
+
+    Partitioned tables written by dynamic partition overwrite carry no
+    ``_SUCCESS`` marker, so presence of the folder is what counts here.
+    """
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.inputFiles()
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

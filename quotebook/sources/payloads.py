@@ -72,7 +72,7 @@ def records_to_bars(parsed: DataFrame) -> DataFrame:
     return rec.select(
         "payload_id",
         "stock_name",
-        F.try_cast(date_text, "date").alias("trade_date"),
+        date_text.try_cast("date").alias("trade_date"),
         text_to_double("r.Open").alias("open"),
         text_to_double("r.High").alias("high"),
         text_to_double("r.Low").alias("low"),

@@ -42,7 +42,7 @@ def _is_header(fields):
     """True when no field reads as a number or a date and some field is non-empty."""
     looks_like_data = F.exists(
         fields,
-        lambda f: F.try_cast(F.trim(f), "double").isNotNull() | F.try_cast(F.trim(f), "date").isNotNull(),
+        lambda f: F.trim(f).try_cast("double").isNotNull() | F.trim(f).try_cast("date").isNotNull(),
     )
     return ~looks_like_data & F.exists(fields, lambda f: F.trim(f) != F.lit(""))
 
@@ -96,7 +96,7 @@ def bars_from_lines(lines: DataFrame) -> DataFrame:
     b = _bound(lines)
     return b.select(
         strip_csv_suffix("file_name").alias("stock_name"),
-        F.try_cast(F.trim("trade_date"), "date").alias("trade_date"),
+        F.trim("trade_date").try_cast("date").alias("trade_date"),
         text_to_double("open").alias("open"),
         text_to_double("high").alias("high"),
         text_to_double("low").alias("low"),
