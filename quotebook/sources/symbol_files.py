@@ -77,6 +77,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _field(name: str):
+    """The text of bar column ``name`` on a data line; NULL when the header or line lacks it."""
+    pos = F.col("pos_" + name)
+    return F.when(pos > 0, F.try_element_at("fields", pos))
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
     return _classified(lines).where(~F.col("is_header")).select("file_name", "fields")
 
@@ -87,7 +93,7 @@ def _bound(lines: DataFrame) -> DataFrame:
     joined = _data_lines(lines).join(headers, on="file_name", how="inner")
     return joined.select(
         "file_name",
-        *[F.element_at("fields", F.col("pos_" + name)).alias(name) for name in BAR_NAMES],
+        *[_field(name).alias(name) for name in BAR_NAMES],
     )
 
 
@@ -133,7 +139,7 @@ def symbol_file_validation(lines: DataFrame) -> DataFrame:
     data = _data_lines(lines).join(headers, on="file_name", how="left")
     incomplete = F.lit(False)
     for name in BAR_NAMES:
-        incomplete = incomplete | _missing(F.element_at("fields", F.col("pos_" + name)))
+        incomplete = incomplete | _missing(_field(name))
     per_file = data.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("header_ok") & incomplete, F.lit(1))).alias("n_incomplete"),
