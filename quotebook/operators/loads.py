@@ -137,3 +137,32 @@ SELECT load_id, any_value(stock_name) AS stock_name, any_value(loaded_at) AS loa
        CAST(datediff('day', max(trade_date), CAST(any_value(loaded_at) AS DATE)) AS INTEGER) AS lag_days
 FROM bar_loads GROUP BY load_id
 """
+
+
+_CURRENT_BARS_CTE = """
+WITH current_bars AS (
+  SELECT stock_name, trade_date, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock_name, trade_date
+                                 ORDER BY loaded_at DESC, load_id DESC) AS rn
+    FROM bar_loads) WHERE rn = 1
+)
+"""
+
+LATEST_BARS_DAILY_TOP_MOVERS_SQL = _CURRENT_BARS_CTE + """
+, moves AS (SELECT trade_date, stock_name, (close - open) / nullif(open, 0) * 100 AS m FROM current_bars),
+valid AS (SELECT * FROM moves WHERE m IS NOT NULL),
+ext AS (SELECT trade_date, max(m) AS hi, min(m) AS lo FROM valid GROUP BY 1)
+SELECT g.trade_date, g.stock_name AS max_stock, g.m AS positive, l.stock_name AS min_stock, l.m AS negative
+FROM valid g JOIN ext e ON g.trade_date = e.trade_date AND g.m = e.hi
+JOIN valid l ON l.trade_date = e.trade_date AND l.m = e.lo
+"""
+
+LATEST_BARS_VOLUME_STATS_SQL = _CURRENT_BARS_CTE + """
+SELECT stock_name, count(volume) AS n_volumes, avg(volume) AS avg_volume,
+       stddev_samp(volume) AS stddev_volume, quantile_disc(volume, 0.5) AS median_volume
+FROM current_bars GROUP BY 1
+"""
+
+LATEST_BARS_PRICE_EXTREMES_SQL = _CURRENT_BARS_CTE + """
+SELECT stock_name, max(high) AS highest_price, min(low) AS lowest_price FROM current_bars GROUP BY 1
+"""

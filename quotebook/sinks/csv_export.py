@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quotebook.schema import BAR_COLUMNS, BARS_SCHEMA
 
 
+# The exported rows read back equal the table they came from.
+EXPORT_ROUND_TRIP_SQL = "SELECT stock_name, trade_date, open, high, low, close, volume FROM daily_bars"
+
+
 def write_symbol_csv(bars: DataFrame, path: str) -> None:
     """Write bars as UTF-8 CSV with a header, one ``stock_name=<ticker>`` folder per symbol.
 

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 FIELDS_SCHEMA = "position INT, name STRING, type STRING"
 
+# Records read back with their field list equal the table that was written.
+JSON_ROUND_TRIP_SQL = "SELECT stock_name, trade_date, open, high, low, close, volume FROM daily_bars"
+
 
 def write_json_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON records and its field list under ``path``."""
