@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotebook.operators.bars import daily_move_pct
 from quotebook.operators.loads import latest_bars, latest_load_per_symbol
 from quotebook.schema import BAR_COLUMNS
-from quotebook.sinks.bar_tables import read_or_empty, replace_symbol_partitions, table_exists
+from quotebook.sinks.bar_tables import folder_exists, read_or_empty, replace_symbol_partitions, table_exists
 from quotebook.sinks.csv_export import read_exported_csv, write_symbol_csv
 from quotebook.sinks.views import register_bars_view
 from quotebook.sources import payloads as P
@@ -40,15 +40,9 @@ def import_price_payloads(payloads: DataFrame, target_dir: str) -> None:
     a stop gives the same tables.
     """
     classified = P.classify_payloads(payloads)
-    rejected = classified.where(F.col("status") == P.STATUS_REJECTED).select("payload_id")
-    (
-        P.distinct_payloads(payloads)
-        .join(rejected, on="payload_id", how="left_semi")
-        .write.mode("overwrite")
-        .parquet(f"{target_dir}/quarantine")
-    )
+    P.rejected_payload_rows(payloads, classified).write.mode("overwrite").parquet(f"{target_dir}/quarantine")
     current = P.latest_accepted_payloads(classified)
-    replace_symbol_partitions(P.latest_payload_bars(payloads), f"{target_dir}/bars")
+    replace_symbol_partitions(P.bars_of_payloads(payloads, current), f"{target_dir}/bars")
     current.write.mode("overwrite").parquet(f"{target_dir}/current")
 
 
@@ -96,6 +90,10 @@ def upsert_latest_bars(spark: SparkSession, loads: DataFrame, target: str, stagi
     write is reused, so a restart never re-reads a half-replaced target),
     then replace the touched symbol folders of ``target``.
     """
+    if not folder_exists(spark, target):
+        # Nothing to merge with yet: a rerun recomputes the same table from ``loads``.
+        replace_symbol_partitions(latest_bars(loads).select(*LATEST_BAR_COLUMNS), target)
+        return
     if not table_exists(spark, staging):
         merged_latest_bars(spark, loads, target).write.mode("overwrite").parquet(staging)
     replace_symbol_partitions(spark.read.schema(LATEST_BARS_SCHEMA).parquet(staging), target)

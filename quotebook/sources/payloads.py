@@ -51,24 +51,31 @@ def with_records(payloads: DataFrame) -> DataFrame:
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Per distinct payload: its metadata, ``status`` and ``n_records``."""
-    p = with_records(distinct_payloads(payloads))
+    """Per distinct payload: its metadata, ``status`` and ``n_records``.
+
+    Every stored row is parsed where it lies; copies are removed afterwards on
+    this narrow projection, so no response body is shuffled.
+    """
+    p = with_records(payloads)
     status = (
         F.when(F.col("records").isNull(), F.lit(STATUS_REJECTED))
         .when(F.size("records") == 0, F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_ACCEPTED))
     )
-    return p.select(*_META, status.alias("status"), F.coalesce(F.size("records"), F.lit(0)).alias("n_records"))
+    return p.select(
+        *_META, status.alias("status"), F.coalesce(F.size("records"), F.lit(0)).alias("n_records")
+    ).dropDuplicates(["payload_id"])
 
 
 def _is_accepted(status):
     return status != F.lit(STATUS_REJECTED)
 
 
-def records_to_bars(parsed: DataFrame) -> DataFrame:
+def records_to_bars(parsed: DataFrame, keep_position: bool = False) -> DataFrame:
     """One bar per array element of ``records``, keeping repeated records."""
-    rec = parsed.select("payload_id", "stock_name", F.explode("records").alias("r"))
+    rec = parsed.select("payload_id", "stock_name", F.posexplode("records").alias("position", "r"))
     date_text = F.substring(F.trim(F.col("r.Date")), 1, 10)
+    extra = ["position"] if keep_position else []
     return rec.select(
         "payload_id",
         "stock_name",
@@ -78,6 +85,7 @@ def records_to_bars(parsed: DataFrame) -> DataFrame:
         text_to_double("r.Low").alias("low"),
         text_to_double("r.Close").alias("close"),
         text_to_long("r.Volume").alias("volume"),
+        *extra,
     )
 
 
@@ -85,9 +93,12 @@ def parse_price_payloads(payloads: DataFrame) -> DataFrame:
     """Bars from every accepted response (not only the latest per symbol).
 
     ``payload_id, stock_name`` and the bar columns; rejected responses and
-    empty arrays give no rows.
+    empty arrays give no rows. Bodies are parsed where they lie; copies of a
+    stored response are removed on the typed records, keyed by (payload_id,
+    position in the array), which shuffles typed rows instead of JSON text.
     """
-    return records_to_bars(with_records(distinct_payloads(payloads)).where(F.col("records").isNotNull()))
+    records = records_to_bars(with_records(payloads).where(F.col("records").isNotNull()), keep_position=True)
+    return records.dropDuplicates(["payload_id", "position"]).drop("position")
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
@@ -95,6 +106,16 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
     return classify_payloads(payloads).where(F.col("status") == STATUS_REJECTED).select(*_META)
 
 
+def rejected_payload_rows(payloads: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Whole stored rows (body included) of rejected responses, one per payload_id.
+
+    Only rejected rows reach the de-duplicating shuffle.
+    """
+    classified = classify_payloads(payloads) if classified is None else classified
+    ids = classified.where(F.col("status") == STATUS_REJECTED).select("payload_id")
+    return payloads.join(ids, on="payload_id", how="left_semi").dropDuplicates(["payload_id"])
+
+
 def latest_accepted_payloads(classified: DataFrame) -> DataFrame:
     """Per symbol, the accepted response with the latest fetched_at (ties: larger id)."""
     return (
@@ -105,20 +126,24 @@ def latest_accepted_payloads(classified: DataFrame) -> DataFrame:
     )
 
 
-def latest_payload_bars(payloads: DataFrame) -> DataFrame:
-    """Each symbol's bars from its latest accepted response only.
+def bars_of_payloads(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Bars of the responses whose payload_id is in ``chosen``.
 
-    The winners table has one row per symbol. The semi join keys on
-    payload_id, on which the de-duplicated responses are already partitioned,
-    so the response bodies are shuffled once, by the de-duplication.
+    The stored rows are first cut to the chosen ids (a semi join against a
+    table of one row per symbol, broadcast by adaptive execution when small),
+    so only those bodies are de-duplicated and parsed.
     """
-    distinct = with_records(distinct_payloads(payloads))
-    winners = latest_accepted_payloads(classify_payloads(payloads)).select("payload_id")
-    chosen = distinct.join(winners, on="payload_id", how="left_semi")
-    bars = records_to_bars(chosen)
+    rows = payloads.join(chosen.select("payload_id"), on="payload_id", how="left_semi")
+    bars = records_to_bars(with_records(distinct_payloads(rows)))
     return bars.select("stock_name", "trade_date", "open", "high", "low", "close", "volume", "payload_id")
 
 
+def latest_payload_bars(payloads: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Each symbol's bars from its latest accepted response only."""
+    classified = classify_payloads(payloads) if classified is None else classified
+    return bars_of_payloads(payloads, latest_accepted_payloads(classified))
+
+
 def payload_quality_report(payloads: DataFrame) -> DataFrame:
     """Per requested symbol: responses usable, empty or rejected, and records held."""
     c = classify_payloads(payloads)

@@ -64,12 +64,8 @@ def start_payload_ingest(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         classified = P.classify_payloads(batch)
-        rejected = classified.where(F.col("status") == P.STATUS_REJECTED).select("payload_id")
-        (
-            P.distinct_payloads(batch)
-            .join(rejected, on="payload_id", how="left_semi")
-            .write.mode("overwrite")
-            .parquet(f"{target_dir}/quarantine/batch={batch_id}")
+        P.rejected_payload_rows(batch, classified).write.mode("overwrite").parquet(
+            f"{target_dir}/quarantine/batch={batch_id}"
         )
         arrived = P.latest_accepted_payloads(classified)
         merged = (
@@ -80,10 +76,7 @@ def start_payload_ingest(
             .select("stock_name", F.col("w.payload_id").alias("payload_id"), F.col("w.fetched_at").alias("fetched_at"))
         )
         won = merged.join(arrived.select("stock_name", "payload_id"), on=["stock_name", "payload_id"], how="left_semi")
-        bars = P.records_to_bars(
-            P.with_records(P.distinct_payloads(batch)).join(won.select("payload_id"), on="payload_id", how="left_semi")
-        ).select(*BAR_COLUMNS, "payload_id")
-        replace_symbol_partitions(bars, f"{target_dir}/bars")
+        replace_symbol_partitions(P.bars_of_payloads(batch, won), f"{target_dir}/bars")
         merged.write.mode("overwrite").parquet(f"{target_dir}/current/version={batch_id}")
 
     writer = payload_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
