@@ -309,3 +309,8 @@ def write_json_results(spark, tables):
 def publish_query_results_job(spark, tables):
     run = run_folder(spark, "publish_query_results")
     return publish_query_results(_bars(spark, tables), run)
+
+
+def payload_status(spark, tables):
+    """Per stored response: accepted, empty or rejected, and its record count."""
+    return P.classify_payloads(_payloads(spark, tables))
