@@ -19,7 +19,7 @@ from quotebook.operators import prices as PR
 from quotebook.operators import quality as Q
 from quotebook.operators import volume as V
 from quotebook.plans import pipelines
-from quotebook.plans.reference import publish_query_results
+from quotebook.plans.core_analyses import publish_query_results
 from quotebook.plans.workspace import run_folder
 from quotebook.sinks.json_results import read_json_table, write_json_table
 from quotebook.sinks.views import register_bars_view

@@ -4,7 +4,7 @@ Records go to ``<path>/records`` (one JSON object per row, every field present,
 NULL written as null, dates as yyyy-MM-dd, doubles at full precision) and the
 field list to ``<path>/fields`` (name, type and position of each column).
 Both are written by Spark's distributed writers; only the schema, which is
-metadata, is built on the driver.
+metadata, is built on the Spark driver.
 """
 
 from __future__ import annotations
