@@ -83,20 +83,39 @@ def merged_latest_bars(spark: SparkSession, loads: DataFrame, target: str) -> Da
     return latest_bars(both).select(*LATEST_BAR_COLUMNS)
 
 
-def upsert_latest_bars(spark: SparkSession, loads: DataFrame, target: str, staging: str) -> None:
+STAGED_SCHEMA = LATEST_BARS_SCHEMA + ", staged_for BIGINT"
+
+
+def _staged_for(spark: SparkSession, staging: str):
+    """The merge id a completed staging write belongs to, or None."""
+    if not table_exists(spark, staging):
+        return None
+    first = spark.read.schema(STAGED_SCHEMA).parquet(staging).select("staged_for").limit(1).collect()
+    return first[0]["staged_for"] if first else None
+
+
+def upsert_latest_bars(
+    spark: SparkSession, loads: DataFrame, target: str, staging: str, stage_id: int | None = None
+) -> None:
     """Merge downloads into the bars table at ``target``, partitioned by symbol.
 
-    The merged folders are first written to ``staging`` (a completed staging
-    write is reused, so a restart never re-reads a half-replaced target),
-    then replace the touched symbol folders of ``target``.
+    The merged folders are first written to ``staging`` tagged with
+    ``stage_id``. When a caller repeats a merge with the same ``stage_id`` (a
+    streaming batch replayed after a stop), a completed staging write is
+    reused, so a restart never re-reads a half-replaced target. Without a
+    ``stage_id`` the merge is always recomputed. The staged folders then
+    replace the touched symbol folders of ``target``.
     """
     if not folder_exists(spark, target):
         # Nothing to merge with yet: a rerun recomputes the same table from ``loads``.
         replace_symbol_partitions(latest_bars(loads).select(*LATEST_BAR_COLUMNS), target)
         return
-    if not table_exists(spark, staging):
-        merged_latest_bars(spark, loads, target).write.mode("overwrite").parquet(staging)
-    replace_symbol_partitions(spark.read.schema(LATEST_BARS_SCHEMA).parquet(staging), target)
+    if stage_id is None or _staged_for(spark, staging) != stage_id:
+        tag = F.lit(-1 if stage_id is None else stage_id).cast("bigint")
+        merged = merged_latest_bars(spark, loads, target).withColumn("staged_for", tag)
+        merged.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging).drop("staged_for")
+    replace_symbol_partitions(staged, target)
 
 
 def read_latest_bars(spark: SparkSession, target: str) -> DataFrame:

@@ -12,7 +12,16 @@ from quotebook.sinks.bar_tables import read_or_empty, replace_symbol_partitions
 from quotebook.sources import payloads as P
 from quotebook.sources.symbol_files import bars_from_lines, rejected_files
 
-CURRENT_VERSIONED_SCHEMA = pipelines.CURRENT_PAYLOADS_SCHEMA + ", version INT"
+CURRENT_VERSIONED_SCHEMA = pipelines.CURRENT_PAYLOADS_SCHEMA + ", version BIGINT"
+
+
+def _slot(folder: str, batch_id: int) -> str:
+    """Batch ``k`` writes slot ``k % 2`` and reads slot ``(k - 1) % 2``.
+
+    A batch runs only after the previous one committed, and a replayed batch
+    never writes the slot it reads, so two slots are enough for exact replays.
+    """
+    return f"{folder}/slot={batch_id % 2}"
 
 
 def _trigger(writer, available_now: bool):
@@ -29,11 +38,14 @@ def start_upsert_latest_bars(
 
     The newest download wins per (symbol, day) whatever the arrival order, and
     merging is idempotent, so a replayed batch changes nothing. Each batch's
-    merged folders are staged under ``staging_root/batch=<id>`` first.
+    merged folders are staged first, in one of two alternating slots under
+    ``staging_root``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        pipelines.upsert_latest_bars(batch.sparkSession, batch, target, f"{staging_root}/batch={batch_id}")
+        pipelines.upsert_latest_bars(
+            batch.sparkSession, batch, target, _slot(staging_root, batch_id), stage_id=batch_id
+        )
 
     writer = loads_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()
@@ -45,8 +57,8 @@ def start_upsert_latest_bars(
 def _current(spark: SparkSession, target_dir: str, batch_id: int) -> DataFrame:
     if batch_id == 0:
         return spark.createDataFrame([], pipelines.CURRENT_PAYLOADS_SCHEMA)
-    path = f"{target_dir}/current/version={batch_id - 1}"
-    return read_or_empty(spark, path, pipelines.CURRENT_PAYLOADS_SCHEMA)
+    path = _slot(f"{target_dir}/current", batch_id - 1)
+    return read_or_empty(spark, path, CURRENT_VERSIONED_SCHEMA).select("stock_name", "payload_id", "fetched_at")
 
 
 def start_payload_ingest(
@@ -55,7 +67,7 @@ def start_payload_ingest(
     """Ingest responses into per-symbol bars with a quarantine, surviving restarts.
 
     Per batch: rejected responses go to ``quarantine/batch=<id>``; each
-    symbol's latest accepted response is merged into ``current/version=<id>``
+    symbol's latest accepted response is merged into the ``current`` table
     (newest ``fetched_at`` wins, ties to the larger id, whatever the arrival
     order); symbols whose current response came in this batch get their bar
     folder replaced with that response's bars.
@@ -77,15 +89,21 @@ def start_payload_ingest(
         )
         won = merged.join(arrived.select("stock_name", "payload_id"), on=["stock_name", "payload_id"], how="left_semi")
         replace_symbol_partitions(P.bars_of_payloads(batch, won), f"{target_dir}/bars")
-        merged.write.mode("overwrite").parquet(f"{target_dir}/current/version={batch_id}")
+        merged.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            _slot(f"{target_dir}/current", batch_id)
+        )
 
     writer = payload_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()
 
 
 def read_ingested_bars(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Bars of each symbol's current response after the last completed batch."""
-    versions = spark.read.schema(CURRENT_VERSIONED_SCHEMA).parquet(f"{target_dir}/current")
+    """Bars of each symbol's current response after the last completed batch.
+
+    The current table only grows from batch to batch, so the slot with the
+    highest version is the latest one.
+    """
+    versions = spark.read.schema(CURRENT_VERSIONED_SCHEMA + ", slot INT").parquet(f"{target_dir}/current")
     last = versions.agg(F.max("version")).scalar()
     current = versions.where(F.col("version") == last).select("stock_name", "payload_id")
     bars = spark.read.schema(pipelines.IMPORTED_BARS_SCHEMA).parquet(f"{target_dir}/bars")

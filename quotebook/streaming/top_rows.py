@@ -3,10 +3,13 @@
 The state is the candidate rows only: for each day, the rows at the day's
 largest (and, for movers, smallest) value, copies included. A new batch can
 only replace a day's candidates by rows at a better value or add ties, so
-``top(state + batch)`` is the top of everything seen. The state is written
-as a new version per batch (``version=<batch id>``) computed from the
-previous version, so a replayed batch recomputes exactly what it wrote
-before. The state holds a few rows per day, so each version is small.
+``top(state + batch)`` is the top of everything seen.
+
+The state lives in two alternating slots: batch ``k`` reads slot
+``(k - 1) % 2`` and writes slot ``k % 2``. A batch runs only after the one
+before it has committed, and a replayed batch never touches the slot it
+reads, so a replay recomputes exactly what it wrote before, while storage
+stays at two copies of a few rows per day however long the stream runs.
 """
 
 from __future__ import annotations
@@ -25,22 +28,20 @@ MOVER_STATE_SCHEMA = "trade_date DATE, stock_name STRING, value DOUBLE, side STR
 TRADED_STATE_SCHEMA = "trade_date DATE, stock_name STRING, value BIGINT, side STRING"
 
 
+def state_slot(state_dir: str, batch_id: int) -> str:
+    """The slot batch ``batch_id`` writes its state to."""
+    return f"{state_dir}/slot={batch_id % 2}"
+
+
 def _previous_state(spark: SparkSession, state_dir: str, batch_id: int, schema: str) -> DataFrame:
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    path = f"{state_dir}/version={batch_id - 1}"
+    path = state_slot(state_dir, batch_id - 1)
     if not table_exists(spark, path):
-        raise RuntimeError(f"missing state version {batch_id - 1} under {state_dir}")
+        raise RuntimeError(f"missing state of batch {batch_id - 1} under {state_dir}")
     return spark.read.schema(schema).parquet(path)
 
 
-def latest_state(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    """The state version written by the last completed batch."""
-    versions = spark.read.schema(schema + ", version INT").parquet(state_dir)
-    last = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == last).drop("version")
-
-
 def _top_sides(pool: DataFrame, state: DataFrame, sides: dict[str, bool]) -> DataFrame:
     parts = []
     for side, largest in sides.items():
@@ -84,7 +85,7 @@ def _start(
         spark = batch.sparkSession
         previous = _previous_state(spark, state_dir, batch_id, schema)
         new_state = _top_sides(batch, previous, sides)
-        path = f"{state_dir}/version={batch_id}"
+        path = state_slot(state_dir, batch_id)
         new_state.write.mode("overwrite").parquet(path)
         result(spark.read.schema(schema).parquet(path)).write.mode("overwrite").parquet(output)
 

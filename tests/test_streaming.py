@@ -134,3 +134,41 @@ def test_file_ingest_once_per_file(spark, scratch):
         "files",
     )
     assert [r["file_name"] for r in rejected.collect()] == ["BAD.csv"]
+
+
+def _forget_last_commit(checkpoint):
+    """Make the next start replay the last batch, as after a crash before its commit."""
+    commits = sorted((int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()))
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    checksum = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return commits[-1]
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    rows = WAVE_1 + WAVE_2
+    expected_movers = M.daily_top_movers(spark.createDataFrame(rows, BARS_SCHEMA)).collect()
+    loads = [(i, "AAA", D(1 + i % 3), float(i), float(i), float(i), float(i), i, dt.datetime(2024, 1, 5, 0, i))
+             for i in range(1, 7)]
+    expected_bars = latest_bars(spark.createDataFrame(loads, BAR_LOADS_SCHEMA)).collect()
+
+    def movers(stream):
+        return top_rows.start_daily_top_movers(stream, f"{scratch}/m/ck", f"{scratch}/m/state", f"{scratch}/m/out")
+
+    def upsert(stream):
+        return ingest.start_upsert_latest_bars(stream, f"{scratch}/u/ck", f"{scratch}/u/bars", f"{scratch}/u/stg")
+
+    for name, data, schema, start in [("m", [WAVE_1, WAVE_2], BARS_SCHEMA, movers),
+                                      ("u", [loads[:3], loads[3:]], BAR_LOADS_SCHEMA, upsert)]:
+        landing = f"{scratch}/{name}/landing"
+        for wave in data:
+            _land(spark, wave, schema, landing)
+            start(read_parquet_stream(spark, landing, schema, max_files_per_trigger=1)).awaitTermination()
+        replayed = _forget_last_commit(f"{scratch}/{name}/ck")
+        assert replayed >= 1
+        start(read_parquet_stream(spark, landing, schema, max_files_per_trigger=1)).awaitTermination()
+        assert os.path.exists(f"{scratch}/{name}/ck/commits/{replayed}")
+
+    assert_same_rows(spark.read.parquet(f"{scratch}/m/out").collect(), expected_movers, "movers replay")
+    assert_same_rows(pipelines.read_latest_bars(spark, f"{scratch}/u/bars").collect(), expected_bars, "upsert replay")
