@@ -50,42 +50,52 @@ def _tickers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_top_movers(spark, tables):
+    """Each day's best and worst open-to-close movers, every gainer paired with every loser."""
     return M.daily_top_movers(_bars(spark, tables))
 
 
 def daily_most_traded(spark, tables):
+    """Each day's rows at the day's largest volume, in date order, ties kept."""
     return V.daily_most_traded(_bars(spark, tables))
 
 
 def largest_opening_gap(spark, tables):
+    """The largest open-to-previous-close gap, a symbol's first bar measured from 0."""
     return G.largest_opening_gap(_bars(spark, tables))
 
 
 def largest_real_opening_gap(spark, tables):
+    """The largest open-to-previous-close gap among bars that have a previous bar."""
     return G.largest_real_opening_gap(_bars(spark, tables))
 
 
 def largest_rise(spark, tables):
+    """Symbols with the largest rise from first open to all-time high, ties kept."""
     return PR.largest_rise(_bars(spark, tables))
 
 
 def volume_stddev(spark, tables):
+    """Sample standard deviation of daily volume per symbol."""
     return V.volume_stddev(_bars(spark, tables))
 
 
 def volume_mean_median(spark, tables):
+    """Mean and approximate lower median of daily volume per symbol."""
     return V.volume_mean_median(_bars(spark, tables))
 
 
 def average_volume(spark, tables):
+    """Mean daily volume per symbol."""
     return V.average_volume(_bars(spark, tables))
 
 
 def highest_average_volume(spark, tables):
+    """Symbols whose mean daily volume is the largest, ties kept."""
     return V.highest_average_volume(_bars(spark, tables))
 
 
 def price_extremes(spark, tables):
+    """All-time highest high and lowest low per symbol."""
     return PR.price_extremes(_bars(spark, tables))
 
 
@@ -93,46 +103,57 @@ def price_extremes(spark, tables):
 
 
 def daily_move_pct(spark, tables):
+    """Every bar with its open-to-close move in percent."""
     return B.daily_move_pct(_bars(spark, tables))
 
 
 def daily_move_range(spark, tables):
+    """Largest and smallest move of each day."""
     return M.daily_move_range(_bars(spark, tables))
 
 
 def daily_top_gainers(spark, tables):
+    """Rows at each day's largest move."""
     return M.daily_top_gainers(_bars(spark, tables))
 
 
 def daily_top_losers(spark, tables):
+    """Rows at each day's smallest move."""
     return M.daily_top_losers(_bars(spark, tables))
 
 
 def first_open(spark, tables):
+    """Each symbol's earliest trade date and its open on that day."""
     return PR.first_open(_bars(spark, tables))
 
 
 def peak_high_days(spark, tables):
+    """Every bar on which a symbol reached its all-time high."""
     return PR.peak_high_days(_bars(spark, tables))
 
 
 def rise_from_first_open(spark, tables):
+    """Per symbol, all-time high minus first open."""
     return PR.rise_from_first_open(_bars(spark, tables))
 
 
 def previous_close(spark, tables):
+    """Every dated bar with the previous bar's close, 0 for the first bar."""
     return G.previous_close(_bars(spark, tables))
 
 
 def select_symbols(spark, tables):
+    """Bars of the members of one index of the symbol master."""
     return B.select_symbols(_bars(spark, tables), B.index_members(_tickers(spark, tables), DEFAULT_INDEX))
 
 
 def trailing_history(spark, tables):
+    """Bars of the five years up to the latest trade date."""
     return B.trailing_history(_bars(spark, tables), years=5)
 
 
 def tag_symbol(spark, tables):
+    """Each CSV file name with the ticker taken from it."""
     return B.tag_symbol(read_table(spark, tables, "symbol_file_lines"))
 
 
@@ -140,86 +161,107 @@ def tag_symbol(spark, tables):
 
 
 def top_gainer_day_counts(spark, tables):
+    """Per symbol, days as top gainer and days as top loser."""
     return M.top_gainer_day_counts(_bars(spark, tables))
 
 
 def trailing_daily_top_movers(spark, tables):
+    """Daily top movers over the last five years."""
     return M.trailing_daily_top_movers(_bars(spark, tables), years=5)
 
 
 def universe_daily_top_movers(spark, tables):
+    """Daily top movers among the members of one index."""
     return M.universe_daily_top_movers(_bars(spark, tables), _tickers(spark, tables), DEFAULT_INDEX)
 
 
 def daily_market_summary(spark, tables):
+    """One row per day: symbols, rows, best and worst move, largest and total volume."""
     return M.daily_market_summary(_bars(spark, tables))
 
 
 def trailing_volume_profile(spark, tables):
+    """Per symbol volume count, mean, deviation and exact median over five years."""
     return V.trailing_volume_profile(_bars(spark, tables), years=5)
 
 
 def exact_volume_median(spark, tables):
+    """Exact lower median of daily volume per symbol."""
     return V.exact_volume_median(_bars(spark, tables))
 
 
 def approx_volume_quartiles(spark, tables):
+    """Approximate volume quartiles per symbol."""
     return V.approx_volume_quartiles(_bars(spark, tables))
 
 
 def approx_daily_volume_median(spark, tables):
+    """Approximate median volume across the day's rows, per day."""
     return V.approx_daily_volume_median(_bars(spark, tables))
 
 
 def yearly_average_volume(spark, tables):
+    """Rows and mean volume per symbol and calendar year."""
     return V.yearly_average_volume(_bars(spark, tables))
 
 
 def monthly_most_traded(spark, tables):
+    """Each month's symbols with the largest total volume, ties kept."""
     return V.monthly_most_traded(_bars(spark, tables))
 
 
 def most_traded_day_counts(spark, tables):
+    """Per symbol, the number of days it had the day's largest volume."""
     return V.most_traded_day_counts(_bars(spark, tables))
 
 
 def index_price_extremes(spark, tables):
+    """Highest high and lowest low over the members of each index."""
     return PR.index_price_extremes(_bars(spark, tables), _tickers(spark, tables))
 
 
 def yearly_price_extremes(spark, tables):
+    """Highest high and lowest low per symbol and calendar year."""
     return PR.yearly_price_extremes(_bars(spark, tables))
 
 
 def trailing_largest_rise(spark, tables):
+    """Symbols with the largest rise from first open to peak over five years."""
     return PR.trailing_largest_rise(_bars(spark, tables), years=5)
 
 
 def symbol_summary(spark, tables):
+    """One profile row per symbol: span, first open, extremes, volume statistics, rise."""
     return PR.symbol_summary(_bars(spark, tables))
 
 
 def opening_gaps(spark, tables):
+    """Every bar that has a previous bar, with its signed and absolute opening gap."""
     return G.opening_gaps(_bars(spark, tables))
 
 
 def top_opening_gaps(spark, tables):
+    """The ten largest opening gaps, ties with the tenth kept."""
     return G.top_opening_gaps(_bars(spark, tables))
 
 
 def largest_opening_gap_per_symbol(spark, tables):
+    """Per symbol, its largest opening gap and the first day it happened."""
     return G.largest_opening_gap_per_symbol(_bars(spark, tables))
 
 
 def duplicate_bar_keys(spark, tables):
+    """Symbol and day pairs with more than one row, and how many versions differ."""
     return Q.duplicate_bar_keys(_bars(spark, tables))
 
 
 def bars_quality_report(spark, tables):
+    """Per symbol counts of repeats, NULL fields, zero opens and inverted ranges."""
     return Q.bars_quality_report(_bars(spark, tables))
 
 
 def unlisted_bar_symbols(spark, tables):
+    """Symbols in the bars missing from the symbol master."""
     return Q.unlisted_bar_symbols(_bars(spark, tables), _tickers(spark, tables))
 
 
@@ -227,22 +269,27 @@ def unlisted_bar_symbols(spark, tables):
 
 
 def load_revisions(spark, tables):
+    """Symbol and day pairs whose close or volume differs between downloads."""
     return L.load_revisions(_loads(spark, tables))
 
 
 def load_summary(spark, tables):
+    """One row per download: symbol, landing time, days delivered, staleness."""
     return L.load_summary(_loads(spark, tables))
 
 
 def latest_bars_daily_top_movers(spark, tables):
+    """Daily top movers over the current bars merged from all downloads."""
     return M.daily_top_movers(L.current_bars(_loads(spark, tables)))
 
 
 def latest_bars_volume_stats(spark, tables):
+    """Volume count, mean, deviation and exact median over the current bars."""
     return V.volume_profile(L.current_bars(_loads(spark, tables)))
 
 
 def latest_bars_price_extremes(spark, tables):
+    """Highest high and lowest low per symbol over the current bars."""
     return PR.price_extremes(L.current_bars(_loads(spark, tables)))
 
 
@@ -264,14 +311,17 @@ def replace_symbol_history(spark, tables):
 
 
 def parse_price_payloads(spark, tables):
+    """Bars of every accepted download response, tagged with payload and symbol."""
     return P.parse_price_payloads(_payloads(spark, tables))
 
 
 def quarantine_rejected_payloads(spark, tables):
+    """Stored responses that cannot yield bars."""
     return P.rejected_payloads(_payloads(spark, tables))
 
 
 def payload_quality_report(spark, tables):
+    """Per symbol counts of usable, empty and rejected responses and their records."""
     return P.payload_quality_report(_payloads(spark, tables))
 
 
@@ -292,21 +342,25 @@ def payloads_to_daily_top_movers(spark, tables):
 
 
 def register_bars_view_job(spark, tables):
+    """Bars with their move registered as the SQL view data."""
     return register_bars_view(_bars(spark, tables), "data")
 
 
 def export_symbol_csv(spark, tables):
+    """Bars written as per-symbol CSV folders and read back."""
     run = run_folder(spark, "export_symbol_csv")
     return pipelines.export_symbol_csv(_bars(spark, tables), f"{run}/csv")
 
 
 def write_json_results(spark, tables):
+    """Bars written as JSON records with a field list and read back."""
     run = run_folder(spark, "write_json_results")
     write_json_table(_bars(spark, tables), f"{run}/daily_bars")
     return read_json_table(spark, f"{run}/daily_bars")
 
 
 def publish_query_results_job(spark, tables):
+    """The nine core analyses published as JSON records with field lists."""
     run = run_folder(spark, "publish_query_results")
     return publish_query_results(_bars(spark, tables), run)
 

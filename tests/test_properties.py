@@ -119,3 +119,19 @@ def test_largest_opening_gap(spark, rows):
     assert_same_rows(
         G.largest_opening_gap(df, skip_first=True).collect(), brute_largest_gap(rows, None), "real gap"
     )
+
+
+@SETTINGS
+@given(tables)
+def test_exact_volume_median(spark, rows):
+    df = spark.createDataFrame(rows, BARS_SCHEMA)
+    vols = defaultdict(list)
+    for s, *_r, v in rows:
+        vols[s]
+        if v is not None:
+            vols[s].append(v)
+    expected = []
+    for s, v in vols.items():
+        v.sort()
+        expected.append((s, len(v), v[math.ceil(len(v) / 2) - 1] if v else None))
+    assert_same_rows(V.exact_volume_median(df).collect(), expected, "median")
