@@ -95,26 +95,48 @@ GROUP BY 1
 """
 
 
-def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def lower_median(
+    df: DataFrame, keys: Sequence[str], value: str, accuracy: int = MEDIAN_ACCURACY, margin: int = 10
+) -> DataFrame:
     """Exact lower median of ``value`` per group: the value at rank ``ceil(n/2)``.
 
     Returns ``keys, n_values, median`` for groups with at least one non-NULL
-    value. Repeated values are counted first (a map-side aggregation), so the
-    window that accumulates counts sees each distinct value of a group once,
-    however many rows repeat it.
+    value. Two passes, both partial (map-side) aggregations, so no group is
+    ever gathered in one task:
+
+    1. per group, ``percentile_approx`` returns two values that bracket the
+       median. They are asked for ``margin`` times the summary's rank error
+       away from it, so the median always lies between them; where the
+       summary is exact the band is exact too;
+    2. per group, one aggregation counts the rows below the band and the rows
+       of each distinct value inside it.
+
+    A running sum over the band then finds the value at rank ``ceil(n/2)``.
+    The band holds about ``2 * margin / accuracy`` of a group's values, so
+    even a group with a large share of all rows gives a small window.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    running = counts.select(
-        *keys,
-        value,
-        F.sum("__n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__cum"),
-        F.sum("__n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__total"),
+    delta = margin / accuracy
+    p_lo, p_hi = max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)
+    vals = df.where(F.col(value).isNotNull()).select(*keys, value)
+    bounds = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx(value, [p_lo, p_hi], accuracy).alias("__q"),
+    ).select(*keys, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
+    v = F.col(value)
+    counted = (
+        vals.join(bounds, on=list(keys), how="inner")
+        .where(v <= F.col("__hi"))
+        .groupBy(*keys, "__n", F.when(v >= F.col("__lo"), v).alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
+    running = Window.partitionBy(*keys).orderBy(F.col("__v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
     return (
-        running.where(F.col("__cum") >= F.ceil(F.col("__total") / 2))
+        counted.withColumn("__cum", F.sum("__c").over(running))
+        .where(F.col("__v").isNotNull() & (F.col("__cum") >= F.ceil(F.col("__n") / 2)))
         .groupBy(*keys)
-        .agg(F.first("__total").alias("n_values"), F.min(value).alias("median"))
+        .agg(F.first("__n").alias("n_values"), F.min("__v").alias("median"))
     )
 
 

@@ -12,6 +12,8 @@ from quotebook.operators import prices as PR
 from quotebook.operators import quality as Q
 from quotebook.operators import volume as V
 from quotebook.plans import jobs
+from quotebook.sinks.csv_export import EXPORT_ROUND_TRIP_SQL
+from quotebook.sinks.json_results import JSON_ROUND_TRIP_SQL
 from tests.compare import assert_same_rows, duck
 
 ORACLES = {
@@ -59,6 +61,12 @@ ORACLES = {
     "load_summary": (jobs.load_summary, L.LOAD_SUMMARY_SQL),
     "upsert_latest_bars": (jobs.upsert_latest_bars, L.LATEST_BARS_SQL),
     "replace_symbol_history": (jobs.replace_symbol_history, L.REPLACE_SYMBOL_HISTORY_SQL),
+    "latest_bars_daily_top_movers": (jobs.latest_bars_daily_top_movers, L.LATEST_BARS_DAILY_TOP_MOVERS_SQL),
+    "latest_bars_volume_stats": (jobs.latest_bars_volume_stats, L.LATEST_BARS_VOLUME_STATS_SQL),
+    "latest_bars_price_extremes": (jobs.latest_bars_price_extremes, L.LATEST_BARS_PRICE_EXTREMES_SQL),
+    "register_bars_view": (jobs.register_bars_view_job, B.DAILY_MOVE_PCT_SQL),
+    "export_symbol_csv": (jobs.export_symbol_csv, EXPORT_ROUND_TRIP_SQL),
+    "write_json_results": (jobs.write_json_results, JSON_ROUND_TRIP_SQL),
 }
 
 
