@@ -6,10 +6,13 @@ however many days earlier.
 
 Plan: identical (symbol, day, open, close) rows are first collapsed into one
 version with a count. Map-side aggregation does that before any shuffle, so
-repeated rows never pile up in one task. ``lag`` then runs over each symbol's
-distinct versions, which are bounded by its trading days. Inside a group of
-``n`` copies, copy 2..n has the group's own close as previous close; rows are
-expanded back only where the output lists rows.
+repeated rows never pile up in one task. Each symbol's history is then cut
+into calendar-year segments: ``lag`` runs within (symbol, year), and the first
+row of a segment takes the last close of the symbol's previous segment, found
+by a small per-(symbol, year) aggregate. No window ever holds more than one
+year of one symbol, however long the history or large the symbol. Inside a
+group of ``n`` copies, copy 2..n has the group's own close as previous close;
+rows are expanded back only where the output lists rows.
 """
 
 from __future__ import annotations
@@ -30,18 +33,38 @@ def _versions(bars: DataFrame, first_previous: float | None) -> DataFrame:
     base = bars.where(F.col("trade_date").isNotNull()).select(
         "stock_name", "trade_date", finite("open").alias("open"), finite("close").alias("close")
     )
-    groups = base.groupBy("stock_name", "trade_date", "open", "close").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("stock_name").orderBy("trade_date", "open", "close")
-    default = None if first_previous is None else F.lit(float(first_previous))
-    prev = F.lag("close", 1).over(w) if default is None else F.lag("close", 1, first_previous).over(w)
-    return groups.select(
+    groups = (
+        base.groupBy("stock_name", "trade_date", "open", "close")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("segment", F.year("trade_date"))
+    )
+    in_segment = Window.partitionBy("stock_name", "segment").orderBy("trade_date", "open", "close")
+    local = groups.select(
+        "*",
+        F.lag("close", 1).over(in_segment).alias("local_prev"),
+        (F.row_number().over(in_segment) == 1).alias("segment_first"),
+    )
+    # The last version of each segment: ascending order puts NULLs first, as struct ordering does.
+    last = groups.groupBy("stock_name", "segment").agg(
+        F.max(F.struct("trade_date", "open", "close"))["close"].alias("last_close")
+    )
+    across = Window.partitionBy("stock_name").orderBy("segment")
+    edges = last.select(
         "stock_name",
-        "trade_date",
-        "open",
-        "close",
-        "n",
-        prev.alias("prev_close"),
-        (F.row_number().over(w) == 1).alias("is_first"),
+        "segment",
+        F.lag("last_close", 1).over(across).alias("segment_prev"),
+        (F.row_number().over(across) == 1).alias("first_segment"),
+    )
+    joined = local.join(edges, on=["stock_name", "segment"], how="inner")
+    is_first = F.col("segment_first") & F.col("first_segment")
+    default = F.lit(None).cast("double") if first_previous is None else F.lit(float(first_previous))
+    prev = (
+        F.when(is_first, default)
+        .when(F.col("segment_first"), F.col("segment_prev"))
+        .otherwise(F.col("local_prev"))
+    )
+    return joined.select(
+        "stock_name", "trade_date", "open", "close", "n", prev.alias("prev_close"), is_first.alias("is_first")
     )
 
 

@@ -133,3 +133,25 @@ def test_empty_table(spark):
     for f in (M.daily_top_movers, V.daily_most_traded, G.largest_opening_gap, PR.largest_rise,
               V.highest_average_volume, PR.price_extremes, V.exact_volume_median):
         assert f(empty).count() == 0
+
+
+def test_previous_close_across_years(spark):
+    # Year ends with a NULL close, a whole year without bars, copies on a new year's first day.
+    data = [
+        ("Y", dt.date(2019, 12, 30), 5.0, 5.0, 5.0, 6.0, 1),
+        ("Y", dt.date(2019, 12, 31), 6.0, 6.0, 6.0, None, 1),
+        ("Y", dt.date(2021, 1, 4), 7.0, 7.0, 7.0, 8.0, 1),
+        ("Y", dt.date(2021, 1, 4), 7.0, 7.0, 7.0, 8.0, 1),
+        ("Y", dt.date(2022, 1, 3), 9.0, 9.0, 9.0, 9.5, 1),
+        ("Z", dt.date(2020, 6, 1), 1.0, 1.0, 1.0, 2.0, 1),
+    ]
+    df = spark.createDataFrame(data, BARS_SCHEMA)
+    assert rows(G.previous_close(df)) == sorted([
+        ("Y", dt.date(2019, 12, 30), 5.0, 6.0, 0.0),
+        ("Y", dt.date(2019, 12, 31), 6.0, None, 6.0),
+        ("Y", dt.date(2021, 1, 4), 7.0, 8.0, None),
+        ("Y", dt.date(2021, 1, 4), 7.0, 8.0, 8.0),
+        ("Y", dt.date(2022, 1, 3), 9.0, 9.5, 8.0),
+        ("Z", dt.date(2020, 6, 1), 1.0, 2.0, 0.0),
+    ], key=lambda t: tuple((v is None, v if v is not None else 0) for v in t))
+    assert rows(G.largest_opening_gap(df, skip_first=True)) == [("Y", 1.0)]
