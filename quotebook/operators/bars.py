@@ -65,24 +65,25 @@ WHERE b.stock_name IN (SELECT ticker FROM tickers WHERE index_name = 'small 400'
 """
 
 
-def latest_trade_date(bars: DataFrame) -> Column:
-    """The latest non-NULL trade date, as a scalar subquery column."""
-    return bars.agg(F.max("trade_date")).scalar()
+def latest_trade_date(bars: DataFrame):
+    """The latest non-NULL trade date of ``bars`` (one-row aggregate, run now)."""
+    return bars.agg(F.max("trade_date").alias("d")).first()["d"]
 
 
 def trailing_history(bars: DataFrame, as_of: Column | str | None = None, years: int = 5) -> DataFrame:
     """Bars of the ``years`` before ``as_of``: ``as_of - 12*years months < trade_date <= as_of``.
 
     Month subtraction clamps to the month's last day. Without ``as_of`` the
-    latest trade date in ``bars`` is used, evaluated once as a scalar subquery.
-    The bounds are plain comparisons, so they reach the Parquet scan.
+    latest trade date in ``bars`` is used. It is computed up front by a
+    one-row aggregate that reads only the date column, so both bounds are
+    literals: they reach the Parquet scan as pushed filters and prune
+    partitions and row groups of a table laid out by date.
     """
     if as_of is None:
-        end = latest_trade_date(bars)
-    elif isinstance(as_of, Column):
-        end = as_of
-    else:
-        end = F.lit(as_of).cast("date")
+        as_of = latest_trade_date(bars)
+        if as_of is None:
+            return bars.where(F.lit(False))
+    end = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
     start = F.add_months(end, -12 * years)
     return bars.where((F.col("trade_date") > start) & (F.col("trade_date") <= end))
 

@@ -46,4 +46,5 @@ def test_scans_read_only_needed_columns(spark, tables_dir):
 
 def test_trailing_window_reaches_the_scan(spark, tables_dir):
     text = plan(jobs.trailing_history(spark, tables_dir))
-    assert "PushedFilters: [IsNotNull(trade_date)" in text
+    assert "PushedFilters: [IsNotNull(trade_date), GreaterThan(trade_date," in text
+    assert "LessThanOrEqual(trade_date," in text
