@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotebook.operators.bars import daily_move_pct
 from quotebook.operators.loads import latest_bars, latest_load_per_symbol
 from quotebook.schema import BAR_COLUMNS
 from quotebook.sinks.bar_tables import folder_exists, read_or_empty, replace_symbol_partitions, table_exists
@@ -148,7 +147,3 @@ def export_symbol_csv(bars: DataFrame, path: str) -> DataFrame:
     """Write bars as per-symbol CSV folders and return the rows read back."""
     write_symbol_csv(bars, path)
     return read_exported_csv(bars.sparkSession, path)
-
-
-def bars_with_move(bars: DataFrame) -> DataFrame:
-    return daily_move_pct(bars)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotebook.functions.columns import move_pct, strip_csv_suffix, text_to_double, text_to_long
+from quotebook.functions.columns import strip_csv_suffix, text_to_double, text_to_long
 
 # Header names that must be present, in the usual order, and the bar column each becomes.
 REQUIRED_COLUMNS = ["Date", "Open", "High", "Low", "Close", "Volume"]
@@ -162,7 +162,3 @@ def read_symbol_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """Bars and rejected files of a folder of ``<ticker>.csv`` files."""
     lines = read_lines(spark, path)
     return bars_from_lines(lines), rejected_files(lines)
-
-
-def with_move(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("stock_moved", move_pct("open", "close"))
