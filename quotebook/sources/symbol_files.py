@@ -56,10 +56,14 @@ def _classified(lines: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file with a header line: the header, whether it is usable and reordered."""
     c = _classified(lines)
+    trimmed = F.transform("fields", lambda f: F.trim(f))
+    named = F.size(F.array_intersect(trimmed, F.array(*[F.lit(n) for n in REQUIRED_COLUMNS])))
+    # A file's header line: the header-like line naming the most required columns.
     headers = (
         c.where("is_header")
         .groupBy("file_name")
-        .agg(F.first(F.transform("fields", lambda f: F.trim(f))).alias("header"))
+        .agg(F.max(F.struct(named.alias("named"), trimmed.alias("header"))).alias("best"))
+        .select("file_name", F.col("best.header").alias("header"))
     )
     positions = [F.array_position("header", name) for name in REQUIRED_COLUMNS]
     ok = F.lit(True)
