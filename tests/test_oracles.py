@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from quotebook.operators import bars as B
@@ -70,8 +72,11 @@ ORACLES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_duckdb(spark, tables_dir, name):
+def test_matches_duckdb(spark, name, folder):
+    """sf0.01 and the small tables with NULLs, repeated rows and repeated keys."""
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = ORACLES[name]
     actual = job(spark, tables_dir)
     expected_con = duck(tables_dir)
