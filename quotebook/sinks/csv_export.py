@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotebook.schema import BAR_COLUMNS, BARS_SCHEMA
+from pyspark.sql import functions as F
+
+from quotebook.schema import BAR_COLUMNS
+
+# Header names of a price file, in order, for the bar columns they hold.
+FILE_HEADER = {"trade_date": "Date", "open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
+
+EXPORT_FILE_SCHEMA = "Date DATE, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, Volume BIGINT, stock_name STRING"
 
 
 # The exported rows read back equal the table they came from.
@@ -14,15 +21,17 @@ EXPORT_ROUND_TRIP_SQL = "SELECT stock_name, trade_date, open, high, low, close,
 def write_symbol_csv(bars: DataFrame, path: str) -> None:
     """Write bars as UTF-8 CSV with a header, one ``stock_name=<ticker>`` folder per symbol.
 
-    Only the symbols present in ``bars`` are replaced (dynamic partition
+    Files carry the usual price-file header ``Date,Open,High,Low,Close,Volume``
+    and no row index, so they read back through the per-symbol file reader
+    as well. Only the symbols present in ``bars`` are replaced (dynamic partition
     overwrite); other symbols already under ``path`` stay as they were. The
     ``rebalance`` hint lets adaptive execution split a symbol with very many
     rows over several files and merge small symbols, instead of sending each
     symbol to a single task.
     """
+    renamed = bars.select("stock_name", *[F.col(c).alias(h) for c, h in FILE_HEADER.items()])
     (
-        bars.select(*BAR_COLUMNS)
-        .hint("rebalance", "stock_name")
+        renamed.hint("rebalance", "stock_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
@@ -38,10 +47,10 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     The header is checked against the expected column names, so a file laid
     out differently fails instead of being misread.
     """
-    return (
-        spark.read.schema(BARS_SCHEMA)
+    files = (
+        spark.read.schema(EXPORT_FILE_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .csv(path)
-        .select(*BAR_COLUMNS)
     )
+    return files.select("stock_name", *[F.col(h).alias(c) for c, h in FILE_HEADER.items()]).select(*BAR_COLUMNS)

@@ -26,11 +26,21 @@ BAR_NAMES = ["trade_date", "open", "high", "low", "close", "volume"]
 
 
 def read_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """The lines of every matching file under ``path`` with the file's name."""
-    return (
-        spark.read.option("pathGlobFilter", glob)
-        .text(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    """The lines of every matching file under ``path`` with the file's name.
+
+    Two layouts are read: a flat folder of ``<ticker>.csv`` files, and
+    ``stock_name=<ticker>/`` folders as written by the CSV export. In the
+    second, the folder names the symbol (kept as text, never re-typed) and
+    the file is identified by folder and part name.
+    """
+    probe = spark.read.option("pathGlobFilter", glob).text(path)
+    if "stock_name" not in probe.columns:
+        return probe.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    partitioned = spark.read.schema("value STRING, stock_name STRING").option("pathGlobFilter", glob).text(path)
+    return partitioned.select(
+        F.concat_ws("/", F.col("stock_name"), F.col("_metadata.file_name")).alias("file_name"),
+        F.col("value").alias("line"),
+        F.col("stock_name").alias("symbol"),
     )
 
 
@@ -87,8 +97,16 @@ def _field(name: str):
     return F.when(pos > 0, F.try_element_at("fields", pos))
 
 
+def _symbol(lines: DataFrame):
+    """The symbol of each line: its folder's when given, else the file name without ``.csv``."""
+    return F.col("symbol") if "symbol" in lines.columns else strip_csv_suffix("file_name")
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return _classified(lines).where(~F.col("is_header")).select("file_name", "fields")
+    return (
+        lines.select("file_name", _symbol(lines).alias("symbol"), _fields(F.col("line")).alias("fields"))
+        .where(~_is_header(F.col("fields")))
+    )
 
 
 def _bound(lines: DataFrame) -> DataFrame:
@@ -97,6 +115,7 @@ def _bound(lines: DataFrame) -> DataFrame:
     joined = _data_lines(lines).join(headers, on="file_name", how="inner")
     return joined.select(
         "file_name",
+        "symbol",
         *[_field(name).alias(name) for name in BAR_NAMES],
     )
 
@@ -105,7 +124,7 @@ def bars_from_lines(lines: DataFrame) -> DataFrame:
     """Typed bars from CSV lines (``file_name, line``), columns bound by header name."""
     b = _bound(lines)
     return b.select(
-        strip_csv_suffix("file_name").alias("stock_name"),
+        F.col("symbol").alias("stock_name"),
         F.trim("trade_date").try_cast("date").alias("trade_date"),
         text_to_double("open").alias("open"),
         text_to_double("high").alias("high"),

@@ -32,7 +32,12 @@ def test_csv_export_round_trip_and_partial_replace(spark, scratch):
     expected = [r for r in BARS if r[0] != "AAA"] + [("AAA", dt.date(2024, 2, 1), 1.0, 1.0, 1.0, 1.0, 5)]
     assert_same_rows(read_exported_csv(spark, path).collect(), expected, "partial replace")
     text = spark.read.text(f"{path}/stock_name=AAA").collect()
-    assert text[0]["value"] == "trade_date,open,high,low,close,volume"
+    assert text[0]["value"] == "Date,Open,High,Low,Close,Volume"
+    from quotebook.sources.symbol_files import read_symbol_csv
+
+    bars_back, rejected = read_symbol_csv(spark, path)
+    assert_same_rows(bars_back.collect(), expected, "read as price files")
+    assert rejected.count() == 0
 
 
 def test_json_round_trip(spark, scratch):
