@@ -36,10 +36,21 @@ def daily_top_movers(bars: DataFrame) -> DataFrame:
     """Every pairing of a day's top gainer row with its top loser row.
 
     ``g`` tied gainers and ``l`` tied losers give ``g*l`` rows; a symbol alone
-    on a day fills both sides. Both sides are cut to their top rows before the
-    shuffle, so the join only moves the winners.
+    on a day fills both sides. One scan serves both sides: each row appears
+    once per side with a signed key (the move, or its negation), and one
+    tie-keeping top-1 per (day, side) cuts both to their winners before the
+    shuffle. The two sides then come from the same shuffled result, so the
+    final join only moves the winners.
     """
-    return daily_top_gainers(bars).join(daily_top_losers(bars), on="trade_date", how="inner").select(
+    sides = _dated_moves(bars).select("*", F.explode(F.array(F.lit(1.0), F.lit(-1.0))).alias("sign"))
+    top = rows_at_top(sides.withColumn("key", F.col("stock_moved") * F.col("sign")), ["trade_date", "sign"], "key")
+    gain = top.where(F.col("sign") > 0).select(
+        "trade_date", F.col("stock_name").alias("max_stock"), F.col("stock_moved").alias("positive")
+    )
+    lose = top.where(F.col("sign") < 0).select(
+        "trade_date", F.col("stock_name").alias("min_stock"), F.col("stock_moved").alias("negative")
+    )
+    return gain.join(lose, on="trade_date", how="inner").select(
         "trade_date", "max_stock", "positive", "min_stock", "negative"
     )
 
