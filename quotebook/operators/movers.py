@@ -32,6 +32,16 @@ def daily_top_losers(bars: DataFrame) -> DataFrame:
     return low.select("trade_date", F.col("stock_name").alias("min_stock"), F.col("stock_moved").alias("negative"))
 
 
+def _top_and_bottom(bars: DataFrame) -> DataFrame:
+    """Rows at each day's largest move (``sign`` 1) and smallest move (``sign`` -1).
+
+    Each row appears once per side with a signed key, so one tie-keeping
+    top-1 per (day, side) over a single scan finds both.
+    """
+    sides = _dated_moves(bars).select("*", F.explode(F.array(F.lit(1.0), F.lit(-1.0))).alias("sign"))
+    return rows_at_top(sides.withColumn("key", F.col("stock_moved") * F.col("sign")), ["trade_date", "sign"], "key")
+
+
 def daily_top_movers(bars: DataFrame) -> DataFrame:
     """Every pairing of a day's top gainer row with its top loser row.
 
@@ -42,8 +52,7 @@ def daily_top_movers(bars: DataFrame) -> DataFrame:
     shuffle. The two sides then come from the same shuffled result, so the
     final join only moves the winners.
     """
-    sides = _dated_moves(bars).select("*", F.explode(F.array(F.lit(1.0), F.lit(-1.0))).alias("sign"))
-    top = rows_at_top(sides.withColumn("key", F.col("stock_moved") * F.col("sign")), ["trade_date", "sign"], "key")
+    top = _top_and_bottom(bars)
     gain = top.where(F.col("sign") > 0).select(
         "trade_date", F.col("stock_name").alias("max_stock"), F.col("stock_moved").alias("positive")
     )
@@ -100,21 +109,15 @@ GROUP BY trade_date
 
 
 def top_gainer_day_counts(bars: DataFrame) -> DataFrame:
-    """Per symbol, the number of distinct days it was top gainer and top loser."""
-    gain = (
-        daily_top_gainers(bars)
-        .groupBy(F.col("max_stock").alias("stock_name"))
-        .agg(F.countDistinct("trade_date").alias("gainer_days"))
-    )
-    lose = (
-        daily_top_losers(bars)
-        .groupBy(F.col("min_stock").alias("stock_name"))
-        .agg(F.countDistinct("trade_date").alias("loser_days"))
-    )
-    return gain.join(lose, on="stock_name", how="full").select(
-        "stock_name",
-        F.coalesce("gainer_days", F.lit(0)).alias("gainer_days"),
-        F.coalesce("loser_days", F.lit(0)).alias("loser_days"),
+    """Per symbol, the number of distinct days it was top gainer and top loser.
+
+    Both sides come from one scan; distinct (symbol, side, day) triples are
+    counted per symbol, so repeated rows never add days.
+    """
+    led = _top_and_bottom(bars).select("stock_name", "sign", "trade_date").distinct()
+    return led.groupBy("stock_name").agg(
+        F.count(F.when(F.col("sign") > 0, F.lit(1))).alias("gainer_days"),
+        F.count(F.when(F.col("sign") < 0, F.lit(1))).alias("loser_days"),
     )
 
 
