@@ -43,15 +43,21 @@ def _previous_state(spark: SparkSession, state_dir: str, batch_id: int, schema:
 
 
 def _top_sides(pool: DataFrame, state: DataFrame, sides: dict[str, bool]) -> DataFrame:
-    parts = []
-    for side, largest in sides.items():
-        candidates = state.where(F.col("side") == side).select("trade_date", "stock_name", "value").unionByName(pool)
-        top = rows_at_top(candidates, ["trade_date"], "value", largest=largest)
-        parts.append(top.withColumn("side", F.lit(side)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """New candidate state: per day and side, the top rows of the old state plus ``pool``.
+
+    Every new row joins each side once; the key is the value, negated on a
+    side that keeps the smallest, so one tie-keeping top-1 per (day, side)
+    serves all sides in a single pass.
+    """
+    names = list(sides)
+    arriving = pool.select("trade_date", "stock_name", "value", F.explode(F.array(*[F.lit(n) for n in names])).alias("side"))
+    candidates = state.select("trade_date", "stock_name", "value", "side").unionByName(arriving)
+    key = F.col("value")
+    for name, largest in sides.items():
+        if not largest:
+            key = F.when(F.col("side") == name, -F.col("value")).otherwise(key)
+    top = rows_at_top(candidates.withColumn("__key", key), ["trade_date", "side"], "__key")
+    return top.drop("__key")
 
 
 def movers_from_state(state: DataFrame) -> DataFrame:
