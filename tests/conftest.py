@@ -20,6 +20,14 @@ def data_root() -> str:
     return root
 
 
+def tables_folder(name: str) -> str:
+    """``<TEST_DATA_DIR>/<name>``; skips the test when that folder is absent."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is not there")
+    return path
+
+
 @pytest.fixture(scope="session")
 def tables_dir() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import math
-import os
 
 import duckdb
 import pytest
 
 from quotebook.plans import jobs
+from tests.conftest import tables_folder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return tables_folder(request.param)
 
 
 def _sorted_values(folder, key, where=""):

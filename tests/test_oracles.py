@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
@@ -16,6 +15,7 @@ from quotebook.operators import volume as V
 from quotebook.plans import jobs
 from quotebook.sinks.csv_export import EXPORT_ROUND_TRIP_SQL
 from quotebook.sinks.json_results import JSON_ROUND_TRIP_SQL
+from tests.conftest import tables_folder
 from tests.compare import assert_same_rows, duck
 
 ORACLES = {
@@ -76,7 +76,7 @@ ORACLES = {
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_duckdb(spark, name, folder):
     """sf0.01 and the small tables with NULLs, repeated rows and repeated keys."""
-    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    tables_dir = tables_folder(folder)
     job, sql = ORACLES[name]
     actual = job(spark, tables_dir)
     expected_con = duck(tables_dir)

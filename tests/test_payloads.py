@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-import os
 from decimal import Decimal, InvalidOperation
 
 import duckdb
@@ -13,6 +12,7 @@ import pytest
 
 from quotebook.plans import jobs
 from quotebook.sources import payloads as P
+from tests.conftest import tables_folder
 from tests.compare import assert_same_rows
 
 
@@ -76,7 +76,7 @@ def _bar(sym, rec, pid):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def folder(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return tables_folder(request.param)
 
 
 def test_parse_price_payloads(spark, folder):
