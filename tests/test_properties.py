@@ -135,3 +135,40 @@ def test_exact_volume_median(spark, rows):
         v.sort()
         expected.append((s, len(v), v[math.ceil(len(v) / 2) - 1] if v else None))
     assert_same_rows(V.exact_volume_median(df).collect(), expected, "median")
+
+
+year_dates = st.sampled_from(
+    [dt.date(2019, 12, 31), dt.date(2020, 1, 2), dt.date(2020, 6, 30), dt.date(2021, 12, 31), dt.date(2022, 1, 3)]
+)
+multi_year_bar = st.tuples(
+    st.sampled_from(["A", "B"]), st.one_of(st.none(), year_dates), prices, prices, prices, prices, st.just(1)
+)
+multi_year_tables = st.lists(multi_year_bar, min_size=0, max_size=16).map(lambda rows: rows + rows[:2])
+
+
+def brute_previous_close(rows):
+    """Per dated row: (symbol, date, open, close, previous close, has a previous row)."""
+    by_symbol = defaultdict(list)
+    for s, d, o, _h, _l, c, _v in rows:
+        if d is not None:
+            by_symbol[s].append((d, o, c))
+    out = []
+    for s, items in by_symbol.items():
+        items.sort(key=lambda t: (t[0], (t[1] is not None, t[1] or 0), (t[2] is not None, t[2] or 0)))
+        for i, (d, o, c) in enumerate(items):
+            out.append((s, d, o, c, 0.0 if i == 0 else items[i - 1][2], i > 0))
+    return out
+
+
+@SETTINGS
+@given(multi_year_tables)
+def test_previous_close_and_gaps_across_years(spark, rows):
+    df = spark.createDataFrame(rows, BARS_SCHEMA)
+    expected = brute_previous_close(rows)
+    assert_same_rows(G.previous_close(df).collect(), [r[:5] for r in expected], "previous close")
+    gaps = []
+    for s, d, o, _c, p, has_previous in expected:
+        if has_previous:
+            gap = None if o is None or p is None else o - p
+            gaps.append((s, d, p, o, gap, None if gap is None else abs(gap)))
+    assert_same_rows(G.opening_gaps(df).collect(), gaps, "opening gaps")
