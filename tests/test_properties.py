@@ -172,3 +172,16 @@ def test_previous_close_and_gaps_across_years(spark, rows):
             gap = None if o is None or p is None else o - p
             gaps.append((s, d, p, o, gap, None if gap is None else abs(gap)))
     assert_same_rows(G.opening_gaps(df).collect(), gaps, "opening gaps")
+    real = [g for g in gaps if g[4] is not None]
+    per_symbol = {}
+    for s, d, _p, _o, _g, a in real:
+        best = per_symbol.get(s)
+        if best is None or a > best[1] or (a == best[1] and d < best[0]):
+            per_symbol[s] = (d, a)
+    assert_same_rows(
+        G.largest_opening_gap_per_symbol(df).collect(),
+        [(s, d, a) for s, (d, a) in per_symbol.items()],
+        "per symbol",
+    )
+    top = [(s, d, g, a) for s, d, _p, _o, g, a in real if sum(1 for x in real if x[5] > a) < 3]
+    assert_same_rows(G.top_opening_gaps(df, k=3).collect(), top, "top gaps")
