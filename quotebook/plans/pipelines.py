@@ -28,6 +28,8 @@ def import_price_payloads(payloads: DataFrame, target_dir: str) -> None:
 
     Writes under ``target_dir``:
 
+    * ``status`` - every response's status and record count, one per id; it
+      is written first and read back, so each body is classified once;
     * ``quarantine`` - rejected responses (metadata and body), one per id;
     * ``current`` - each symbol's latest accepted response;
     * ``bars`` - bars of those responses, partitioned by symbol, each written
@@ -38,7 +40,9 @@ def import_price_payloads(payloads: DataFrame, target_dir: str) -> None:
     Every step overwrites deterministic output, so a rerun or a restart after
     a stop gives the same tables.
     """
-    classified = P.classify_payloads(payloads)
+    spark = payloads.sparkSession
+    P.classify_payloads(payloads).write.mode("overwrite").parquet(f"{target_dir}/status")
+    classified = spark.read.parquet(f"{target_dir}/status")
     P.rejected_payload_rows(payloads, classified).write.mode("overwrite").parquet(f"{target_dir}/quarantine")
     current = P.latest_accepted_payloads(classified)
     replace_symbol_partitions(P.bars_of_payloads(payloads, current), f"{target_dir}/bars")

@@ -66,7 +66,9 @@ def start_payload_ingest(
 ) -> StreamingQuery:
     """Ingest responses into per-symbol bars with a quarantine, surviving restarts.
 
-    Per batch: rejected responses go to ``quarantine/batch=<id>``; each
+    Per batch: every response's status is written once to
+    ``status/batch=<id>`` and read back; rejected responses go to
+    ``quarantine/batch=<id>``; each
     symbol's latest accepted response is merged into the ``current`` table
     (newest ``fetched_at`` wins, ties to the larger id, whatever the arrival
     order); symbols whose current response came in this batch get their bar
@@ -75,7 +77,9 @@ def start_payload_ingest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = P.classify_payloads(batch)
+        status = f"{target_dir}/status/batch={batch_id}"
+        P.classify_payloads(batch).write.mode("overwrite").parquet(status)
+        classified = spark.read.parquet(status)
         P.rejected_payload_rows(batch, classified).write.mode("overwrite").parquet(
             f"{target_dir}/quarantine/batch={batch_id}"
         )
