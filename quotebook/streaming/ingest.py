@@ -68,11 +68,11 @@ def start_payload_ingest(
 
     Per batch: every response's status is written once to
     ``status/batch=<id>`` and read back; rejected responses go to
-    ``quarantine/batch=<id>``; each
-    symbol's latest accepted response is merged into the ``current`` table
-    (newest ``fetched_at`` wins, ties to the larger id, whatever the arrival
-    order); symbols whose current response came in this batch get their bar
-    folder replaced with that response's bars.
+    ``quarantine/batch=<id>``; each symbol's latest accepted response is
+    merged into the ``current`` table (newest ``fetched_at`` wins, ties to the
+    larger id, whatever the arrival order); symbols whose current response
+    came in this batch get their bar folder replaced with that response's
+    bars.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
