@@ -7,16 +7,17 @@ import io
 
 import pytest
 
+from quotebook.__main__ import available_jobs
 from quotebook.plans import jobs
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
-JOBS = [
-    "daily_top_movers", "daily_most_traded", "largest_opening_gap", "largest_rise", "volume_stddev",
-    "volume_mean_median", "average_volume", "highest_average_volume", "price_extremes", "opening_gaps",
-    "top_opening_gaps", "load_revisions", "load_summary", "latest_bars_daily_top_movers",
-    "parse_price_payloads", "payload_quality_report", "symbol_summary", "daily_market_summary",
-]
+# Jobs that write output run their writes eagerly; plans are checked for the rest.
+WRITING = {
+    "upsert_latest_bars", "replace_symbol_history", "import_price_payloads", "export_symbol_csv",
+    "write_json_results", "publish_query_results_job", "register_bars_view_job",
+}
+JOBS = sorted(name for name in available_jobs() if name not in WRITING)
 
 
 def plan(df) -> str:
