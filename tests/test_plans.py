@@ -35,7 +35,10 @@ def test_no_python_or_cartesian(spark, tables_dir, name):
 
 
 def test_top_rows_use_partial_group_limit(spark, tables_dir):
-    for name in ["daily_top_movers", "daily_most_traded", "top_opening_gaps", "highest_average_volume"]:
+    for name in [
+        "daily_top_movers", "daily_most_traded", "top_opening_gaps", "highest_average_volume",
+        "peak_high_days", "monthly_most_traded", "largest_rise",
+    ]:
         text = plan(getattr(jobs, name)(spark, tables_dir))
         assert "WindowGroupLimit" in text and "Partial" in text, name
 
