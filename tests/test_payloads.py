@@ -160,3 +160,11 @@ def test_odd_bodies(spark):
     )
     rejected = sorted(r["payload_id"] for r in P.rejected_payloads(df).collect())
     assert rejected == [2, 3, 4, 6]
+
+
+def test_payload_status(spark, folder):
+    expected = [
+        (pid, sym, f, s, "rejected" if recs is None else ("empty" if not recs else "accepted"), len(recs or []))
+        for pid, sym, f, s, recs in brute_force(folder)
+    ]
+    assert_same_rows(jobs.payload_status(spark, folder).collect(), expected, "status")
