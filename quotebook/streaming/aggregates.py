@@ -17,10 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 from quotebook.operators.prices import price_extremes
 from quotebook.operators.volume import average_volume, volume_mean_median, volume_stddev
 
+# Accuracy of the running median. Each symbol's state is a quantile summary
+# whose size grows with the accuracy; 1000 keeps the rank error within n/1000
+# while holding the state of many thousands of symbols in memory.
+RUNNING_MEDIAN_ACCURACY = 1000
+
+
+def running_volume_mean_median(bars: DataFrame) -> DataFrame:
+    """Mean and approximate median of volume per symbol, with streaming-sized state."""
+    return volume_mean_median(bars, accuracy=RUNNING_MEDIAN_ACCURACY)
+
+
 RUNNING_AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "average_volume": average_volume,
     "volume_stddev": volume_stddev,
-    "volume_mean_median": volume_mean_median,
+    "volume_mean_median": running_volume_mean_median,
     "price_extremes": price_extremes,
 }
 
