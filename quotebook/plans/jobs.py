@@ -304,7 +304,7 @@ def replace_symbol_history(spark, tables):
     """Replace each symbol's history with its newest download and read it back."""
     run = run_folder(spark, "replace_symbol_history")
     pipelines.replace_symbol_history_table(_loads(spark, tables), f"{run}/bars")
-    return pipelines.read_latest_bars(spark, f"{run}/bars")
+    return pipelines.read_symbol_history(spark, f"{run}/bars")
 
 
 # Download responses ---------------------------------------------------------

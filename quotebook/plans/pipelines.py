@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from quotebook.operators.loads import latest_bars, latest_load_per_symbol
 from quotebook.schema import BAR_COLUMNS
-from quotebook.sinks.bar_tables import folder_exists, read_or_empty, replace_symbol_partitions, table_exists
+from quotebook.sinks.bar_tables import (
+    folder_exists,
+    read_or_empty,
+    replace_partitions,
+    replace_symbol_partitions,
+    table_exists,
+)
 from quotebook.sinks.csv_export import read_exported_csv, write_symbol_csv
 from quotebook.sinks.views import register_bars_view
 from quotebook.sources import payloads as P
@@ -70,23 +76,32 @@ LATEST_BARS_SCHEMA = (
 )
 LATEST_BAR_COLUMNS = BAR_COLUMNS + ["load_id", "loaded_at"]
 
+# The merged bars table is partitioned by symbol and year, so a merge rewrites
+# only the years a download touched, not a symbol's whole history.
+MERGED_PARTITIONS = ["stock_name", "year"]
+MERGED_SCHEMA = LATEST_BARS_SCHEMA + ", year INT"
+
+
+def _with_year(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("year", F.year("trade_date"))
+
 
 def merged_latest_bars(spark: SparkSession, loads: DataFrame, target: str) -> DataFrame:
-    """The current bars of ``target`` merged with ``loads``, for the symbols in ``loads``.
+    """The current bars of ``target`` merged with ``loads``, for the (symbol, year) pairs in ``loads``.
 
-    Only the target folders of symbols that ``loads`` touches are read. The
-    newest download wins per (symbol, day) whichever side it comes from, so
-    merging the same downloads twice changes nothing.
+    Only the target folders that ``loads`` touches are read: the semi join on
+    the partition columns lets Spark prune the others. The newest download
+    wins per (symbol, day) whichever side it comes from, so merging the same
+    downloads twice changes nothing.
     """
-    incoming = latest_bars(loads)
-    existing = read_or_empty(spark, target, LATEST_BARS_SCHEMA).join(
-        incoming.select("stock_name").distinct(), on="stock_name", how="left_semi"
-    )
+    incoming = _with_year(latest_bars(loads))
+    touched = incoming.select(*MERGED_PARTITIONS).distinct()
+    existing = read_or_empty(spark, target, MERGED_SCHEMA).join(touched, on=MERGED_PARTITIONS, how="left_semi")
     both = existing.select(*LATEST_BAR_COLUMNS).unionByName(incoming.select(*LATEST_BAR_COLUMNS))
-    return latest_bars(both).select(*LATEST_BAR_COLUMNS)
+    return _with_year(latest_bars(both)).select(*LATEST_BAR_COLUMNS, "year")
 
 
-STAGED_SCHEMA = LATEST_BARS_SCHEMA + ", staged_for BIGINT"
+STAGED_SCHEMA = MERGED_SCHEMA + ", staged_for BIGINT"
 
 
 def _staged_for(spark: SparkSession, staging: str):
@@ -100,28 +115,35 @@ def _staged_for(spark: SparkSession, staging: str):
 def upsert_latest_bars(
     spark: SparkSession, loads: DataFrame, target: str, staging: str, stage_id: int | None = None
 ) -> None:
-    """Merge downloads into the bars table at ``target``, partitioned by symbol.
+    """Merge downloads into the bars table at ``target``, partitioned by symbol and year.
 
     The merged folders are first written to ``staging`` tagged with
     ``stage_id``. When a caller repeats a merge with the same ``stage_id`` (a
     streaming batch replayed after a stop), a completed staging write is
     reused, so a restart never re-reads a half-replaced target. Without a
     ``stage_id`` the merge is always recomputed. The staged folders then
-    replace the touched symbol folders of ``target``.
+    replace the touched (symbol, year) folders of ``target``.
     """
     if not folder_exists(spark, target):
         # Nothing to merge with yet: a rerun recomputes the same table from ``loads``.
-        replace_symbol_partitions(latest_bars(loads).select(*LATEST_BAR_COLUMNS), target)
+        first = _with_year(latest_bars(loads)).select(*LATEST_BAR_COLUMNS, "year")
+        replace_partitions(first, target, MERGED_PARTITIONS)
         return
     if stage_id is None or _staged_for(spark, staging) != stage_id:
         tag = F.lit(-1 if stage_id is None else stage_id).cast("bigint")
         merged = merged_latest_bars(spark, loads, target).withColumn("staged_for", tag)
         merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staging).drop("staged_for")
-    replace_symbol_partitions(staged, target)
+    replace_partitions(staged, target, MERGED_PARTITIONS)
 
 
 def read_latest_bars(spark: SparkSession, target: str) -> DataFrame:
+    """The merged bars table, without its partition-only ``year`` column."""
+    return spark.read.schema(MERGED_SCHEMA).parquet(target).select(*LATEST_BAR_COLUMNS)
+
+
+def read_symbol_history(spark: SparkSession, target: str) -> DataFrame:
+    """A table written by ``replace_symbol_history_table``."""
     return spark.read.schema(LATEST_BARS_SCHEMA).parquet(target).select(*LATEST_BAR_COLUMNS)
 
 

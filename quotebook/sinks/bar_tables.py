@@ -6,22 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def replace_symbol_partitions(bars: DataFrame, path: str) -> None:
-    """Write ``bars`` under ``path`` partitioned by symbol, replacing only those symbols.
-
-    Uses dynamic partition overwrite: each symbol present in ``bars`` gets its
-    whole folder replaced, other symbols are untouched. Rewriting the same
-    input gives the same table, so a rerun after a failure is safe.
+def replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Write ``df`` under ``path`` partitioned by ``columns``, replacing only the partitions present.
+
+    Uses dynamic partition overwrite: each partition present in ``df`` gets
+    its whole folder replaced, other partitions are untouched. Rewriting the
+    same input gives the same table, so a rerun after a failure is safe. The
+    ``rebalance`` hint lets adaptive execution split a large partition over
+    several files and merge small ones.
     """
     (
-        bars.hint("rebalance", "stock_name")
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("stock_name")
+        .partitionBy(*columns)
         .parquet(path)
     )
 
 
+def replace_symbol_partitions(bars: DataFrame, path: str) -> None:
+    """Write ``bars`` under ``path`` partitioned by symbol, replacing only those symbols."""
+    replace_partitions(bars, path, ["stock_name"])
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed Spark write exists at ``path``."""
     try:
