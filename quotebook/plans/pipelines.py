@@ -76,9 +76,10 @@ LATEST_BARS_SCHEMA = (
 )
 LATEST_BAR_COLUMNS = BAR_COLUMNS + ["load_id", "loaded_at"]
 
-# The merged bars table is partitioned by symbol and year, so a merge rewrites
-# only the years a download touched, not a symbol's whole history.
-MERGED_PARTITIONS = ["stock_name", "year"]
+# The merged bars table is partitioned by year: a merge rewrites only the years
+# its downloads touched (mostly the latest), and each year holds every symbol,
+# so files stay large instead of one tiny file per symbol and year.
+MERGED_PARTITIONS = ["year"]
 MERGED_SCHEMA = LATEST_BARS_SCHEMA + ", year INT"
 
 
@@ -87,10 +88,10 @@ def _with_year(bars: DataFrame) -> DataFrame:
 
 
 def merged_latest_bars(spark: SparkSession, loads: DataFrame, target: str) -> DataFrame:
-    """The current bars of ``target`` merged with ``loads``, for the (symbol, year) pairs in ``loads``.
+    """The current bars of ``target`` merged with ``loads``, for the years in ``loads``.
 
-    Only the target folders that ``loads`` touches are read: the semi join on
-    the partition columns lets Spark prune the others. The newest download
+    Only the target folders of the years that ``loads`` touches are read: the
+    semi join on the partition column lets Spark prune the others. The newest download
     wins per (symbol, day) whichever side it comes from, so merging the same
     downloads twice changes nothing.
     """
@@ -115,14 +116,14 @@ def _staged_for(spark: SparkSession, staging: str):
 def upsert_latest_bars(
     spark: SparkSession, loads: DataFrame, target: str, staging: str, stage_id: int | None = None
 ) -> None:
-    """Merge downloads into the bars table at ``target``, partitioned by symbol and year.
+    """Merge downloads into the bars table at ``target``, partitioned by year.
 
     The merged folders are first written to ``staging`` tagged with
     ``stage_id``. When a caller repeats a merge with the same ``stage_id`` (a
     streaming batch replayed after a stop), a completed staging write is
     reused, so a restart never re-reads a half-replaced target. Without a
     ``stage_id`` the merge is always recomputed. The staged folders then
-    replace the touched (symbol, year) folders of ``target``.
+    replace the touched year folders of ``target``.
     """
     if not folder_exists(spark, target):
         # Nothing to merge with yet: a rerun recomputes the same table from ``loads``.
