@@ -172,3 +172,53 @@ def test_replayed_batches_change_nothing(spark, scratch):
 
     assert_same_rows(spark.read.parquet(f"{scratch}/m/out").collect(), expected_movers, "movers replay")
     assert_same_rows(pipelines.read_latest_bars(spark, f"{scratch}/u/bars").collect(), expected_bars, "upsert replay")
+
+
+def test_replayed_ingest_batches_change_nothing(spark, scratch):
+    # Made-up responses for the test.
+    body = '{"historical prices": [{"Date": "2024-01-02T00:00:00", "Open": %s, "Volume": 5}]}'
+    waves = [
+        [(1, "AAA", 5, dt.datetime(2024, 1, 1), 200, body % "1.0")],
+        [(2, "AAA", 5, dt.datetime(2024, 2, 1), 200, body % "2.0"), (3, "BBB", 5, dt.datetime(2024, 1, 1), 500, "<html>")],
+    ]
+    landing = f"{scratch}/p/landing"
+
+    def payloads():
+        stream = read_parquet_stream(spark, landing, PRICE_PAYLOADS_SCHEMA, max_files_per_trigger=1)
+        ingest.start_payload_ingest(stream, f"{scratch}/p/ck", f"{scratch}/p/t").awaitTermination()
+
+    for wave in waves:
+        _land(spark, wave, PRICE_PAYLOADS_SCHEMA, landing)
+        payloads()
+    _forget_last_commit(f"{scratch}/p/ck")
+    payloads()
+    got = [(r["stock_name"], r["open"], r["payload_id"]) for r in ingest.read_ingested_bars(spark, f"{scratch}/p/t").collect()]
+    assert got == [("AAA", 2.0, 2)]
+    assert [r["payload_id"] for r in ingest.read_ingest_quarantine(spark, f"{scratch}/p/t").collect()] == [3]
+
+    files = f"{scratch}/f/landing"
+    os.makedirs(files)
+
+    def csv_files():
+        stream = read_csv_lines_stream(spark, files, max_files_per_trigger=1)
+        ingest.start_symbol_file_ingest(stream, f"{scratch}/f/ck", f"{scratch}/f/t").awaitTermination()
+
+    for name in ("AAA.csv", "BBB.csv"):
+        with open(os.path.join(files, name), "w", encoding="utf-8") as fh:
+            fh.write(",Date,Open,High,Low,Close,Volume\n0,2024-01-02,1,2,0.5,1.5,10\n")
+        csv_files()
+    _forget_last_commit(f"{scratch}/f/ck")
+    csv_files()
+    bars, _rejected = ingest.read_file_ingest(spark, f"{scratch}/f/t")
+    assert sorted(r["stock_name"] for r in bars.collect()) == ["AAA", "BBB"]
+
+
+def test_replayed_running_aggregate_changes_nothing(spark, scratch):
+    def start(stream):
+        return start_running_aggregate(stream, V.volume_stddev, f"{scratch}/ck", f"{scratch}/out")
+
+    _run_in_two_waves(spark, scratch, [WAVE_1, WAVE_2], BARS_SCHEMA, start)
+    _forget_last_commit(f"{scratch}/ck")
+    start(read_parquet_stream(spark, f"{scratch}/landing", BARS_SCHEMA, max_files_per_trigger=1)).awaitTermination()
+    expected = V.volume_stddev(spark.createDataFrame(WAVE_1 + WAVE_2, BARS_SCHEMA)).collect()
+    assert_same_rows(spark.read.parquet(f"{scratch}/out").collect(), expected, "stddev replay")
