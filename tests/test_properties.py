@@ -185,3 +185,46 @@ def test_previous_close_and_gaps_across_years(spark, rows):
     )
     top = [(s, d, g, a) for s, d, _p, _o, g, a in real if sum(1 for x in real if x[5] > a) < 3]
     assert_same_rows(G.top_opening_gaps(df, k=3).collect(), top, "top gaps")
+
+
+load_row = st.tuples(
+    st.sampled_from([1, 2, 3, 4]),
+    st.sampled_from([dt.date(2024, 1, 2), dt.date(2024, 1, 3)]),
+    prices,
+    st.one_of(st.none(), st.sampled_from([5, 6])),
+)
+load_tables = st.lists(load_row, min_size=0, max_size=12)
+
+
+def _loads(rows):
+    """Rows of a download log: each load_id is one symbol and one landing time (two loads share one)."""
+    landed = {1: dt.datetime(2024, 1, 5), 2: dt.datetime(2024, 1, 6), 3: dt.datetime(2024, 1, 6), 4: dt.datetime(2024, 1, 4)}
+    seen = {}
+    for load_id, day, price, volume in rows:
+        seen.setdefault((load_id, day), (load_id, "S", day, price, price, price, price, volume, landed[load_id]))
+    out = list(seen.values())
+    return out + out[:2]
+
+
+@SETTINGS
+@given(load_tables)
+def test_latest_bars_and_replace_history(spark, rows):
+    from quotebook.operators.loads import latest_bars, replace_symbol_history
+    from quotebook.schema import BAR_LOADS_SCHEMA
+
+    data = _loads(rows)
+    df = spark.createDataFrame(data, BAR_LOADS_SCHEMA)
+    best = {}
+    for r in data:
+        key = (r[1], r[2])
+        if key not in best or (r[8], r[0]) > (best[key][8], best[key][0]):
+            best[key] = r
+    expected = [(r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[0], r[8]) for r in best.values()]
+    assert_same_rows(latest_bars(df).collect(), expected, "latest")
+    if data:
+        newest = max((r[8], r[0]) for r in data)[1]
+        kept = {(r[1], r[2]): r for r in data if r[0] == newest}
+        history = [(r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[0], r[8]) for r in kept.values()]
+    else:
+        history = []
+    assert_same_rows(replace_symbol_history(df).collect(), history, "history")
