@@ -45,7 +45,8 @@ def read_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame
 
 
 def _fields(line):
-    return F.split(line, ",", -1)
+    """The comma-separated fields of a line, trimmed, one pair of surrounding quotes removed."""
+    return F.transform(F.split(line, ",", -1), lambda f: F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1"))
 
 
 def _is_header(fields):

@@ -21,6 +21,7 @@ FILES = {
     "CCC.csv": [",Date,Open,High,Low,Close,Volume,Adj Close", "0,2024-01-02,1.5,2.0,1.0,1.75,7,1.70"],
     "EMPTY.csv": [",Date,Open,High,Low,Close,Volume"],
     "BAD.csv": [",Date,Open,High,Low,Close", "0,2024-01-02,1,2,0.5,1.5"],
+    "QQQ.csv": ['"","Date","Open","High","Low","Close","Volume"', '"0","2024-01-02","4.0","5.0","3.0","4.5","9"'],
 }
 
 
@@ -41,6 +42,7 @@ EXPECTED = [
     ("B.B", dt.date(2024, 1, 2), 5.0, 6.0, 4.0, 5.5, 200),
     ("B.B", dt.date(2024, 1, 3), None, 6.5, 4.5, None, None),
     ("CCC", dt.date(2024, 1, 2), 1.5, 2.0, 1.0, 1.75, 7),
+    ("QQQ", dt.date(2024, 1, 2), 4.0, 5.0, 3.0, 4.5, 9),
 ]
 
 
@@ -63,6 +65,7 @@ def test_validation(spark, folder):
             ("CCC.csv", True, False, 1, 0),
             ("EMPTY.csv", True, False, 0, 0),
             ("BAD.csv", False, False, 1, 0),
+            ("QQQ.csv", True, False, 1, 0),
         ],
         "validation",
     )
