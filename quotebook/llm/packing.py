@@ -18,6 +18,8 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ SEPARATOR = 0
 ROUNDS = 60
 TOLERANCE = 0.02
 RATE = 0.3
-#: Words whose tokens a task remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+#: Words whose tokens a Python worker remembers before it starts afresh.
+KNOWN_WORDS = 1_000_000
 #: Pieces of one length that are numbered in one group, on average.
 GROUP_PIECES = 1000
 
@@ -53,23 +55,27 @@ class _Encoder:
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str], hashes: list[int]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each row's ids, with the separator at the end."""
         words = find_words(texts, UNSPACED, lower=False)
         distinct, one, place = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        number = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(number < 0)
+        if len(new):
             data, at = words.data.tobytes(), one[new]
             spelled = [data[a:b].decode("utf-8") for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
+            number[new] = np.arange(len(self.known), len(self.known) + len(new))
             self._learn(spelled, distinct[new].tolist())
-        word = np.array([self.known[key] for key in keys], np.int64)[place]
+        word = number[place]
         sizes = self.starts[word + 1] - self.starts[word]
         ends = np.cumsum(sizes)
         stream = self.ids[np.arange(sizes.sum()) + np.repeat(self.starts[word] - (ends - sizes), sizes)]
@@ -78,13 +84,19 @@ class _Encoder:
             yield np.append(stream[a:b], np.uint32(SEPARATOR))
 
 
+@lru_cache(maxsize=1)
+def _encoder(rules: str) -> _Encoder:
+    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return _Encoder(rules)
+
+
 def tokenised_pieces(documents: DataFrame, id_column: str, text_column: str, tokenizer: str, size: int) -> DataFrame:
     """The documents' pieces: id, piece, start, length and ids_crc32, without the tokens."""
     rules = open(tokenizer, encoding="utf-8").read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(rules)
+        encoder = _encoder(rules)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = [
