@@ -4,20 +4,21 @@ Two permutations give all signature coordinates: the first scatters the shingles
 second is shifted by one place for each further coordinate. Bands of coordinates put
 similar documents into common buckets, and links are confirmed on the full sets.
 
-Documents with equal sets are merged beforehand. Within a bucket, pairs that are
-connected already need no check. So large groups first check each member against one
-common pivot, which joins most of them, and only what is still apart is paired in full.
+Documents with equal sets are merged beforehand. Within a bucket, documents that are
+connected already need no check. So each bucket's members are first checked against its
+most central one, which joins most large groups. Where a bucket still falls apart, small
+ones are paired in full. Large ones are cut into parts, each two parts meet in a task of
+a bounded size, and only links that connect something leave it.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebook.llm.components import connect
@@ -28,6 +29,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS = 24
 BAND_ROWS = 4
+#: Buckets of more members are compared part by part.
+PAIRED_MEMBERS = 32
+PART_MEMBERS = 1000
 
 
 def _shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
@@ -106,37 +110,91 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, f"a {id_type}, b {id_type}")
 
 
-def _open_buckets(buckets: DataFrame) -> DataFrame:
-    """Per bucket with several components its largest one and the number of open pairs."""
-    n = F.col("n")
+def _near_in_size(min_percent: int) -> Column:
+    return F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * min_percent
+
+
+def _with_centre(buckets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of every member of a bucket and the one that shares most buckets with others."""
+    central = buckets.groupBy("id").agg(F.sum("members").alias("met"))
+    ranked = buckets.join(central, "id")
+    best = ranked.groupBy("key").agg(F.max(F.struct("met", "id", "size")).alias("best"))
+    pairs = ranked.join(best, "key").select(
+        F.col("id").alias("id_a"), F.col("size").alias("size_a"), F.col("best.id").alias("id_b"), F.col("best.size").alias("size_b")
+    )
+    return _ordered(pairs.where("id_a <> id_b").where(_near_in_size(min_percent)))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
+def _still_apart(buckets: DataFrame) -> DataFrame:
+    """The buckets with several components, and the largest component of each."""
     return (
         buckets.groupBy("key", "root")
         .agg(F.count("*").alias("n"))
         .groupBy("key")
-        .agg(
-            F.max(F.struct("n", "root"))["root"].alias("largest"),
-            ((F.sum(n) * F.sum(n) - F.sum(n * n)) / 2).alias("open"),
-        )
-        .where("open > 0")
+        .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("components"))
+        .where("components > 1")
+        .select("key", "largest")
     )
 
 
-def _candidates(buckets: DataFrame, opened: DataFrame, seed: int | None, min_percent: int) -> DataFrame:
-    """Pairs of different components: with each bucket's pivot, or all if seed is None."""
-    live = buckets.join(opened, "key")
-    if seed is None:
-        left = live.where("root <> largest").select("key", *(F.col(x).alias(f"{x}_a") for x in ("id", "size", "root")))
-        right = live.select("key", "largest", *(F.col(x).alias(f"{x}_b") for x in ("id", "size", "root")))
-        pairs = left.join(right, "key").where("root_a <> root_b and (root_b = largest or id_a < id_b)")
-    else:
-        pivot = live.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(seed)), "id", "size", "root")).alias("pivot"))
-        pairs = live.join(pivot, "key").select(
-            *(F.col(x).alias(f"{x}_a") for x in ("id", "size", "root")),
-            *(F.col(f"pivot.{x}").alias(f"{x}_b") for x in ("id", "size", "root")),
-        )
-        pairs = pairs.where("root_a <> root_b")
-    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * min_percent
-    return pairs.where(near).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+def _in_full(apart: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs of different components in small buckets."""
+    small = apart.where(F.col("members") <= PAIRED_MEMBERS)
+    left = small.where("root <> largest").select("key", *(F.col(x).alias(f"{x}_a") for x in ("id", "size", "root")))
+    right = small.select("key", "largest", *(F.col(x).alias(f"{x}_b") for x in ("id", "size", "root")))
+    pairs = left.join(right, "key").where("root_a <> root_b and (root_b = largest or id_a < id_b)")
+    return _ordered(pairs.where(_near_in_size(min_percent)))
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each two sets share."""
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = times[shingle] > 1
+    row, shingle = row[shared], (np.cumsum(times > 1) - 1)[shingle[shared]]
+    order = np.argsort(shingle)
+    row, shingle = row[order], shingle[order]
+    out, width = np.zeros((len(sets), len(sets)), np.float32), 4096
+    for low in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, width):
+        a, b = np.searchsorted(shingle, [low, low + width])
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[row[a:b], shingle[a:b] - low] = 1
+        out += holds @ holds.T
+    return out
+
+
+def _part_by_part(apart: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links that join components in large buckets."""
+
+    def link(table: pa.Table) -> pa.Table:
+        sets = []
+        for batch in table.select(["text"]).to_batches():
+            for part in slices(batch, "text"):
+                sets += _shingle_sets(find_words(part.column("text"), UNSPACED, lower=True), shingle_words)
+        sizes, common = np.array([len(s) for s in sets]), _common(sets)
+        similar = 100 * common >= min_percent * (sizes[:, None] + sizes - common)
+        _, label = np.unique(table["root"].to_numpy(), return_inverse=True)
+        links = []
+        for i in range(len(sets)):
+            near = np.flatnonzero(similar[i] & (label != label[i]))
+            met, one = np.unique(label[near], return_index=True)
+            links += [(i, j) for j in near[one].tolist()]
+            label[np.isin(label, met)] = label[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
+
+    parts = F.ceil(F.col("members") / PART_MEMBERS).cast("int")
+    cells = (
+        apart.where(F.col("members") > PAIRED_MEMBERS)
+        .select("key", "id", "root", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+        .select("key", "id", "root", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    )
+    id_type = texts.schema["id"].dataType.simpleString()
+    return cells.join(texts, "id").groupBy("key", "i", "j").applyInArrow(link, f"a {id_type}, b {id_type}")
 
 
 def group_near_duplicates(
@@ -168,30 +226,20 @@ def group_near_duplicates(
         .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     )
     buckets = classes.select("id", "size", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = buckets.join(shared, "key", "left_semi").checkpoint()
-    n_buckets = buckets.count()
+    shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = buckets.join(shared, "key").checkpoint()
     roots = None
-    if n_buckets:
+    if not buckets.isEmpty():
         folder = run_folder(spark, "near-duplicates")
-        rows.join(buckets.select("id").distinct(), "id", "left_semi").write.parquet(folder)
+        rows.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(folder)
         texts = spark.read.parquet(folder)
-        labelled, links, found = buckets.withColumn("root", F.col("id")), None, True
-        for seed in count():
-            opened = _open_buckets(labelled).checkpoint()
-            n_open = opened.agg(F.sum("open")).first()[0] or 0
-            if not n_open:
-                break
-            last = n_open <= n_buckets or not found
-            pairs = _candidates(labelled, opened, None if last else seed, min_percent)
-            new = _confirm(pairs, texts, shingle_words, min_percent).checkpoint()
-            found = not new.isEmpty()
-            if found:
-                links = new if links is None else links.union(new)
-                roots = connect(links)
-                labelled = buckets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-            if last:
-                break
+        links = _confirm(_with_centre(buckets, min_percent), texts, shingle_words, min_percent).checkpoint()
+        labelled = buckets.join(connect(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        apart = labelled.join(_still_apart(labelled), "key").checkpoint()
+        more = _confirm(_in_full(apart, min_percent), texts, shingle_words, min_percent).union(
+            _part_by_part(apart, texts, shingle_words, min_percent)
+        )
+        roots = connect(links.union(more))
     groups = classes.select("digest", "id")
     if roots is not None:
         groups = groups.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("id"))
