@@ -42,6 +42,16 @@ def block_words(table: pa.Table, text: str, word_bytes: np.ndarray, lower: bool)
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: leading zeros so compress to little."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpack(packed: bytes, width: str) -> np.ndarray:
+    size = np.dtype(width).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(width).ravel()
+
+
 def _bounds(keys: np.ndarray, parts: int) -> np.ndarray:
     part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
@@ -56,8 +66,8 @@ def requests(kind: int, block: int, parts: int, keys: np.ndarray, counts: np.nda
             "kind": pa.array(np.full(parts, kind, np.int32)),
             "part": pa.array(np.arange(parts, dtype=np.int32)),
             "block": pa.array(np.full(parts, block, np.int64)),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "counts": pa.array([_pack(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
         }
     )
 
@@ -71,15 +81,15 @@ def answer(asked: DataFrame, width: str) -> DataFrame:
     most = np.iinfo(width).max
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+        keys = [np.cumsum(_unpack(x, "uint64"), dtype=np.uint64) for x in table["keys"].to_pylist()]
+        counts = np.concatenate([_unpack(x, "uint32") for x in table["counts"].to_pylist()])
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(place, weights=counts).astype(np.int64)
         given = np.minimum(sums, most).astype(width)[place]
         cuts = np.cumsum([0, *map(len, keys)])
         n = table.num_rows
         return table.select(["kind", "part", "block"]).append_column(
-            "counts", pa.array([given[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+            "counts", pa.array([_pack(given[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
         ).append_column("total", pa.array(np.full(n, sums.sum()))).append_column(
             "distinct", pa.array(np.full(n, np.count_nonzero(sums)))
         )
@@ -92,5 +102,5 @@ def answers_of(table: pa.Table, kind: int, width: str) -> np.ndarray:
     rows = sorted(
         (p, c) for k, p, c in zip(*(table[x].to_pylist() for x in ("kind", "part", "counts"))) if k == kind
     )
-    return np.frombuffer(b"".join(c for _, c in rows), width)
+    return np.concatenate([np.empty(0, width), *(_unpack(c, width) for _, c in rows)])
 
