@@ -44,12 +44,12 @@ def block_words(table: pa.Table, text: str, word_bytes: np.ndarray, lower: bool)
 
 def _pack(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second ones and so on: leading zeros so compress to little."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
 
 
 def _unpack(packed: bytes, width: str) -> np.ndarray:
     size = np.dtype(width).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(width).ravel()
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, len(packed) // size).T).view(width).ravel()
 
 
 def _bounds(keys: np.ndarray, parts: int) -> np.ndarray:

@@ -20,7 +20,7 @@ def connect(links: DataFrame) -> DataFrame:
     number of steps grows with the logarithm of the component's size. Each step's
     links are checkpointed.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))

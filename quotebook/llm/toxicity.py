@@ -30,7 +30,7 @@ DIMENSIONS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 PREFIX_BYTES = (4, 6, 8)
-EPOCHS = 8
+STEPS = 300
 BATCH = 200
 RATE = 0.01
 
@@ -99,7 +99,7 @@ def _log_odds(model: Model, buckets: np.ndarray, first: np.ndarray) -> np.ndarra
     return pooled @ model.weights + model.offset
 
 
-def _fit(buckets: list[np.ndarray], toxic: np.ndarray, epochs: int) -> Model:
+def _fit(buckets: list[np.ndarray], toxic: np.ndarray, steps: int) -> Model:
     """Train on whole texts, given as the buckets of their words, with the Adam rule."""
     random = np.random.default_rng(7)
     size, places = len(WIDTHS) * FILTERS, sum(WIDTHS)
@@ -117,41 +117,38 @@ def _fit(buckets: list[np.ndarray], toxic: np.ndarray, epochs: int) -> Model:
     )
     trained = [model.embeddings, model.filters, model.bias, model.weights, np.full(1, np.log(toxic.mean() / (1 - toxic.mean())))]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in trained]
-    step = 0
-    for _ in range(epochs):
-        order = random.permutation(len(buckets))
-        for at in range(0, len(order), BATCH):
-            rows = order[at : at + BATCH]
-            first = np.cumsum([0, *(len(buckets[i]) for i in rows)])
-            own = np.concatenate([buckets[i] for i in rows])
-            responses, words, starts = _responses(model, own, first)
-            best = np.stack([responses[a:b].argmax(axis=0) + a for a, b in zip(starts, starts[1:])])
-            highest = responses[best, np.arange(size)]
-            pooled = np.maximum(highest, 0)
-            error = (1 / (1 + np.exp(-(pooled @ trained[3] + trained[4]))) - toxic[rows]) / len(rows)
-            back = error[:, None] * trained[3] * (highest > 0)
-            slopes = [np.zeros_like(x) for x in trained]
-            slopes[2][:], slopes[3][:], slopes[4][:] = back.sum(axis=0), error @ pooled, error.sum()
-            by_word = np.zeros_like(words)
-            place = 0
-            for w, width in enumerate(WIDTHS):
-                for k in range(width):
-                    for f in range(FILTERS):
-                        g, where = back[:, w * FILTERS + f], best[:, w * FILTERS + f] + k
-                        slopes[1][:, place + k, f] = g @ words[where]
-                        np.add.at(by_word, where, g[:, None] * trained[1][:, place + k, f])
-                place += width
-            padded = np.arange(len(own)) + max(WIDTHS) * np.repeat(np.arange(len(rows)), np.diff(first))
-            used = np.flatnonzero(by_word[padded].any(axis=1))
-            for column in own[used].T:
-                np.add.at(slopes[0], column, by_word[padded[used]])
-            slopes[0] *= common
-            step += 1
-            for x, slope, (mean, square) in zip(trained, slopes, moments):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope * slope - square)
-                x -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            model = model._replace(offset=float(trained[4][0]))
+    order = np.concatenate([random.permutation(len(buckets)) for _ in range(-(-steps * BATCH // len(buckets)))])
+    for step in range(1, steps + 1):
+        rows = order[(step - 1) * BATCH : step * BATCH]
+        first = np.cumsum([0, *(len(buckets[i]) for i in rows)])
+        own = np.concatenate([buckets[i] for i in rows])
+        responses, words, starts = _responses(model, own, first)
+        best = np.stack([responses[a:b].argmax(axis=0) + a for a, b in zip(starts, starts[1:])])
+        highest = responses[best, np.arange(size)]
+        pooled = np.maximum(highest, 0)
+        error = (1 / (1 + np.exp(-(pooled @ trained[3] + trained[4]))) - toxic[rows]) / len(rows)
+        back = error[:, None] * trained[3] * (highest > 0)
+        slopes = [np.zeros_like(x) for x in trained]
+        slopes[2][:], slopes[3][:], slopes[4][:] = back.sum(axis=0), error @ pooled, error.sum()
+        by_word = np.zeros_like(words)
+        place = 0
+        for w, width in enumerate(WIDTHS):
+            for k in range(width):
+                for f in range(FILTERS):
+                    g, where = back[:, w * FILTERS + f], best[:, w * FILTERS + f] + k
+                    slopes[1][:, place + k, f] = g @ words[where]
+                    np.add.at(by_word, where, g[:, None] * trained[1][:, place + k, f])
+            place += width
+        padded = np.arange(len(own)) + max(WIDTHS) * np.repeat(np.arange(len(rows)), np.diff(first))
+        used = np.flatnonzero(by_word[padded].any(axis=1))
+        for column in own[used].T:
+            np.add.at(slopes[0], column, by_word[padded[used]])
+        slopes[0] *= common
+        for x, slope, (mean, square) in zip(trained, slopes, moments):
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope * slope - square)
+            x -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        model = model._replace(offset=float(trained[4][0]))
     return model
 
 
@@ -177,7 +174,7 @@ def _calibrated(model: Model, buckets: list[np.ndarray], language: np.ndarray, t
     return model._replace(thresholds=thresholds)
 
 
-def train(documents: DataFrame, text_column: str, label_column: str, epochs: int = EPOCHS) -> Model | None:
+def train(documents: DataFrame, text_column: str, label_column: str, steps: int = STEPS) -> Model | None:
     """A model from labelled documents; None if one of the classes is missing.
 
     A quarter of them only calibrates the thresholds.
@@ -207,7 +204,7 @@ def train(documents: DataFrame, text_column: str, label_column: str, epochs: int
     fit, rest = order[len(order) // 4 :], order[: len(order) // 4]
     if not 0 < toxic[fit].sum() < len(fit):
         return None
-    model = _fit([buckets[i] for i in fit], toxic[fit], epochs)
+    model = _fit([buckets[i] for i in fit], toxic[fit], steps)
     rest = rest if toxic[rest].any() else order
     return _calibrated(model, [buckets[i] for i in rest], language[rest], toxic[rest])
 
@@ -220,7 +217,7 @@ def score_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     training_rows: int = TRAINING_ROWS,
-    epochs: int = EPOCHS,
+    steps: int = STEPS,
 ) -> DataFrame:
     """A toxicity score from 0 to 1 for every document, and predicted, 1 from 0.5 on.
 
@@ -237,7 +234,7 @@ def score_toxicity(
         .limit(training_rows)
     )
     known = documents.select(id_column, text_column).join(F.broadcast(chosen), id_column)
-    shared = documents.sparkSession.sparkContext.broadcast(train(known, text_column, label_column, epochs))
+    shared = documents.sparkSession.sparkContext.broadcast(train(known, text_column, label_column, steps))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
