@@ -99,3 +99,13 @@ def union_bars(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack bar tables by column name, keeping every row (``UNION ALL``)."""
     frames = [f.select(*BAR_COLUMNS) for f in frames]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def label_symbol_rows(rows: DataFrame, symbol: str | None = None) -> DataFrame:
+    """Every row with its ticker as ``stock_name``: ``symbol`` if given, else from ``file_name``."""
+    return rows.withColumn("stock_name", strip_csv_suffix("file_name") if symbol is None else F.lit(symbol))
+
+
+LABEL_SYMBOL_ROWS_SQL = """
+SELECT file_name, line_no, line, regexp_replace(file_name, '\\.csv$', '') AS stock_name FROM symbol_file_lines
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotebook.operators.ranking import rows_at_top
 from quotebook.schema import BAR_COLUMNS
 
 _VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -49,28 +50,13 @@ def current_bars(loads: DataFrame) -> DataFrame:
     return latest_bars(loads).select(*BAR_COLUMNS)
 
 
-def latest_load_per_symbol(loads: DataFrame) -> DataFrame:
-    """Each symbol's newest download: ``stock_name, load_id, loaded_at``.
-
-    One row per symbol, so the table stays small however many downloads there
-    are.
-    """
-    return (
-        loads.groupBy("stock_name")
-        .agg(F.max(F.struct("loaded_at", "load_id")).alias("w"))
-        .select("stock_name", F.col("w.load_id").alias("load_id"), F.col("w.loaded_at").alias("loaded_at"))
-    )
-
-
 def replace_symbol_history(loads: DataFrame) -> DataFrame:
     """Each symbol's rows from its newest download only, one per trade date.
 
-    Days that only older downloads delivered are dropped. The semi join on
-    (symbol, load_id) meets a one-row-per-symbol table, which adaptive
-    execution broadcasts when it is small.
+    Days that only older downloads delivered are dropped. Every map task first cuts
+    its rows to the newest download it saw per symbol, so little reaches the shuffle.
     """
-    latest = latest_load_per_symbol(loads).select("stock_name", "load_id")
-    rows = loads.join(latest, on=["stock_name", "load_id"], how="left_semi")
+    rows = rows_at_top(loads, ["stock_name"], F.struct("loaded_at", "load_id"))
     return rows.dropDuplicates(["stock_name", "trade_date"]).select(*BAR_COLUMNS, "load_id", "loaded_at")
 
 
@@ -86,9 +72,10 @@ def load_revisions(loads: DataFrame) -> DataFrame:
 
     Two two-level aggregations, one over distinct downloads and one over
     distinct versions, both keyed by (symbol, day), so their join needs no
-    further shuffle.
+    further shuffle. Dealing the rows out by that key beforehand serves both.
     """
     key = ["stock_name", "trade_date"]
+    loads = loads.select(*key, "load_id", "close", "volume").repartition(*key)
     n_loads = loads.select(*key, "load_id").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("n_loads"))
     versions = (
         loads.select(*key, "close", "volume")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from quotebook.operators.bars import trailing_history
 from quotebook.operators.ranking import rows_at_top
 
-# Accuracy of percentile_approx: the rank error is at most n / accuracy.
-MEDIAN_ACCURACY = 10000
+# Accuracy of percentile_approx. Its rank error can exceed n / accuracy by a fraction of
+# a rank, so this is twice what an error of n / 10000 asks for.
+MEDIAN_ACCURACY = 20000
 
 
 def volume_stddev(bars: DataFrame) -> DataFrame:

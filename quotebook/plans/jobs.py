@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotebook.operators import bars as B
 from quotebook.operators import gaps as G
+from quotebook.operators import history as H
 from quotebook.operators import loads as L
 from quotebook.operators import movers as M
 from quotebook.operators import prices as PR
@@ -296,7 +297,7 @@ def latest_bars_price_extremes(spark, tables):
 def upsert_latest_bars(spark, tables):
     """Merge every download into a fresh bars table and read it back."""
     run = run_folder(spark, "upsert_latest_bars")
-    pipelines.upsert_latest_bars(spark, _loads(spark, tables), f"{run}/bars", f"{run}/staging")
+    pipelines.upsert_latest_bars(_loads(spark, tables), f"{run}/bars")
     return pipelines.read_latest_bars(spark, f"{run}/bars")
 
 
@@ -368,3 +369,31 @@ def publish_query_results_job(spark, tables):
 def payload_status(spark, tables):
     """Per stored response: accepted, empty or rejected, and its record count."""
     return P.classify_payloads(_payloads(spark, tables))
+
+
+# Along each symbol's history ---------------------------------------------------
+
+
+def symbol_rolling_volatility(spark, tables):
+    """Deviation of daily moves over each symbol's trailing 20 bars."""
+    return H.symbol_rolling_volatility(_bars(spark, tables))
+
+
+def monthly_bars(spark, tables):
+    """One open, high, low, close and volume bar per symbol and month."""
+    return H.monthly_bars(_bars(spark, tables))
+
+
+def max_drawdown(spark, tables):
+    """Each symbol's deepest fall from an earlier peak, and when it recovered."""
+    return H.max_drawdown(_bars(spark, tables))
+
+
+def load_coverage_gaps(spark, tables):
+    """Trading days within a symbol's downloaded span that no download delivered."""
+    return H.load_coverage_gaps(_loads(spark, tables), _bars(spark, tables))
+
+
+def label_symbol_rows(spark, tables):
+    """Rows of per-symbol files with their file's ticker."""
+    return B.label_symbol_rows(read_table(spark, tables, "symbol_file_lines"))

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotebook.operators.loads import latest_bars, latest_load_per_symbol
+from quotebook.operators.loads import latest_bars, replace_symbol_history
 from quotebook.schema import BAR_COLUMNS
-from quotebook.sinks.bar_tables import (
-    folder_exists,
-    read_or_empty,
-    replace_partitions,
-    replace_symbol_partitions,
-    table_exists,
-)
+from quotebook.sinks.bar_tables import replace_symbol_partitions
 from quotebook.sinks.csv_export import read_exported_csv, write_symbol_csv
 from quotebook.sinks.views import register_bars_view
 from quotebook.sources import payloads as P
@@ -34,8 +30,7 @@ def import_price_payloads(payloads: DataFrame, target_dir: str) -> None:
 
     Writes under ``target_dir``:
 
-    * ``status`` - every response's status and record count, one per id; it
-      is written first and read back, so each body is classified once;
+    * ``status`` - every response's status and record count, one per id;
     * ``quarantine`` - rejected responses (metadata and body), one per id;
     * ``current`` - each symbol's latest accepted response;
     * ``bars`` - bars of those responses, partitioned by symbol, each written
@@ -49,9 +44,9 @@ def import_price_payloads(payloads: DataFrame, target_dir: str) -> None:
     spark = payloads.sparkSession
     P.classify_payloads(payloads).write.mode("overwrite").parquet(f"{target_dir}/status")
     classified = spark.read.parquet(f"{target_dir}/status")
-    P.rejected_payload_rows(payloads, classified).write.mode("overwrite").parquet(f"{target_dir}/quarantine")
+    P.rejected_payload_rows(payloads).write.mode("overwrite").parquet(f"{target_dir}/quarantine")
     current = P.latest_accepted_payloads(classified)
-    replace_symbol_partitions(P.bars_of_payloads(payloads, current), f"{target_dir}/bars")
+    replace_symbol_partitions(P.latest_payload_bars(payloads), f"{target_dir}/bars")
     current.write.mode("overwrite").parquet(f"{target_dir}/current")
 
 
@@ -76,71 +71,30 @@ LATEST_BARS_SCHEMA = (
 )
 LATEST_BAR_COLUMNS = BAR_COLUMNS + ["load_id", "loaded_at"]
 
-# The merged bars table is partitioned by year: a merge rewrites only the years
-# its downloads touched (mostly the latest), and each year holds every symbol,
-# so files stay large instead of one tiny file per symbol and year.
-MERGED_PARTITIONS = ["year"]
-MERGED_SCHEMA = LATEST_BARS_SCHEMA + ", year INT"
-
 
-def _with_year(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("year", F.year("trade_date"))
+def upsert_latest_bars(loads: DataFrame, target: str, merge_id: str | None = None) -> None:
+    """Merge downloads into the bars table at ``target``.
 
-
-def merged_latest_bars(spark: SparkSession, loads: DataFrame, target: str) -> DataFrame:
-    """The current bars of ``target`` merged with ``loads``, for the years in ``loads``.
-
-    Only the target folders of the years that ``loads`` touches are read: the
-    semi join on the partition column lets Spark prune the others. The newest download
-    wins per (symbol, day) whichever side it comes from, so merging the same
-    downloads twice changes nothing.
+    A merge adds a folder with the newest bar per (symbol, day) of its own downloads and
+    leaves all others alone, so it writes in proportion to what it merges, and stopping
+    it at any point harms nothing. Readers take the newest bar over all merges. Repeating
+    a ``merge_id`` replaces that merge's folder.
     """
-    incoming = _with_year(latest_bars(loads))
-    touched = incoming.select(*MERGED_PARTITIONS).distinct()
-    existing = read_or_empty(spark, target, MERGED_SCHEMA).join(touched, on=MERGED_PARTITIONS, how="left_semi")
-    both = existing.select(*LATEST_BAR_COLUMNS).unionByName(incoming.select(*LATEST_BAR_COLUMNS))
-    return _with_year(latest_bars(both)).select(*LATEST_BAR_COLUMNS, "year")
-
+    latest_bars(loads).write.mode("overwrite").parquet(f"{target}/merge={merge_id or uuid.uuid4().hex}")
 
-STAGED_SCHEMA = MERGED_SCHEMA + ", staged_for BIGINT"
 
-
-def _staged_for(spark: SparkSession, staging: str):
-    """The merge id a completed staging write belongs to, or None."""
-    if not table_exists(spark, staging):
-        return None
-    first = spark.read.schema(STAGED_SCHEMA).parquet(staging).select("staged_for").limit(1).collect()
-    return first[0]["staged_for"] if first else None
+def read_latest_bars(spark: SparkSession, target: str) -> DataFrame:
+    """The merged bars table: the newest bar per (symbol, day)."""
+    merges = spark.read.schema(LATEST_BARS_SCHEMA).parquet(target)
+    return latest_bars(merges).select(*LATEST_BAR_COLUMNS)
 
 
-def upsert_latest_bars(
-    spark: SparkSession, loads: DataFrame, target: str, staging: str, stage_id: int | None = None
-) -> None:
-    """Merge downloads into the bars table at ``target``, partitioned by year.
+def compact_latest_bars(spark: SparkSession, target: str, compacted: str) -> None:
+    """Write the merged table to the new folder ``compacted`` as a single merge.
 
-    The merged folders are first written to ``staging`` tagged with
-    ``stage_id``. When a caller repeats a merge with the same ``stage_id`` (a
-    streaming batch replayed after a stop), a completed staging write is
-    reused, so a restart never re-reads a half-replaced target. Without a
-    ``stage_id`` the merge is always recomputed. The staged folders then
-    replace the touched year folders of ``target``.
+    Run it now and then to keep reads short, then go on merging into ``compacted``.
     """
-    if not folder_exists(spark, target):
-        # Nothing to merge with yet: a rerun recomputes the same table from ``loads``.
-        first = _with_year(latest_bars(loads)).select(*LATEST_BAR_COLUMNS, "year")
-        replace_partitions(first, target, MERGED_PARTITIONS)
-        return
-    if stage_id is None or _staged_for(spark, staging) != stage_id:
-        tag = F.lit(-1 if stage_id is None else stage_id).cast("bigint")
-        merged = merged_latest_bars(spark, loads, target).withColumn("staged_for", tag)
-        merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging).drop("staged_for")
-    replace_partitions(staged, target, MERGED_PARTITIONS)
-
-
-def read_latest_bars(spark: SparkSession, target: str) -> DataFrame:
-    """The merged bars table, without its partition-only ``year`` column."""
-    return spark.read.schema(MERGED_SCHEMA).parquet(target).select(*LATEST_BAR_COLUMNS)
+    upsert_latest_bars(read_latest_bars(spark, target), compacted)
 
 
 def read_symbol_history(spark: SparkSession, target: str) -> DataFrame:
@@ -150,11 +104,7 @@ def read_symbol_history(spark: SparkSession, target: str) -> DataFrame:
 
 def replace_symbol_history_table(loads: DataFrame, target: str) -> None:
     """Replace each symbol's folder under ``target`` with its newest download's rows."""
-    latest = latest_load_per_symbol(loads).select("stock_name", "load_id")
-    rows = loads.join(latest, on=["stock_name", "load_id"], how="left_semi").dropDuplicates(
-        ["stock_name", "trade_date"]
-    )
-    replace_symbol_partitions(rows.select(*LATEST_BAR_COLUMNS), target)
+    replace_symbol_partitions(replace_symbol_history(loads), target)
 
 
 # Per-symbol CSV files -------------------------------------------------------

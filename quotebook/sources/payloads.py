@@ -17,20 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotebook.functions.columns import text_to_double, text_to_long
+from quotebook.operators.ranking import rows_at_top
 
 PRICES_FIELD = "historical prices"
 
 # Record fields read from a response and the bar column each one becomes.
 RECORD_FIELDS = {"Date": "trade_date", "Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"}
 
-RESPONSE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            PRICES_FIELD,
-            T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in RECORD_FIELDS])),
-        )
-    ]
-)
+RECORD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in RECORD_FIELDS])
+RESPONSE_SCHEMA = T.ArrayType(T.StructType([T.StructField(PRICES_FIELD, T.ArrayType(T.StringType()))]))
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 STATUS_ACCEPTED = "accepted"
 STATUS_EMPTY = "empty"
@@ -45,9 +41,16 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def with_records(payloads: DataFrame) -> DataFrame:
-    """Adds ``records``: the parsed array, NULL when the response is rejected."""
-    parsed = F.from_json("body", RESPONSE_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
-    return payloads.withColumn("records", parsed[PRICES_FIELD])
+    """Adds ``records``: the array's elements as text, NULL when the response is rejected.
+
+    The body is read as the only element of an array, so text after the object or a
+    second object makes it invalid. Elements are typed later, one by one, and an odd
+    one cannot invalidate the others.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), RESPONSE_SCHEMA, JSON_OPTIONS)
+    return payloads.withColumn("parsed", parsed).withColumn(
+        "records", F.when(F.size("parsed") == 1, F.get("parsed", F.lit(0))[PRICES_FIELD])
+    ).drop("parsed")
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         .otherwise(F.lit(STATUS_ACCEPTED))
     )
     return p.select(
-        *_META, status.alias("status"), F.coalesce(F.size("records"), F.lit(0)).alias("n_records")
+        *_META, status.alias("status"), F.when(F.col("records").isNotNull(), F.size("records")).otherwise(0).alias("n_records")
     ).dropDuplicates(["payload_id"])
 
 
@@ -73,7 +76,8 @@ def _is_accepted(status):
 
 def records_to_bars(parsed: DataFrame, keep_position: bool = False) -> DataFrame:
     """One bar per array element of ``records``, keeping repeated records."""
-    rec = parsed.select("payload_id", "stock_name", F.posexplode("records").alias("position", "r"))
+    rec = parsed.select("payload_id", "stock_name", F.posexplode("records").alias("position", "text"))
+    rec = rec.withColumn("r", F.from_json("text", RECORD_SCHEMA, JSON_OPTIONS))
     date_text = F.substring(F.trim(F.col("r.Date")), 1, 10)
     extra = ["position"] if keep_position else []
     return rec.select(
@@ -106,14 +110,12 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
     return classify_payloads(payloads).where(F.col("status") == STATUS_REJECTED).select(*_META)
 
 
-def rejected_payload_rows(payloads: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+def rejected_payload_rows(payloads: DataFrame) -> DataFrame:
     """Whole stored rows (body included) of rejected responses, one per payload_id.
 
-    Only rejected rows reach the de-duplicating shuffle.
+    Rows are judged where they lie; only rejected ones reach the de-duplicating shuffle.
     """
-    classified = classify_payloads(payloads) if classified is None else classified
-    ids = classified.where(F.col("status") == STATUS_REJECTED).select("payload_id")
-    return payloads.join(ids, on="payload_id", how="left_semi").dropDuplicates(["payload_id"])
+    return with_records(payloads).where(F.col("records").isNull()).select(payloads.columns).dropDuplicates(["payload_id"])
 
 
 def latest_accepted_payloads(classified: DataFrame) -> DataFrame:
@@ -126,24 +128,20 @@ def latest_accepted_payloads(classified: DataFrame) -> DataFrame:
     )
 
 
-def bars_of_payloads(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Bars of the responses whose payload_id is in ``chosen``.
+def latest_payload_bars(payloads: DataFrame) -> DataFrame:
+    """Each symbol's bars from its latest accepted response only.
 
-    The stored rows are first cut to the chosen ids (a semi join against a
-    table of one row per symbol, broadcast by adaptive execution when small),
-    so only those bodies are de-duplicated and parsed.
+    Every map task first cuts its responses to the latest accepted one per symbol, so
+    no other body is shuffled.
     """
-    rows = payloads.join(chosen.select("payload_id"), on="payload_id", how="left_semi")
-    bars = records_to_bars(with_records(distinct_payloads(rows)))
+    accepted = with_records(payloads).where(F.col("records").isNotNull())
+    latest = rows_at_top(
+        accepted.select("payload_id", "stock_name", "fetched_at", "records"), ["stock_name"], F.struct("fetched_at", "payload_id")
+    )
+    bars = records_to_bars(latest.dropDuplicates(["payload_id"]))
     return bars.select("stock_name", "trade_date", "open", "high", "low", "close", "volume", "payload_id")
 
 
-def latest_payload_bars(payloads: DataFrame, classified: DataFrame | None = None) -> DataFrame:
-    """Each symbol's bars from its latest accepted response only."""
-    classified = classify_payloads(payloads) if classified is None else classified
-    return bars_of_payloads(payloads, latest_accepted_payloads(classified))
-
-
 def payload_quality_report(payloads: DataFrame) -> DataFrame:
     """Per requested symbol: responses usable, empty or rejected, and records held."""
     c = classify_payloads(payloads)

@@ -1,9 +1,9 @@
 """Per-symbol CSV price files: ``<ticker>.csv`` with a header line.
 
-Files are read as text lines, so Spark splits large files and reads many
-files in parallel; nothing reads a whole file in one piece. Each file's
-header line is recognised by content (no field reads as a number or a date),
-and data lines bind their fields by the header's column names, so a file
+Files are read line by line, so Spark splits large files and reads many
+files in parallel; nothing reads a whole file in one piece. A file's first
+line is its header, whatever it holds, and all others are data. Data lines
+bind their fields by the header's column names, so a file
 whose columns come in another order is still read correctly. The unnamed
 index column and any extra column are dropped. A file whose header lacks a
 required column is rejected whole and listed, never dropped silently.
@@ -25,57 +25,54 @@ REQUIRED_COLUMNS = ["Date", "Open", "High", "Low", "Close", "Volume"]
 BAR_NAMES = ["trade_date", "open", "high", "low", "close", "volume"]
 
 
-def read_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """The lines of every matching file under ``path`` with the file's name.
+def read_lines(spark: SparkSession, path: str | list[str], glob: str = "*.csv") -> DataFrame:
+    """The lines of every matching file under ``path``: ``file_name, line, is_header``.
 
     Two layouts are read: a flat folder of ``<ticker>.csv`` files, and
     ``stock_name=<ticker>/`` folders as written by the CSV export. In the
-    second, the folder names the symbol (kept as text, never re-typed) and
-    the file is identified by folder and part name.
+    second, the folder names the symbol (a further column, kept as text, never
+    re-typed) and the file is identified by folder and part name.
     """
-    probe = spark.read.option("pathGlobFilter", glob).text(path)
-    if "stock_name" not in probe.columns:
-        return probe.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
-    partitioned = spark.read.schema("value STRING, stock_name STRING").option("pathGlobFilter", glob).text(path)
-    return partitioned.select(
-        F.concat_ws("/", F.col("stock_name"), F.col("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("line"),
-        F.col("stock_name").alias("symbol"),
+    reader = lambda: spark.read.option("pathGlobFilter", glob)
+    by_symbol = "stock_name" in reader().text(path).columns
+    further = ", stock_name STRING" if by_symbol else ""
+    name = F.col("_metadata.file_name")
+    columns = {"file_name": F.concat_ws("/", "stock_name", name) if by_symbol else name}
+    if by_symbol:
+        columns["symbol"] = F.col("stock_name")
+    keys = list(columns)
+    # Row numbers grow along a file, so the least one of its first block is its first line.
+    first = (
+        reader()
+        .schema("value STRING" + further)
+        .text(path)
+        .where("_metadata.file_block_start = 0")
+        .select(*(c.alias(k) for k, c in columns.items()), F.struct(F.monotonically_increasing_id(), "value").alias("row"))
+        .groupBy(*keys)
+        .agg(F.min("row")["value"].alias("line"))
     )
-
-
-def _fields(line):
-    """The comma-separated fields of a line, trimmed, one pair of surrounding quotes removed."""
-    return F.transform(F.split(line, ",", -1), lambda f: F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1"))
-
-
-def _is_header(fields):
-    """True when no field reads as a number or a date and some field is non-empty."""
-    looks_like_data = F.exists(
-        fields,
-        lambda f: F.trim(f).try_cast("double").isNotNull() | F.trim(f).try_cast("date").isNotNull(),
+    # The reader leaves out each file's first line; no separator or quote splits the others.
+    rest = (
+        reader()
+        .options(header=True, sep="\u0001", quote="", escape="")
+        .schema("line STRING" + further)
+        .csv(path)
+        .select(*(c.alias(k) for k, c in columns.items()), "line")
     )
-    return ~looks_like_data & F.exists(fields, lambda f: F.trim(f) != F.lit(""))
+    return first.withColumn("is_header", F.lit(True)).unionByName(rest.withColumn("is_header", F.lit(False)))
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name", _fields(F.col("line")).alias("fields")).withColumn(
-        "is_header", _is_header(F.col("fields"))
+def _fields(line):
+    """The trimmed fields of a line; quotes around a field go, and commas within them don't split."""
+    parts = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.transform(
+        parts, lambda f: F.replace(F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
     )
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file with a header line: the header, whether it is usable and reordered."""
-    c = _classified(lines)
-    trimmed = F.transform("fields", lambda f: F.trim(f))
-    named = F.size(F.array_intersect(trimmed, F.array(*[F.lit(n) for n in REQUIRED_COLUMNS])))
-    # A file's header line: the header-like line naming the most required columns.
-    headers = (
-        c.where("is_header")
-        .groupBy("file_name")
-        .agg(F.max(F.struct(named.alias("named"), trimmed.alias("header"))).alias("best"))
-        .select("file_name", F.col("best.header").alias("header"))
-    )
+    """Per file: the header, whether it is usable and whether it is reordered."""
+    headers = lines.where("is_header").select("file_name", F.transform(_fields(F.col("line")), F.trim).alias("header"))
     positions = [F.array_position("header", name) for name in REQUIRED_COLUMNS]
     ok = F.lit(True)
     for p in positions:
@@ -104,9 +101,8 @@ def _symbol(lines: DataFrame):
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return (
-        lines.select("file_name", _symbol(lines).alias("symbol"), _fields(F.col("line")).alias("fields"))
-        .where(~_is_header(F.col("fields")))
+    return lines.where("not is_header").select(
+        "file_name", _symbol(lines).alias("symbol"), _fields(F.col("line")).alias("fields")
     )
 
 
@@ -122,7 +118,7 @@ def _bound(lines: DataFrame) -> DataFrame:
 
 
 def bars_from_lines(lines: DataFrame) -> DataFrame:
-    """Typed bars from CSV lines (``file_name, line``), columns bound by header name."""
+    """Typed bars from CSV lines (``file_name, line, is_header``), columns bound by header name."""
     b = _bound(lines)
     return b.select(
         F.col("symbol").alias("stock_name"),
@@ -137,18 +133,10 @@ def bars_from_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_files(lines: DataFrame) -> DataFrame:
     """Files that give no bars because of their header, with the reason."""
-    files = lines.select("file_name").distinct()
-    headers = file_headers(lines).select("file_name", "header", "header_ok")
     return (
-        files.join(headers, on="file_name", how="left")
-        .where(~F.coalesce(F.col("header_ok"), F.lit(False)))
-        .select(
-            "file_name",
-            F.when(F.col("header").isNull(), F.lit("no header line"))
-            .otherwise(F.lit("header lacks a required column"))
-            .alias("reason"),
-            F.col("header"),
-        )
+        file_headers(lines)
+        .where("not header_ok")
+        .select("file_name", F.lit("header lacks a required column").alias("reason"), "header")
     )
 
 

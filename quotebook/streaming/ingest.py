@@ -8,20 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotebook.plans import pipelines
 from quotebook.schema import BAR_COLUMNS
-from quotebook.sinks.bar_tables import read_or_empty, replace_symbol_partitions
+from quotebook.sinks.bar_tables import read_or_empty
 from quotebook.sources import payloads as P
-from quotebook.sources.symbol_files import bars_from_lines, rejected_files
+from quotebook.sources.symbol_files import bars_from_lines, read_lines, rejected_files
 
-CURRENT_VERSIONED_SCHEMA = pipelines.CURRENT_PAYLOADS_SCHEMA + ", version BIGINT"
+INGESTED_FILES_SCHEMA = "file_name STRING, part STRING"
 
 
-def _slot(folder: str, batch_id: int) -> str:
-    """Batch ``k`` writes slot ``k % 2`` and reads slot ``(k - 1) % 2``.
+def _part(batch: DataFrame, batch_id: int) -> str:
+    """A name for the batch that only its own replay has.
 
-    A batch runs only after the previous one committed, and a replayed batch
-    never writes the slot it reads, so two slots are enough for exact replays.
+    Batch numbers start again under a new checkpoint; the query's id tells them apart.
     """
-    return f"{folder}/slot={batch_id % 2}"
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
 def _trigger(writer, available_now: bool):
@@ -32,20 +31,16 @@ def _trigger(writer, available_now: bool):
 
 
 def start_upsert_latest_bars(
-    loads_stream: DataFrame, checkpoint: str, target: str, staging_root: str, available_now: bool = True
+    loads_stream: DataFrame, checkpoint: str, target: str, available_now: bool = True
 ) -> StreamingQuery:
     """Merge each micro-batch of downloads into the bars table at ``target``.
 
-    The newest download wins per (symbol, day) whatever the arrival order, and
-    merging is idempotent, so a replayed batch changes nothing. Each batch's
-    merged folders are staged first, in one of two alternating slots under
-    ``staging_root``.
+    The newest download wins per (symbol, day) whatever the arrival order. A replayed
+    batch replaces its own merge, and a new checkpoint adds merges of its own.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        pipelines.upsert_latest_bars(
-            batch.sparkSession, batch, target, _slot(staging_root, batch_id), stage_id=batch_id
-        )
+        pipelines.upsert_latest_bars(batch, target, _part(batch, batch_id))
 
     writer = loads_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()
@@ -54,93 +49,74 @@ def start_upsert_latest_bars(
 # Download responses -> bars and quarantine ------------------------------------
 
 
-def _current(spark: SparkSession, target_dir: str, batch_id: int) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], pipelines.CURRENT_PAYLOADS_SCHEMA)
-    path = _slot(f"{target_dir}/current", batch_id - 1)
-    return read_or_empty(spark, path, CURRENT_VERSIONED_SCHEMA).select("stock_name", "payload_id", "fetched_at")
-
-
 def start_payload_ingest(
     payload_stream: DataFrame, checkpoint: str, target_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Ingest responses into per-symbol bars with a quarantine, surviving restarts.
 
-    Per batch: every response's status is written once to
-    ``status/batch=<id>`` and read back; rejected responses go to
-    ``quarantine/batch=<id>``; each symbol's latest accepted response is
-    merged into the ``current`` table (newest ``fetched_at`` wins, ties to the
-    larger id, whatever the arrival order); symbols whose current response
-    came in this batch get their bar folder replaced with that response's
-    bars.
+    Each batch writes a part of its own: rejected responses to ``quarantine``, the bars
+    of each symbol's latest accepted response to ``bars``, and, once these are complete,
+    every response's status to ``status``. Readers pick the current responses.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        status = f"{target_dir}/status/batch={batch_id}"
-        P.classify_payloads(batch).write.mode("overwrite").parquet(status)
-        classified = spark.read.parquet(status)
-        P.rejected_payload_rows(batch, classified).write.mode("overwrite").parquet(
-            f"{target_dir}/quarantine/batch={batch_id}"
-        )
-        arrived = P.latest_accepted_payloads(classified)
-        merged = (
-            _current(spark, target_dir, batch_id)
-            .unionByName(arrived)
-            .groupBy("stock_name")
-            .agg(F.max(F.struct("fetched_at", "payload_id")).alias("w"))
-            .select("stock_name", F.col("w.payload_id").alias("payload_id"), F.col("w.fetched_at").alias("fetched_at"))
-        )
-        won = merged.join(arrived.select("stock_name", "payload_id"), on=["stock_name", "payload_id"], how="left_semi")
-        replace_symbol_partitions(P.bars_of_payloads(batch, won), f"{target_dir}/bars")
-        merged.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            _slot(f"{target_dir}/current", batch_id)
-        )
+        part = f"part={_part(batch, batch_id)}"
+        P.rejected_payload_rows(batch).write.mode("overwrite").parquet(f"{target_dir}/quarantine/{part}")
+        P.latest_payload_bars(batch).write.mode("overwrite").parquet(f"{target_dir}/bars/{part}")
+        P.classify_payloads(batch).write.mode("overwrite").parquet(f"{target_dir}/status/{part}")
 
     writer = payload_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()
 
 
 def read_ingested_bars(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Bars of each symbol's current response after the last completed batch.
+    """Bars of each symbol's latest accepted response over all batches.
 
-    The current table only grows from batch to batch, so the slot with the
-    highest version is the latest one.
+    A response that several batches brought counts once, from the first of their parts.
     """
-    versions = spark.read.schema(CURRENT_VERSIONED_SCHEMA + ", slot INT").parquet(f"{target_dir}/current")
-    last = versions.agg(F.max("version")).scalar()
-    current = versions.where(F.col("version") == last).select("stock_name", "payload_id")
-    bars = spark.read.schema(pipelines.IMPORTED_BARS_SCHEMA).parquet(f"{target_dir}/bars")
-    return bars.join(current, on=["stock_name", "payload_id"], how="left_semi").select(*BAR_COLUMNS, "payload_id")
+    status = spark.read.parquet(f"{target_dir}/status")
+    parts = status.groupBy("payload_id").agg(F.min("part").alias("part"))
+    current = P.latest_accepted_payloads(status).join(parts, "payload_id").select("stock_name", "payload_id", "part")
+    bars = spark.read.parquet(f"{target_dir}/bars")
+    return bars.join(current, on=["stock_name", "payload_id", "part"], how="left_semi").select(*BAR_COLUMNS, "payload_id")
 
 
 def read_ingest_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
     """Rejected responses seen so far, one row per payload_id."""
-    return spark.read.parquet(f"{target_dir}/quarantine").drop("batch").dropDuplicates(["payload_id"])
+    return spark.read.parquet(f"{target_dir}/quarantine").drop("part").dropDuplicates(["payload_id"])
 
 
 # CSV files -> bars -----------------------------------------------------------
 
 
 def start_symbol_file_ingest(
-    lines_stream: DataFrame, checkpoint: str, target_dir: str, available_now: bool = True
+    files_stream: DataFrame, checkpoint: str, target_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append the bars of newly arrived CSV files; list files rejected for their header.
 
-    Each batch writes ``bars/batch=<id>`` and ``rejected/batch=<id>`` by
-    overwrite, so a replayed batch replaces its own output.
+    ``files_stream`` has the path of each new file. Each batch writes a part of its own
+    and then lists its files, so that a file counts once, also when a new checkpoint
+    delivers it again or a batch is replayed.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        bars_from_lines(batch).write.mode("overwrite").parquet(f"{target_dir}/bars/batch={batch_id}")
-        rejected_files(batch).write.mode("overwrite").parquet(f"{target_dir}/rejected/batch={batch_id}")
-
-    writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+        spark, part = batch.sparkSession, _part(batch, batch_id)
+        known = read_or_empty(spark, f"{target_dir}/files", INGESTED_FILES_SCHEMA).where(F.col("part") != part)
+        new = batch.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name")).distinct()
+        paths = [row["path"] for row in new.join(known, "file_name", "left_anti").collect()]
+        if paths:
+            lines = read_lines(spark, paths)
+            bars_from_lines(lines).write.mode("overwrite").parquet(f"{target_dir}/bars/part={part}")
+            rejected_files(lines).write.mode("overwrite").parquet(f"{target_dir}/rejected/part={part}")
+            names = lines.select("file_name").distinct()
+            names.write.mode("overwrite").parquet(f"{target_dir}/files/part={part}")
+
+    writer = files_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()
 
 
 def read_file_ingest(spark: SparkSession, target_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All ingested bars and all rejected files."""
-    bars = spark.read.parquet(f"{target_dir}/bars").select(*BAR_COLUMNS)
-    rejected = spark.read.parquet(f"{target_dir}/rejected").drop("batch")
-    return bars, rejected
+    """All bars and all rejected files of completed batches."""
+    done = spark.read.schema(INGESTED_FILES_SCHEMA).parquet(f"{target_dir}/files").select("part").distinct()
+    bars, rejected = (spark.read.parquet(f"{target_dir}/{x}").join(done, "part", "left_semi") for x in ("bars", "rejected"))
+    return bars.select(*BAR_COLUMNS), rejected.drop("part")

@@ -17,18 +17,16 @@ def read_parquet_stream(
     return reader.parquet(folder)
 
 
-def read_csv_lines_stream(
+def read_csv_files_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, glob: str = "*.csv"
 ) -> DataFrame:
-    """Lines of ``<ticker>.csv`` files landing in ``folder``, with the file name.
+    """The paths of ``<ticker>.csv`` files landing in ``folder``.
 
-    The file source hands every file to exactly one micro-batch, whole, and
-    records it in the checkpoint, so each file is processed once across
-    restarts.
+    The file source hands every file to exactly one micro-batch and records it in the
+    checkpoint. A file's path may come several times within its batch.
     """
-    reader = spark.readStream.option("pathGlobFilter", glob)
+    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return reader.schema(schema).load(folder).select("path")

@@ -7,6 +7,7 @@ import math
 import duckdb
 import pytest
 
+from quotebook.operators import volume as V
 from quotebook.plans import jobs
 from tests.conftest import tables_folder
 
@@ -62,3 +63,11 @@ def test_daily_volume_median(spark, folder):
         vals = values[r["trade_date"]]
         assert r["n_rows"] == len(vals)
         _within(vals, r["median_volume"], 0.5, lambda n: n / 1000 + 1)
+
+
+def test_median_rank_of_medium_histories(spark):
+    for n in (5001, 7001, 9999):
+        bars = spark.range(n).selectExpr("'AAA' AS stock_name", "(id * 7919) % 1000003 AS volume")
+        values = sorted(r["volume"] for r in bars.collect())
+        rank = values.index(V.volume_mean_median(bars).first()["median"]) + 1
+        assert abs(rank - -(-n // 2)) <= n / 10000

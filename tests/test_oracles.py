@@ -7,6 +7,7 @@ import pytest
 
 from quotebook.operators import bars as B
 from quotebook.operators import gaps as G
+from quotebook.operators import history as H
 from quotebook.operators import loads as L
 from quotebook.operators import movers as M
 from quotebook.operators import prices as PR
@@ -69,6 +70,11 @@ ORACLES = {
     "register_bars_view": (jobs.register_bars_view_job, B.DAILY_MOVE_PCT_SQL),
     "export_symbol_csv": (jobs.export_symbol_csv, EXPORT_ROUND_TRIP_SQL),
     "write_json_results": (jobs.write_json_results, JSON_ROUND_TRIP_SQL),
+    "symbol_rolling_volatility": (jobs.symbol_rolling_volatility, H.SYMBOL_ROLLING_VOLATILITY_SQL),
+    "monthly_bars": (jobs.monthly_bars, H.MONTHLY_BARS_SQL),
+    "max_drawdown": (jobs.max_drawdown, H.MAX_DRAWDOWN_SQL),
+    "load_coverage_gaps": (jobs.load_coverage_gaps, H.LOAD_COVERAGE_GAPS_SQL),
+    "label_symbol_rows": (jobs.label_symbol_rows, B.LABEL_SYMBOL_ROWS_SQL),
 }
 
 

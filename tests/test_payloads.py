@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from quotebook.plans import jobs
+from quotebook.schema import PRICE_PAYLOADS_SCHEMA
 from quotebook.sources import payloads as P
 from tests.conftest import tables_folder
 from tests.compare import assert_same_rows
@@ -168,3 +169,19 @@ def test_payload_status(spark, folder):
         for pid, sym, f, s, recs in brute_force(folder)
     ]
     assert_same_rows(jobs.payload_status(spark, folder).collect(), expected, "status")
+
+
+def test_accepts_exactly_one_object_with_an_array(spark):
+    # Made-up responses for the test.
+    good = '{"historical prices": [{"Date": "2024-01-02", "Open": NaN, "Close": 2.0}]}'
+    bodies = {
+        good: 1, f" {good}\n": 1, '{"historical prices": [5, {"Close": 1}, null]}': 3, '{"historical prices": []}': 0,
+        good + " trailing": None, good + '{"x": 1}': None, f"{good},{good}": None, good + "<html>": None,
+        good.replace('"', "'"): None, good[:-3]: None, '{"historical prices": {}}': None, "[]": None, "": None,
+    }
+    rows = [(i, "AAA", 5, dt.datetime(2024, 1, 1), 200, body) for i, body in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, PRICE_PAYLOADS_SCHEMA)
+    found = {r["payload_id"]: None if r["status"] == "rejected" else r["n_records"] for r in P.classify_payloads(payloads).collect()}
+    assert found == dict(enumerate(bodies.values()))
+    assert P.parse_price_payloads(payloads).count() == 5
+    assert {r["payload_id"] for r in P.rejected_payload_rows(payloads).collect()} == {i for i, n in found.items() if n is None}

@@ -81,8 +81,10 @@ def test_upsert_is_order_independent_and_idempotent(spark, scratch):
     newer = loads.where(F.col("load_id") >= 2)
     older = loads.where(F.col("load_id") < 2)
     target = f"{scratch}/bars"
-    pipelines.upsert_latest_bars(spark, newer, target, f"{scratch}/s1")
-    pipelines.upsert_latest_bars(spark, older, target, f"{scratch}/s2")
-    pipelines.upsert_latest_bars(spark, loads, target, f"{scratch}/s3")
+    pipelines.upsert_latest_bars(newer, target)
+    pipelines.upsert_latest_bars(older, target)
+    pipelines.upsert_latest_bars(loads, target)
     expected = latest_bars(loads).collect()
     assert_same_rows(pipelines.read_latest_bars(spark, target).collect(), expected, "upsert")
+    pipelines.compact_latest_bars(spark, target, f"{scratch}/compacted")
+    assert_same_rows(pipelines.read_latest_bars(spark, f"{scratch}/compacted").collect(), expected, "compacted")

@@ -12,7 +12,7 @@ from quotebook.plans import pipelines
 from quotebook.schema import BAR_LOADS_SCHEMA, BARS_SCHEMA, PRICE_PAYLOADS_SCHEMA
 from quotebook.streaming import ingest, top_rows
 from quotebook.streaming.aggregates import start_running_aggregate
-from quotebook.streaming.sources import read_csv_lines_stream, read_parquet_stream
+from quotebook.streaming.sources import read_csv_files_stream, read_parquet_stream
 from tests.compare import assert_same_rows
 
 
@@ -82,7 +82,7 @@ def test_upsert_stream_ignores_older_late_downloads(spark, scratch):
            (1, "AAA", D(1), 1.0, 1.0, 1.0, 1.0, 10, dt.datetime(2024, 1, 3))]
 
     def start(stream):
-        return ingest.start_upsert_latest_bars(stream, f"{scratch}/ck", f"{scratch}/bars", f"{scratch}/staging")
+        return ingest.start_upsert_latest_bars(stream, f"{scratch}/ck", f"{scratch}/bars")
 
     _run_in_two_waves(spark, scratch, [new, old], BAR_LOADS_SCHEMA, start)
     expected = latest_bars(spark.createDataFrame(new + old, BAR_LOADS_SCHEMA)).collect()
@@ -118,7 +118,7 @@ def test_file_ingest_once_per_file(spark, scratch):
             fh.write("\n".join(lines) + "\n")
 
     def run():
-        stream = read_csv_lines_stream(spark, landing, max_files_per_trigger=1)
+        stream = read_csv_files_stream(spark, landing, max_files_per_trigger=1)
         ingest.start_symbol_file_ingest(stream, f"{scratch}/ck", f"{scratch}/t").awaitTermination()
 
     put("AAA.csv", [",Date,Open,High,Low,Close,Volume", "0,2024-01-02,1,2,0.5,1.5,10"])
@@ -157,7 +157,7 @@ def test_replayed_batches_change_nothing(spark, scratch):
         return top_rows.start_daily_top_movers(stream, f"{scratch}/m/ck", f"{scratch}/m/state", f"{scratch}/m/out")
 
     def upsert(stream):
-        return ingest.start_upsert_latest_bars(stream, f"{scratch}/u/ck", f"{scratch}/u/bars", f"{scratch}/u/stg")
+        return ingest.start_upsert_latest_bars(stream, f"{scratch}/u/ck", f"{scratch}/u/bars")
 
     for name, data, schema, start in [("m", [WAVE_1, WAVE_2], BARS_SCHEMA, movers),
                                       ("u", [loads[:3], loads[3:]], BAR_LOADS_SCHEMA, upsert)]:
@@ -200,7 +200,7 @@ def test_replayed_ingest_batches_change_nothing(spark, scratch):
     os.makedirs(files)
 
     def csv_files():
-        stream = read_csv_lines_stream(spark, files, max_files_per_trigger=1)
+        stream = read_csv_files_stream(spark, files, max_files_per_trigger=1)
         ingest.start_symbol_file_ingest(stream, f"{scratch}/f/ck", f"{scratch}/f/t").awaitTermination()
 
     for name in ("AAA.csv", "BBB.csv"):
@@ -222,3 +222,30 @@ def test_replayed_running_aggregate_changes_nothing(spark, scratch):
     start(read_parquet_stream(spark, f"{scratch}/landing", BARS_SCHEMA, max_files_per_trigger=1)).awaitTermination()
     expected = V.volume_stddev(spark.createDataFrame(WAVE_1 + WAVE_2, BARS_SCHEMA)).collect()
     assert_same_rows(spark.read.parquet(f"{scratch}/out").collect(), expected, "stddev replay")
+
+
+def test_new_checkpoints_lose_and_repeat_nothing(spark, scratch):
+    """Two checkpoints in turn, two batches each, over one target."""
+    # Made-up downloads, responses and files for the test.
+    body = '{"historical prices": [{"Date": "2024-01-02T00:00:00", "Open": %s, "Volume": 5}]}'
+    loads = [(i, s, D(2), float(i), 1.0, 1.0, 1.0, i, dt.datetime(2024, 1, 5, 0, i)) for i, s in enumerate("ABCD", 1)]
+    payloads = [(i, s, 5, dt.datetime(2024, 1, i), 200, body % i) for i, s in enumerate("ABCA", 1)]
+    files = f"{scratch}/files"
+    os.makedirs(files)
+    for checkpoint in range(2):
+        for batch in range(2):
+            i = 2 * checkpoint + batch
+            _land(spark, [loads[i]], BAR_LOADS_SCHEMA, f"{scratch}/loads{checkpoint}")
+            stream = read_parquet_stream(spark, f"{scratch}/loads{checkpoint}", BAR_LOADS_SCHEMA)
+            ingest.start_upsert_latest_bars(stream, f"{scratch}/l{checkpoint}", f"{scratch}/bars").awaitTermination()
+            _land(spark, [payloads[i]], PRICE_PAYLOADS_SCHEMA, f"{scratch}/payloads")
+            stream = read_parquet_stream(spark, f"{scratch}/payloads", PRICE_PAYLOADS_SCHEMA)
+            ingest.start_payload_ingest(stream, f"{scratch}/p{checkpoint}", f"{scratch}/responses").awaitTermination()
+            with open(os.path.join(files, f"{'ABCD'[i]}.csv"), "w", encoding="utf-8") as fh:
+                fh.write(",Date,Open,High,Low,Close,Volume\n0,2024-01-02,1,2,0.5,1.5,10\n")
+            stream = read_csv_files_stream(spark, files)
+            ingest.start_symbol_file_ingest(stream, f"{scratch}/f{checkpoint}", f"{scratch}/t").awaitTermination()
+    assert sorted(r["stock_name"] for r in pipelines.read_latest_bars(spark, f"{scratch}/bars").collect()) == list("ABCD")
+    current = ingest.read_ingested_bars(spark, f"{scratch}/responses").collect()
+    assert sorted((r["stock_name"], r["open"]) for r in current) == [("A", 4.0), ("B", 2.0), ("C", 3.0)]
+    assert sorted(r["stock_name"] for r in ingest.read_file_ingest(spark, f"{scratch}/t")[0].collect()) == list("ABCD")

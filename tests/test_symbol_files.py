@@ -121,7 +121,24 @@ def test_lines_table_matches_brute_force(spark, tables_dir):
                 num(cell[1]), num(cell[2]), num(cell[3]), num(cell[4]),
                 None if vol is None else int(vol),
             ))
-    rows = spark.createDataFrame(lines, "file_name string, line_no int, line string").select("file_name", "line")
+    rows = spark.createDataFrame(lines, "file_name string, line_no int, line string").selectExpr("file_name", "line", "line_no = 0 AS is_header")
     from quotebook.sources.symbol_files import bars_from_lines
 
     assert_same_rows(bars_from_lines(rows).collect(), expected, "lines")
+
+
+def test_header_by_position_and_quoted_fields(spark, scratch):
+    # Made-up price files for the test.
+    files = {
+        "NUM.csv": ["52,Date,Open,High,Low,Close,Volume", "0,2024-01-02,1,2,0.5,1.5,10"],
+        "TEXT.csv": [",Date,Open,High,Low,Close,Volume", "bad,,,,,,", ",Date,Open,High,Low,Close,Volume"],
+        "QUOTE.csv": [",Name,Date,Open,High,Low,Close,Volume", '0,"Smith, ""J"" Inc",2024-01-02,1,2,0.5,1.5,10'],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    bars, rejected = read_symbol_csv(spark, scratch)
+    whole = (dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10)
+    none = ("TEXT", *[None] * 6)
+    assert_same_rows(bars.collect(), [("NUM", *whole), ("QUOTE", *whole), none, none], "bars")
+    assert rejected.count() == 0
