@@ -33,12 +33,15 @@ def daily_top_losers(bars: DataFrame) -> DataFrame:
 
 
 def _top_and_bottom(bars: DataFrame) -> DataFrame:
-    """Rows at each day's largest move (``sign`` 1) and smallest move (``sign`` -1).
+    """Rows at each day's largest move (``side`` 1) and smallest move (``side`` -1).
 
     Each row appears once per side with a signed key, so one tie-keeping
-    top-1 per (day, side) over a single scan finds both.
+    top-1 per (day, side) over a single scan finds both. Select a side by
+    ``side``: a filter on the grouping column ``sign`` would move below the
+    shuffle and split the plan into two scans.
     """
-    sides = _dated_moves(bars).select("*", F.explode(F.array(F.lit(1.0), F.lit(-1.0))).alias("sign"))
+    both = F.array(*[F.struct(F.lit(float(x)).alias("sign"), F.lit(x).alias("side")) for x in (1, -1)])
+    sides = _dated_moves(bars).select("*", F.inline(both))
     return rows_at_top(sides.withColumn("key", F.col("stock_moved") * F.col("sign")), ["trade_date", "sign"], "key")
 
 
@@ -53,10 +56,10 @@ def daily_top_movers(bars: DataFrame) -> DataFrame:
     final join only moves the winners.
     """
     top = _top_and_bottom(bars)
-    gain = top.where(F.col("sign") > 0).select(
+    gain = top.where(F.col("side") > 0).select(
         "trade_date", F.col("stock_name").alias("max_stock"), F.col("stock_moved").alias("positive")
     )
-    lose = top.where(F.col("sign") < 0).select(
+    lose = top.where(F.col("side") < 0).select(
         "trade_date", F.col("stock_name").alias("min_stock"), F.col("stock_moved").alias("negative")
     )
     return gain.join(lose, on="trade_date", how="inner").select(
