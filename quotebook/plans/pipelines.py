@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotebook.operators.loads import latest_bars, replace_symbol_history
 from quotebook.schema import BAR_COLUMNS

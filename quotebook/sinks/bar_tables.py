@@ -38,15 +38,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds any file Spark can list."""
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles()
-        return True
-    except AnalysisException:
-        return False
-
-
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty one of ``schema`` when nothing is there yet.
 
