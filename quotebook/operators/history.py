@@ -1,4 +1,4 @@
-"""Analyses along a symbol's history: volatility, months, drawdowns, missing days.
+"""Analyses along a symbol's history: volatility, months, drawdowns, crossovers, missing days.
 
 Each first reduces a symbol's rows to one per day, so a window over a symbol holds its
 trading days and no repeats, however often its bars were stored.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotebook.functions.columns import finite, move_pct
+from quotebook.operators.quality import smallest_bars
 
 
 def _by_day() -> WindowSpec:
@@ -52,16 +53,7 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
     Of several rows on one day the smallest counts, compared column by column with
     missing values last.
     """
-    columns = ["open", "high", "low", "close", "volume"]
-    value = {c: F.col(c) if c == "volume" else finite(c) for c in columns}
-    # false sorts before true, so a missing value comes after all others
-    ranked = F.struct(*[x for c in columns for x in (value[c].isNull().alias(f"no_{c}"), value[c].alias(c))])
-    days = (
-        bars.where("trade_date IS NOT NULL")
-        .groupBy("stock_name", "trade_date")
-        .agg(F.min(ranked).alias("bar"))
-        .select("stock_name", "trade_date", *[F.col(f"bar.{c}").alias(c) for c in columns])
-    )
+    days = smallest_bars(bars.where("trade_date IS NOT NULL"))
     dated = lambda c: F.when(F.col(c).isNotNull(), F.struct("trade_date", c))
     return days.groupBy("stock_name", F.trunc("trade_date", "month").alias("month")).agg(
         F.count("*").alias("n_days"),
@@ -90,17 +82,21 @@ FROM days GROUP BY 1, 2
 """
 
 
+def _daily_closes(bars: DataFrame) -> DataFrame:
+    """The smallest close above 0 of each symbol and day."""
+    return (
+        bars.where(F.col("trade_date").isNotNull() & (finite("close") > 0))
+        .groupBy("stock_name", "trade_date")
+        .agg(F.min("close").alias("close"))
+    )
+
+
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Per symbol, the deepest fall of the close from an earlier peak, and the recovery.
 
     A day counts with its smallest close above 0. Of equal falls the earliest counts.
     """
-    days = (
-        bars.where((F.col("trade_date").isNotNull()) & (finite("close") > 0))
-        .groupBy("stock_name", "trade_date")
-        .agg(F.min("close").alias("close"))
-        .withColumn("peak", F.max("close").over(_by_day()))
-    )
+    days = _daily_closes(bars).withColumn("peak", F.max("close").over(_by_day()))
     drop = (F.col("close") - F.col("peak")) / F.col("peak") * 100
     deepest = days.groupBy("stock_name").agg(F.min(F.struct(drop.alias("drop"), "trade_date", "peak")).alias("d"))
     date_if = lambda condition: F.min(F.when(condition, F.col("trade_date")))
@@ -138,6 +134,94 @@ FROM deepest d
 """
 
 
+def backtest_average_crossover(bars: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
+    """Per symbol, what holding the stock only above its long-run average would have earned.
+
+    The stock is held from the close of each bar whose last ``short`` closes have a
+    higher mean than its last ``long`` ones, until the next bar's close. Growth is a
+    factor, without costs or dividends; ``hold_growth`` is that of holding the stock
+    from the first bar with a full long average on. Symbols without one are left out.
+    """
+    # rounded, so that equal means compare equal whatever the order of their sums
+    mean = lambda n: F.round(F.avg("close").over(_by_day().rowsBetween(1 - n, 0)), 8)
+    held = (
+        _daily_closes(bars)
+        .withColumn("n", F.row_number().over(_by_day()))
+        .withColumn("following", F.lead("close").over(_by_day()))
+        .withColumn("held", (F.col("n") >= long) & (mean(short) > mean(long)))
+        .withColumn("held_before", F.lag("held", 1, False).over(_by_day()))
+    )
+    invested = F.col("held") & F.col("following").isNotNull()
+    return (
+        held.groupBy("stock_name")
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.count_if(invested & ~F.col("held_before")).alias("n_entries"),
+            F.coalesce(F.product(F.when(invested, F.col("following") / F.col("close"))), F.lit(1.0)).alias("strategy_growth"),
+            (F.max_by("close", "n") / F.max(F.when(F.col("n") == long, F.col("close")))).alias("hold_growth"),
+        )
+        .where(F.col("n_bars") >= long)
+    )
+
+
+BACKTEST_AVERAGE_CROSSOVER_SQL = """
+WITH days AS (
+  SELECT stock_name, trade_date, min(close) AS close FROM daily_bars
+  WHERE trade_date IS NOT NULL AND NOT isnan(close) AND close > 0 GROUP BY 1, 2),
+means AS (
+  SELECT stock_name, trade_date, close, row_number() OVER w AS n, lead(close) OVER w AS following,
+         round(avg(close) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW), 8) AS short,
+         round(avg(close) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW), 8) AS long
+  FROM days WINDOW w AS (PARTITION BY stock_name ORDER BY trade_date)),
+held AS (SELECT *, n >= 200 AND short > long AS held FROM means),
+entries AS (SELECT *, lag(held, 1, false) OVER (PARTITION BY stock_name ORDER BY trade_date) AS held_before FROM held)
+SELECT stock_name, count(*) AS n_bars,
+       count(*) FILTER (held AND following IS NOT NULL AND NOT held_before) AS n_entries,
+       coalesce(product(following / close) FILTER (held AND following IS NOT NULL), 1) AS strategy_growth,
+       arg_max(close, n) / max(close) FILTER (n = 200) AS hold_growth
+FROM entries GROUP BY 1 HAVING count(*) >= 200
+"""
+
+
+def symbol_index_beta(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per index member, beta and correlation of its daily moves with those of its index.
+
+    An index's move is the plain mean over its members. A symbol's day counts with the
+    smallest of its rows' moves. Both figures are NULL below two days or where a
+    variance they divide by is 0.
+    """
+    members = tickers.where("index_name IS NOT NULL").select(F.col("ticker").alias("stock_name"), "index_name")
+    moves = (
+        bars.select("stock_name", "trade_date", move_pct().alias("move"))
+        .where("trade_date IS NOT NULL AND move IS NOT NULL")
+        .groupBy("stock_name", "trade_date")
+        .agg(F.min("move").alias("move"))
+        .join(members, "stock_name")
+    )
+    index_moves = moves.groupBy("index_name", "trade_date").agg(F.avg("move").alias("index_move"))
+    beta = F.try_divide(F.covar_pop("move", "index_move"), F.var_pop("index_move"))
+    correlation = F.try_divide(F.covar_pop("move", "index_move"), F.stddev_pop("move") * F.stddev_pop("index_move"))
+    return (
+        moves.join(index_moves, ["index_name", "trade_date"])
+        .groupBy("stock_name", "index_name")
+        .agg(F.count("*").alias("n_days"), beta.alias("beta"), correlation.alias("correlation"))
+    )
+
+
+SYMBOL_INDEX_BETA_SQL = """
+WITH moves AS (
+  SELECT stock_name, index_name, trade_date, min((close - open) / open * 100) AS move
+  FROM daily_bars JOIN tickers ON ticker = stock_name
+  WHERE index_name IS NOT NULL AND trade_date IS NOT NULL AND open <> 0 AND NOT isnan(open) AND NOT isnan(close)
+  GROUP BY 1, 2, 3),
+indexes AS (SELECT index_name, trade_date, avg(move) AS index_move FROM moves GROUP BY 1, 2)
+SELECT stock_name, index_name, count(*) AS n_days,
+       covar_pop(move, index_move) / nullif(var_pop(index_move), 0) AS beta,
+       covar_pop(move, index_move) / nullif(stddev_pop(move) * stddev_pop(index_move), 0) AS correlation
+FROM moves JOIN indexes USING (index_name, trade_date) GROUP BY 1, 2
+"""
+
+
 def load_coverage_gaps(loads: DataFrame, bars: DataFrame) -> DataFrame:
     """Per symbol, the trading days between its first and last download that none delivered.
 

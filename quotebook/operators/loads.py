@@ -7,7 +7,7 @@ the latest ``loaded_at``, ties going to the larger ``load_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebook.operators.ranking import rows_at_top
@@ -126,6 +126,55 @@ FROM bar_loads GROUP BY load_id
 """
 
 
+def bar_version_history(loads: DataFrame) -> DataFrame:
+    """Every bar's versions, as downloads revised it, and when each was the known one.
+
+    A download that changes a value of the bar before it starts a version; values that
+    return after a change are a new version. ``valid_to`` is NULL for the last one.
+    """
+    key = ["stock_name", "trade_date"]
+    deliveries = Window.partitionBy(*key).orderBy("loaded_at", "load_id")
+    values = F.struct(*_VALUE_COLUMNS)
+    numbered = (
+        # dealt out by bar first: dropping copies and both windows then need no further shuffle
+        loads.select(*key, "loaded_at", "load_id", *_VALUE_COLUMNS)
+        .repartition(*key)
+        .distinct()
+        .withColumn("n", F.row_number().over(deliveries))
+        .withColumn("n_all", F.count("*").over(Window.partitionBy(*key)))
+        .withColumn("before", F.lag(values).over(deliveries))
+    )
+    following = lambda c: F.lead(c).over(deliveries)
+    return numbered.where(~values.eqNullSafe(F.col("before"))).select(
+        *key,
+        F.row_number().over(deliveries).cast("bigint").alias("version"),
+        *_VALUE_COLUMNS,
+        F.col("loaded_at").alias("valid_from"),
+        following("loaded_at").alias("valid_to"),
+        (F.coalesce(following("n"), F.col("n_all") + 1) - F.col("n")).alias("n_loads"),
+    )
+
+
+BAR_VERSION_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bar_loads),
+marked AS (
+  SELECT *, coalesce(row(open, high, low, close, volume) IS DISTINCT FROM lag(row(open, high, low, close, volume)) OVER w, true)
+            AS changed
+  FROM d WINDOW w AS (PARTITION BY stock_name, trade_date ORDER BY loaded_at, load_id)),
+numbered AS (
+  SELECT *, sum(CAST(changed AS INT)) OVER (PARTITION BY stock_name, trade_date ORDER BY loaded_at, load_id) AS version
+  FROM marked),
+versions AS (
+  SELECT stock_name, trade_date, CAST(version AS BIGINT) AS version, any_value(open) AS open, any_value(high) AS high,
+         any_value(low) AS low, any_value(close) AS close, any_value(volume) AS volume,
+         min(loaded_at) AS valid_from, count(*) AS n_loads
+  FROM numbered GROUP BY 1, 2, 3)
+SELECT stock_name, trade_date, version, open, high, low, close, volume, valid_from,
+       lead(valid_from) OVER (PARTITION BY stock_name, trade_date ORDER BY version) AS valid_to, n_loads
+FROM versions
+"""
+
+
 _CURRENT_BARS_CTE = """
 WITH current_bars AS (
   SELECT stock_name, trade_date, open, high, low, close, volume FROM (

@@ -1,11 +1,12 @@
-"""Defects of the bars table: repeated keys, NULLs, zero opens, unknown symbols."""
+"""Defects of the bars table: repeated keys, NULLs, zero opens, unknown symbols, invalid rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotebook.schema import BAR_COLUMNS
+from quotebook.functions.columns import finite
+from quotebook.schema import BAR_COLUMNS, PRICE_COLUMNS
 
 
 def _copies(bars: DataFrame) -> DataFrame:
@@ -97,3 +98,68 @@ SELECT stock_name, count(*) AS n_rows, min(trade_date) AS first_date, max(trade_
 FROM daily_bars WHERE stock_name NOT IN (SELECT ticker FROM tickers WHERE ticker IS NOT NULL)
 GROUP BY 1
 """
+
+
+def smallest_bars(bars: DataFrame) -> DataFrame:
+    """One row per symbol and day: the smallest by (open, high, low, close, volume).
+
+    The columns are compared in that order, with missing values last. NaN prices are
+    missing values and come out as NULL.
+    """
+    columns = [*PRICE_COLUMNS, "volume"]
+    value = {c: F.col(c) if c == "volume" else finite(c) for c in columns}
+    # false sorts before true, so a missing value comes after all others
+    ranked = F.struct(*[x for c in columns for x in (value[c].isNull().alias(f"no_{c}"), value[c].alias(c))])
+    return (
+        bars.groupBy("stock_name", "trade_date")
+        .agg(F.min(ranked).alias("bar"))
+        .select("stock_name", "trade_date", *[F.col(f"bar.{c}").alias(c) for c in columns])
+    )
+
+
+def _broken_rule() -> Column:
+    """The first rule that a row breaks, or NULL; missing prices and volumes break none."""
+    return (
+        F.when(F.col("trade_date").isNull(), "no trade date")
+        .when(F.least(*map(finite, PRICE_COLUMNS)) <= 0, "price not above 0")
+        .when(F.col("volume") < 0, "negative volume")
+        .when(finite("high") < finite("low"), "high below low")
+    )
+
+
+def clean_bars(bars: DataFrame) -> DataFrame:
+    """One valid bar per symbol and day, the smallest where several differ."""
+    return smallest_bars(bars.where(_broken_rule().isNull()))
+
+
+CLEAN_BARS_SQL = """
+WITH plain AS (
+  SELECT stock_name, trade_date, CASE WHEN NOT isnan(open) THEN open END AS open,
+         CASE WHEN NOT isnan(high) THEN high END AS high, CASE WHEN NOT isnan(low) THEN low END AS low,
+         CASE WHEN NOT isnan(close) THEN close END AS close, volume
+  FROM daily_bars)
+SELECT * FROM plain
+WHERE trade_date IS NOT NULL AND coalesce(least(open, high, low, close), 1) > 0
+  AND coalesce(volume, 0) >= 0 AND coalesce(high >= low, true)
+QUALIFY row_number() OVER (
+  PARTITION BY stock_name, trade_date
+  ORDER BY open NULLS LAST, high NULLS LAST, low NULLS LAST, close NULLS LAST, volume NULLS LAST) = 1
+"""
+
+
+def rejected_bars(bars: DataFrame, clean: DataFrame) -> DataFrame:
+    """Every distinct row that is not in ``clean``, with the reason.
+
+    Valid rows are conflicting if another one was kept for their symbol and day.
+    """
+    plain = bars.select(*[finite(c).alias(c) if c in PRICE_COLUMNS else F.col(c) for c in BAR_COLUMNS])
+    rows = plain.distinct().withColumn("reason", _broken_rule())
+    values = F.struct(*PRICE_COLUMNS, "volume")
+    kept = clean.select("stock_name", "trade_date", values.alias("kept"))
+    conflicting = (
+        rows.where("reason IS NULL")
+        .join(kept, ["stock_name", "trade_date"])
+        .where(~values.eqNullSafe(F.col("kept")))
+        .select(*BAR_COLUMNS, F.lit("conflicting").alias("reason"))
+    )
+    return rows.where("reason IS NOT NULL").union(conflicting)

@@ -397,3 +397,23 @@ def load_coverage_gaps(spark, tables):
 def label_symbol_rows(spark, tables):
     """Rows of per-symbol files with their file's ticker."""
     return B.label_symbol_rows(read_table(spark, tables, "symbol_file_lines"))
+
+
+def backtest_average_crossover(spark, tables):
+    """The 50/200-day average crossover on every symbol, against holding the stock."""
+    return H.backtest_average_crossover(_bars(spark, tables))
+
+
+def symbol_index_beta(spark, tables):
+    """Beta and correlation of each index member with its index."""
+    return H.symbol_index_beta(_bars(spark, tables), _tickers(spark, tables))
+
+
+def bar_version_history(spark, tables):
+    """Every bar's versions over all downloads, with the time each was the known one."""
+    return L.bar_version_history(_loads(spark, tables))
+
+
+def build_clean_bars(spark, tables):
+    """One valid bar per symbol and day; rejected rows go to a quarantine with their reason."""
+    return pipelines.build_clean_bars(_bars(spark, tables), run_folder(spark, "build_clean_bars"))

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quotebook.operators.loads import latest_bars, replace_symbol_history
+from quotebook.operators.quality import clean_bars, rejected_bars
 from quotebook.schema import BAR_COLUMNS
 from quotebook.sinks.bar_tables import replace_symbol_partitions
 from quotebook.sinks.csv_export import read_exported_csv, write_symbol_csv
@@ -106,6 +107,21 @@ def replace_symbol_history_table(loads: DataFrame, target: str) -> None:
     replace_symbol_partitions(replace_symbol_history(loads), target)
 
 
+# Clean bars --------------------------------------------------------------------
+
+
+def build_clean_bars(bars: DataFrame, target_dir: str) -> DataFrame:
+    """Write one valid bar per symbol and day to ``bars``, and the rest to ``quarantine``.
+
+    Both are folders under ``target_dir``. Every distinct input row ends up in one of
+    them; those in quarantine carry the reason. Returns the clean bars, read back.
+    """
+    clean_bars(bars).write.mode("overwrite").parquet(f"{target_dir}/bars")
+    clean = bars.sparkSession.read.parquet(f"{target_dir}/bars")
+    rejected_bars(bars, clean).write.mode("overwrite").parquet(f"{target_dir}/quarantine")
+    return clean
+
+
 # Per-symbol CSV files -------------------------------------------------------
 
 

@@ -74,6 +74,10 @@ ORACLES = {
     "monthly_bars": (jobs.monthly_bars, H.MONTHLY_BARS_SQL),
     "max_drawdown": (jobs.max_drawdown, H.MAX_DRAWDOWN_SQL),
     "load_coverage_gaps": (jobs.load_coverage_gaps, H.LOAD_COVERAGE_GAPS_SQL),
+    "backtest_average_crossover": (jobs.backtest_average_crossover, H.BACKTEST_AVERAGE_CROSSOVER_SQL),
+    "symbol_index_beta": (jobs.symbol_index_beta, H.SYMBOL_INDEX_BETA_SQL),
+    "bar_version_history": (jobs.bar_version_history, L.BAR_VERSION_HISTORY_SQL),
+    "build_clean_bars": (jobs.build_clean_bars, Q.CLEAN_BARS_SQL),
     "label_symbol_rows": (jobs.label_symbol_rows, B.LABEL_SYMBOL_ROWS_SQL),
 }
 
