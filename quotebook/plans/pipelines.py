@@ -6,8 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotebook.operators.gaps import LARGEST_OPENING_GAP_PER_SYMBOL_SQL, largest_opening_gap_per_symbol
 from quotebook.operators.loads import latest_bars, replace_symbol_history
+from quotebook.operators.prices import SYMBOL_SUMMARY_SQL, symbol_summary
 from quotebook.operators.quality import clean_bars, rejected_bars
+from quotebook.operators.volume import EXACT_VOLUME_MEDIAN_SQL, exact_volume_median
 from quotebook.schema import BAR_COLUMNS
 from quotebook.sinks.bar_tables import replace_symbol_partitions
 from quotebook.sinks.csv_export import read_exported_csv, write_symbol_csv
@@ -139,3 +142,17 @@ def export_symbol_csv(bars: DataFrame, path: str) -> DataFrame:
     """Write bars as per-symbol CSV folders and return the rows read back."""
     write_symbol_csv(bars, path)
     return read_exported_csv(bars.sparkSession, path)
+
+
+def symbol_profile(bars: DataFrame) -> DataFrame:
+    """The summary of each symbol with its exact volume median and largest opening gap."""
+    median = exact_volume_median(bars).select("stock_name", "median_volume")
+    gap = largest_opening_gap_per_symbol(bars).select("stock_name", "max_swing")
+    return symbol_summary(bars).join(median, "stock_name", "left").join(gap, "stock_name", "left")
+
+
+SYMBOL_PROFILE_SQL = f"""
+SELECT s.*, m.median_volume, g.max_swing FROM ({SYMBOL_SUMMARY_SQL}) s
+LEFT JOIN ({EXACT_VOLUME_MEDIAN_SQL}) m USING (stock_name)
+LEFT JOIN ({LARGEST_OPENING_GAP_PER_SYMBOL_SQL}) g USING (stock_name)
+"""

@@ -13,7 +13,7 @@ from quotebook.operators import movers as M
 from quotebook.operators import prices as PR
 from quotebook.operators import quality as Q
 from quotebook.operators import volume as V
-from quotebook.plans import jobs
+from quotebook.plans import jobs, pipelines
 from quotebook.sinks.csv_export import EXPORT_ROUND_TRIP_SQL
 from quotebook.sinks.json_results import JSON_ROUND_TRIP_SQL
 from tests.conftest import tables_folder
@@ -78,6 +78,10 @@ ORACLES = {
     "symbol_index_beta": (jobs.symbol_index_beta, H.SYMBOL_INDEX_BETA_SQL),
     "bar_version_history": (jobs.bar_version_history, L.BAR_VERSION_HISTORY_SQL),
     "build_clean_bars": (jobs.build_clean_bars, Q.CLEAN_BARS_SQL),
+    "symbol_profile": (
+        lambda spark, tables: pipelines.symbol_profile(spark.read.parquet(f"{tables}/daily_bars.parquet")),
+        pipelines.SYMBOL_PROFILE_SQL,
+    ),
     "label_symbol_rows": (jobs.label_symbol_rows, B.LABEL_SYMBOL_ROWS_SQL),
 }
 

@@ -8,8 +8,10 @@ import math
 from decimal import Decimal, InvalidOperation
 
 import duckdb
+import pyarrow as pa
 import pytest
 
+from quotebook.operators.movers import DAILY_TOP_MOVERS_SQL
 from quotebook.plans import jobs
 from quotebook.schema import PRICE_PAYLOADS_SCHEMA
 from quotebook.sources import payloads as P
@@ -121,6 +123,13 @@ def test_import_price_payloads(spark, folder):
     assert_same_rows(jobs.import_price_payloads(spark, folder).collect(), _latest_expected(folder), "import")
 
 
+def test_top_movers_of_responses(spark, folder):
+    con = duckdb.connect()
+    names = ["stock_name", "trade_date", "open", "high", "low", "close"]
+    con.register("daily_bars", pa.table(dict(zip(names, map(list, zip(*_latest_expected(folder)))))))
+    assert_same_rows(jobs.payloads_to_daily_top_movers(spark, folder).collect(), con.execute(DAILY_TOP_MOVERS_SQL).fetchall())
+
+
 def test_import_twice_gives_same_table(spark, folder, scratch):
     payloads = spark.read.parquet(f"{folder}/price_payloads.parquet")
     from quotebook.plans import pipelines
