@@ -36,7 +36,8 @@ from quotebook.llm.blocks import (
 from quotebook.llm.words import UNSPACED, phrase_hashes
 
 ORDER = 2
-SMOOTHING = 5.0
+#: How many occurrences of a history weigh as much as the shorter one; 100 to 500 suit unseen texts best.
+SMOOTHING = 100.0
 _START, _END = np.uint64(1), np.uint64(2)
 
 
