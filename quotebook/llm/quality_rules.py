@@ -72,28 +72,34 @@ def measure(documents: DataFrame, text_column: str = "text") -> DataFrame:
     )
 
 
-def _lines(text: Column) -> Column:
-    """Lines with something on them, in lower case and with every number as 0."""
-    plain = F.regexp_replace(F.lower(text), "[0-9]+", "0")
-    return F.filter(F.transform(F.split(plain, "\n"), lambda x: F.btrim(x, F.lit(BLANKS))), lambda x: x != "")
+def _plain(text: Column) -> Column:
+    """The text in lower case and with every number as 0."""
+    return F.regexp_replace(F.lower(text), "[0-9]+", "0")
 
 
-def boilerplate_documents(
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS))
+
+
+def find_boilerplate(
     documents: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
     line_documents: int = LINE_DOCUMENTS,
 ) -> DataFrame:
-    """Ids of documents that consist of little but lines recurring across their host.
+    """Per document the lines it holds that recur across its host, if any.
 
-    A line goes if line_documents documents of the host hold it before different lines.
-    NULL hosts count as one host; rows without an id are never listed.
+    Returns the id, boilerplate (the lines' hashes) and depleted (whether little else is
+    left of the document). A line recurs if line_documents documents of the host hold it
+    before different lines. NULL hosts count as one host; rows without an id are never
+    listed.
     """
+    lines = F.filter(F.transform(F.split(_plain(F.col(text_column)), "\n"), _trimmed), lambda x: x != "")
     hashed = documents.select(
         F.col(id_column).alias("id"),
         F.transform(
-            _lines(F.col(text_column)),
+            lines,
             lambda x: F.struct(F.xxhash64(F.col(host_column), x).alias("line"), F.length(x).alias("length")),
         ).alias("lines"),
     )
@@ -117,11 +123,35 @@ def boilerplate_documents(
         .select("id", "all", "at", "x.line", "x.length")
         .join(recurring, "line", "left_semi")
         .groupBy("id", "at")
-        .agg(F.max("length").alias("length"), F.max("all").alias("all"))
-        .groupBy("id")
-        .agg(F.sum("length").alias("gone"), F.max("all").alias("all"))
-        .where(100 * F.col("gone") > MAX_BOILERPLATE_PERCENT * F.col("all"))
-        .select(F.col("id").alias(id_column))
+        .agg(F.max("length").alias("length"), F.max("all").alias("all"), F.max("line").alias("line"))
+        .groupBy(F.col("id").alias(id_column))
+        .agg(
+            F.collect_set("line").alias("boilerplate"),
+            (100 * F.sum("length") > MAX_BOILERPLATE_PERCENT * F.max("all")).alias("depleted"),
+        )
+    )
+
+
+def remove_boilerplate_lines(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    host_column: str = "source",
+    line_documents: int = LINE_DOCUMENTS,
+) -> DataFrame:
+    """The documents without lines that recur across their host; depleted documents go.
+
+    Rows without an id and NULL texts stay as they are, and so do all other columns.
+    """
+    text = F.col(f"_row.{text_column}")
+    hashed = lambda x: F.xxhash64(F.col(f"_row.{host_column}"), _trimmed(_plain(x)))
+    left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("boilerplate", hashed(x)))
+    cleaned = F.when(F.col("boilerplate").isNull(), text).otherwise(F.array_join(left, "\n"))
+    return (
+        documents.select(F.struct("*").alias("_row"), id_column)
+        .join(find_boilerplate(documents, id_column, text_column, host_column, line_documents), id_column, "left")
+        .where("depleted is null or not depleted")
+        .select(*(cleaned.alias(c) if c == text_column else F.col(f"_row.`{c}`") for c in documents.columns))
     )
 
 
@@ -133,13 +163,13 @@ def judge_quality(
     NULL and empty texts have no words and so aren't kept. Repeated rows are judged
     alike. Rows without an id are judged by the rules for single documents alone.
     """
-    gone = boilerplate_documents(documents, id_column, text_column, host_column).withColumn("_boilerplate", F.lit(True))
+    found = find_boilerplate(documents, id_column, text_column, host_column).select(id_column, "depleted")
     return (
         measure(documents.select(id_column, F.col(text_column).alias("text")))
         .drop("text")
-        .join(gone, id_column, "left")
-        .withColumn("kept", ~F.col("base_failed") & F.col("_boilerplate").isNull())
-        .drop("_boilerplate")
+        .join(found.where("depleted"), id_column, "left")
+        .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull())
+        .drop("depleted")
     )
 
 
@@ -147,7 +177,7 @@ def keep_good_documents(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source"
 ) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
-    gone = boilerplate_documents(documents, id_column, text_column, host_column)
+    gone = find_boilerplate(documents, id_column, text_column, host_column).where("depleted").select(id_column)
     judged = measure(documents.select(F.struct("*").alias("_row"), F.col(text_column).alias("text")))
     return judged.where("not base_failed").select("_row.*").join(gone, id_column, "left_anti").select(documents.columns)
 

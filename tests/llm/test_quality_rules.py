@@ -1,6 +1,6 @@
 from collections import Counter
 
-from quotebook.llm.quality_rules import judge_quality, keep_good_documents
+from quotebook.llm.quality_rules import judge_quality, keep_good_documents, remove_boilerplate_lines
 from tests.llm.samples import documents, odd_texts, passage, unspaced
 
 
@@ -37,5 +37,18 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert keep_good_documents(rows).columns == rows.columns
 
 
+def test_boilerplate_lines_are_removed(spark):
+    own = [f"{passage(200 + i, 30)}\n\n{passage(500 + i, 30)}" for i in range(60)]
+    texts = [x.replace("\n\n", f"\n\n Read {i} Comments\n") for i, x in enumerate(own)]
+    texts += [f"read 7 comments\n{passage(900, 1)}", None, "", passage(901, 5)]
+    rows = documents(spark, texts).selectExpr("nullif(doc_id, 0) AS doc_id", "* EXCEPT (doc_id, source)", "'one' AS source")
+    left = remove_boilerplate_lines(rows)
+    assert left.columns == rows.columns
+    assert {r.doc_id: r.text for r in left.collect()} == {
+        None: texts[0], **dict(enumerate(own[1:], 1)), 61: None, 62: "", 63: texts[63]
+    }
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).count() == 0
+    assert remove_boilerplate_lines(documents(spark, [])).count() == 0
