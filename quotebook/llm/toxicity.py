@@ -30,7 +30,7 @@ DIMENSIONS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 PREFIX_BYTES = (4, 6, 8)
-STEPS = 300
+STEPS = 60
 BATCH = 200
 RATE = 0.01
 
@@ -100,13 +100,17 @@ def _log_odds(model: Model, buckets: np.ndarray, first: np.ndarray) -> np.ndarra
 
 
 def _fit(buckets: list[np.ndarray], toxic: np.ndarray, steps: int) -> Model:
-    """Train on whole texts, given as the buckets of their words, with the Adam rule."""
+    """Train on whole texts, given as the buckets of their words, with the Adam rule.
+
+    One filter starts from how much more often toxic texts hold each word, so that a few
+    hundred texts are enough to learn from.
+    """
     random = np.random.default_rng(7)
     size, places = len(WIDTHS) * FILTERS, sum(WIDTHS)
-    documents = np.zeros(1 << BUCKET_BITS, np.int32)
-    for own in buckets:
-        documents[np.unique(own)] += 1
-    common = (documents >= MIN_DOCUMENTS)[:, None]
+    documents = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    for own, label in zip(buckets, toxic.astype(int)):
+        documents[label, np.unique(own)] += 1
+    common = (documents.sum(axis=0) >= MIN_DOCUMENTS)[:, None]
     model = Model(
         (random.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)) * common).astype(np.float32),
         random.normal(0, 0.3, (DIMENSIONS, places, FILTERS)).astype(np.float32),
@@ -115,6 +119,11 @@ def _fit(buckets: list[np.ndarray], toxic: np.ndarray, steps: int) -> Model:
         0.0,
         np.zeros(len(FUNCTION_WORDS) + 1),
     )
+    # the first filter starts out as the mean log-ratio of a word's buckets between the classes
+    shares = (documents + 1) / (np.bincount(toxic.astype(int), minlength=2)[:, None] + 2)
+    model.embeddings[:, :1] = np.log(shares[1] / shares[0])[:, None] / buckets[0].shape[1] * common
+    model.filters[:, 0, 0] = np.arange(DIMENSIONS) == 0
+    model.weights[0] = 1
     trained = [model.embeddings, model.filters, model.bias, model.weights, np.full(1, np.log(toxic.mean() / (1 - toxic.mean())))]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in trained]
     order = np.concatenate([random.permutation(len(buckets)) for _ in range(-(-steps * BATCH // len(buckets)))])

@@ -34,3 +34,10 @@ def test_without_labels_and_empty(spark):
     none = spark.createDataFrame([(1, None), (2, 1)], "doc_id long, toxic int")
     assert {r.score for r in score_toxicity(documents(spark, odd_texts()), none, F.lit(True)).collect()} == {0.0}
     assert score_toxicity(documents(spark, []), none, F.lit(True)).count() == 0
+
+
+def test_learns_from_a_few_hundred_texts(spark):
+    rows = documents(spark, list(texts(500)))
+    labels = rows.where("doc_id < 250").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    scored = score_toxicity(rows, labels, F.lit(True)).where("doc_id >= 250").collect()
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in scored) >= 0.95 * len(scored)
