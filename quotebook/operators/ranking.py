@@ -21,6 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Spark filters ranks before the shuffle up to this one (spark.sql.optimizer.windowGroupLimitThreshold).
+PARTIAL_RANKS = 1000
+SHARES = 200
+
 
 def rows_at_top(
     df: DataFrame,
@@ -34,14 +38,19 @@ def rows_at_top(
 
     Rows with a NULL ``value`` never qualify. Ties are all kept: a row is kept
     when fewer than ``k`` rows of its group have a strictly better value.
+    Beyond ``PARTIAL_RANKS`` each group is first cut down in ``SHARES`` shares, so
+    that no task gets a whole group; ``df`` may then have no map columns.
     """
     v = F.col(value) if isinstance(value, str) else value
     order = v.desc() if largest else v.asc()
-    window = Window.partitionBy(*by).orderBy(order) if by else Window.orderBy(order)
-    rank_col = "__rank"
-    return (
-        df.where(v.isNotNull())
-        .withColumn(rank_col, F.rank().over(window))
-        .where(F.col(rank_col) <= k)
-        .drop(rank_col)
-    )
+    rank_col, share_col = "__rank", "__share"
+
+    def top(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
+        return rows.withColumn(rank_col, F.rank().over(window)).where(F.col(rank_col) <= k).drop(rank_col)
+
+    rows = df.where(v.isNotNull())
+    if k > PARTIAL_RANKS:
+        share = F.pmod(F.xxhash64(*df.columns), F.lit(SHARES))
+        rows = top(rows.withColumn(share_col, share), [*by, share_col]).drop(share_col)
+    return top(rows, by)
