@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,6 +88,19 @@ def read_ingest_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target_dir}/quarantine").drop("part").dropDuplicates(["payload_id"])
 
 
+def compact_payload_ingest(spark: SparkSession, target_dir: str, compacted: str) -> None:
+    """Write the ingested responses to the new folder ``compacted`` as a single part.
+
+    Bars of responses that newer ones replaced are left out. Run it while no batch is
+    running, then go on ingesting into ``compacted`` with the same checkpoint.
+    """
+    part = f"part=compacted-{uuid.uuid4().hex}"
+    read_ingest_quarantine(spark, target_dir).write.parquet(f"{compacted}/quarantine/{part}")
+    read_ingested_bars(spark, target_dir).write.parquet(f"{compacted}/bars/{part}")
+    status = spark.read.parquet(f"{target_dir}/status").drop("part").dropDuplicates(["payload_id"])
+    status.write.parquet(f"{compacted}/status/{part}")
+
+
 # CSV files -> bars -----------------------------------------------------------
 
 

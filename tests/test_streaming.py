@@ -249,3 +249,26 @@ def test_new_checkpoints_lose_and_repeat_nothing(spark, scratch):
     current = ingest.read_ingested_bars(spark, f"{scratch}/responses").collect()
     assert sorted((r["stock_name"], r["open"]) for r in current) == [("A", 4.0), ("B", 2.0), ("C", 3.0)]
     assert sorted(r["stock_name"] for r in ingest.read_file_ingest(spark, f"{scratch}/t")[0].collect()) == list("ABCD")
+
+
+def test_compacted_responses_stay_current(spark, scratch):
+    """The same bars after compaction, and the stream goes on in the new folder."""
+    # Made-up responses for the test.
+    body = '{"historical prices": [{"Date": "2024-01-02T00:00:00", "Open": %s, "Volume": 5}]}'
+
+    def ingest_one(i, symbol, text, target):
+        _land(spark, [(i, symbol, 5, dt.datetime(2024, 1, i), 200, text)], PRICE_PAYLOADS_SCHEMA, f"{scratch}/landing")
+        stream = read_parquet_stream(spark, f"{scratch}/landing", PRICE_PAYLOADS_SCHEMA)
+        ingest.start_payload_ingest(stream, f"{scratch}/checkpoint", target).awaitTermination()
+
+    def opens(target):
+        return sorted((r["stock_name"], r["open"]) for r in ingest.read_ingested_bars(spark, target).collect())
+
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    for i, (symbol, text) in enumerate([("A", body % 1), ("B", body % 2), ("A", body % 3), ("C", "<html>")], 1):
+        ingest_one(i, symbol, text, old)
+    ingest.compact_payload_ingest(spark, old, new)
+    assert opens(new) == opens(old) == [("A", 3.0), ("B", 2.0)]
+    ingest_one(5, "B", body % 5, new)
+    assert opens(new) == [("A", 3.0), ("B", 5.0)]
+    assert [r["payload_id"] for r in ingest.read_ingest_quarantine(spark, new).collect()] == [4]
