@@ -5,8 +5,10 @@ phrases that the document repeats. The third looks across documents: lines that
 on many documents of a host are boilerplate, and a document that consists of little
 else is rejected.
 
-Copies of one page also share their lines, but there each line is followed by the same
-next line. A line therefore counts as boilerplate only if its followers vary as well.
+Copies of one page share all their lines, which doesn't make these boilerplate. So copies
+and near copies count as one document. Equal texts are merged first. Among the texts with
+lines that still recur, near copies are found by sketches: the smallest hashes of their
+phrases. Each text is compared with the first text of each of its smallest hashes.
 """
 
 from __future__ import annotations
@@ -20,8 +22,13 @@ MIN_WORDS = 20
 PHRASE_WORDS = 8
 MAX_REPEAT_PERCENT = 30
 LINE_DOCUMENTS = 50
-MIN_VARIED_PERCENT = 50
 MAX_BOILERPLATE_PERCENT = 70
+#: Sketches hold so many hashes of phrases of so many words; the smallest ones find similar texts.
+SKETCH_HASHES = 128
+SKETCH_WORDS = 5
+SKETCH_KEYS = 8
+#: Texts that share this part of their phrases are near copies.
+COPY_PERCENT = 75
 
 
 def _repeated_words(words: Column, n: int) -> Column:
@@ -81,6 +88,45 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS))
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the text's phrases; a shorter text is one phrase."""
+
+    def phrases(h: Column) -> Column:
+        last = F.greatest(F.size(h) - SKETCH_WORDS, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.hash(*(F.get(h, i + k) for k in range(SKETCH_WORDS))))
+
+    hashes = bind(F.transform(words_of(text), lambda w: F.xxhash64(w)), phrases)
+    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, SKETCH_HASHES)
+
+
+def _are_near_copies(a: Column, b: Column) -> Column:
+    """Whether two sketches share enough of the smallest hashes of both."""
+    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_HASHES)
+    shared = F.size(F.array_intersect(smallest, F.array_intersect(a, b)))
+    return 100 * shared >= COPY_PERCENT * F.size(smallest)
+
+
+def _recurring_lines(hashed: DataFrame, line_documents: int) -> DataFrame:
+    """The lines that line_documents documents hold, where near copies count as one."""
+    seen = hashed.select(F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"), "copy").distinct()
+    enough = lambda rows: rows.groupBy("line").count().where(F.col("count") >= line_documents).select("line")
+    held = seen.join(enough(seen), "line")
+    texts = (
+        hashed.groupBy("copy")
+        .agg(F.min("sketch").alias("sketch"))
+        .join(held.select("copy").distinct(), "copy")
+        .select("copy", "sketch", F.explode(F.slice("sketch", 1, SKETCH_KEYS)).alias("key"))
+    )
+    first = texts.groupBy("key").agg(F.min(F.struct("copy", "sketch")).alias("first"))
+    near = (
+        texts.join(first, "key")
+        .where((F.col("first.copy") < F.col("copy")) & _are_near_copies(F.col("sketch"), F.col("first.sketch")))
+        .groupBy("copy")
+        .agg(F.min("first.copy").alias("first"))
+    )
+    return enough(held.join(near, "copy", "left").select("line", F.coalesce("first", "copy").alias("copy")).distinct())
+
+
 def find_boilerplate(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -91,9 +137,9 @@ def find_boilerplate(
     """Per document the lines it holds that recur across its host, if any.
 
     Returns the id, boilerplate (the lines' hashes) and depleted (whether little else is
-    left of the document). A line recurs if line_documents documents of the host hold it
-    before different lines. NULL hosts count as one host; rows without an id are never
-    listed.
+    left of the document). A line recurs if line_documents documents of the host hold it;
+    copies and near copies count as one. NULL hosts count as one host; rows without an id
+    are never listed.
     """
     lines = F.filter(F.transform(F.split(_plain(F.col(text_column)), "\n"), _trimmed), lambda x: x != "")
     hashed = documents.select(
@@ -102,26 +148,14 @@ def find_boilerplate(
             lines,
             lambda x: F.struct(F.xxhash64(F.col(host_column), x).alias("line"), F.length(x).alias("length")),
         ).alias("lines"),
-    )
-
-    def followed(lines: Column) -> Column:
-        after = lambda k: F.coalesce(F.get(lines, k + 1), F.get(lines, k - 1), F.lit(0))
-        return F.transform(lines, lambda x, k: F.struct(x.alias("line"), after(k).alias("after")))
-
-    recurring = (
-        hashed.select(F.explode(bind(F.array_distinct(F.transform("lines", lambda x: x["line"])), followed)).alias("x"))
-        .groupBy("x.line", "x.after")
-        .count()
-        .groupBy("line")
-        .agg(F.count("*").alias("varied"), F.sum("count").alias("documents"))
-        .where((F.col("varied") >= line_documents) & (100 * F.col("varied") >= MIN_VARIED_PERCENT * F.col("documents")))
-        .select("line")
+        F.xxhash64(lines).alias("copy"),
+        _sketch(_plain(F.col(text_column))).alias("sketch"),
     )
     return (
         hashed.where("id is not null")
         .select("id", total(F.transform("lines", lambda x: x["length"].cast("long"))).alias("all"), F.posexplode("lines").alias("at", "x"))
         .select("id", "all", "at", "x.line", "x.length")
-        .join(recurring, "line", "left_semi")
+        .join(_recurring_lines(hashed, line_documents), "line", "left_semi")
         .groupBy("id", "at")
         .agg(F.max("length").alias("length"), F.max("all").alias("all"), F.max("line").alias("line"))
         .groupBy(F.col("id").alias(id_column))

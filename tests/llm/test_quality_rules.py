@@ -37,6 +37,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert keep_good_documents(rows).columns == rows.columns
 
 
+def test_fixed_blocks_of_lines_are_boilerplate(spark):
+    head, foot = [passage(30 + i, 12) for i in range(3)], [passage(40 + i, 12) for i in range(2)]
+    texts = ["\n".join([*head, passage(100 + i, 60 if i < 60 else 4), *foot]) for i in range(70)]
+    kept = keep_good_documents(documents(spark, texts).selectExpr("* EXCEPT (source)", "'one' AS source"))
+    assert {r.doc_id for r in kept.collect()} == set(range(60))
+
+
+def test_copies_neither_make_nor_hide_boilerplate(spark):
+    menu, words = passage(30, 30), passage(31, 120).split()
+    pages = [f"{menu}\n{passage(100 + i, 40 if i < 59 else 3)}" for i in range(60)]
+    lines = [" ".join(words[k : k + 20]) for k in range(0, 120, 20)]
+    copies = ["\n".join([menu, *lines])] * 500
+    near = ["\n".join([menu, *lines[:-1], f"{lines[-1]} {passage(1000 + i, 1)}"]) for i in range(200)]
+    rows = documents(spark, pages + copies + near).selectExpr("* EXCEPT (source)", "'one' AS source")
+    assert {r.doc_id for r in keep_good_documents(rows).collect()} == set(range(760)) - {59}
+
+
 def test_boilerplate_lines_are_removed(spark):
     own = [f"{passage(200 + i, 30)}\n\n{passage(500 + i, 30)}" for i in range(60)]
     texts = [x.replace("\n\n", f"\n\n Read {i} Comments\n") for i, x in enumerate(own)]
