@@ -27,7 +27,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep what passes the quality rules."""
+    """Keep what passes the quality rules, without boilerplate lines."""
     return keep_good_documents(_keyed(docs), id_column=ROW_KEY).drop(ROW_KEY)
 
 

@@ -166,6 +166,20 @@ def find_boilerplate(
     )
 
 
+def _without_lines(rows: DataFrame, found: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
+    """The documents in _row without the lines found in them; depleted documents go."""
+    text = F.col(f"_row.{text_column}")
+    hashed = lambda x: F.xxhash64(F.col(f"_row.{host_column}"), _trimmed(_plain(x)))
+    left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("boilerplate", hashed(x)))
+    cleaned = F.when(F.col("boilerplate").isNull(), text).otherwise(F.array_join(left, "\n"))
+    return (
+        rows.select("_row", F.col(f"_row.{id_column}").alias(id_column))
+        .join(found, id_column, "left")
+        .where("depleted is null or not depleted")
+        .select(*(cleaned.alias(c) if c == text_column else F.col(f"_row.`{c}`") for c in rows.schema["_row"].dataType.names))
+    )
+
+
 def remove_boilerplate_lines(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -177,16 +191,8 @@ def remove_boilerplate_lines(
 
     Rows without an id and NULL texts stay as they are, and so do all other columns.
     """
-    text = F.col(f"_row.{text_column}")
-    hashed = lambda x: F.xxhash64(F.col(f"_row.{host_column}"), _trimmed(_plain(x)))
-    left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("boilerplate", hashed(x)))
-    cleaned = F.when(F.col("boilerplate").isNull(), text).otherwise(F.array_join(left, "\n"))
-    return (
-        documents.select(F.struct("*").alias("_row"), id_column)
-        .join(find_boilerplate(documents, id_column, text_column, host_column, line_documents), id_column, "left")
-        .where("depleted is null or not depleted")
-        .select(*(cleaned.alias(c) if c == text_column else F.col(f"_row.`{c}`") for c in documents.columns))
-    )
+    found = find_boilerplate(documents, id_column, text_column, host_column, line_documents)
+    return _without_lines(documents.select(F.struct("*").alias("_row")), found, id_column, text_column, host_column)
 
 
 def judge_quality(
@@ -210,10 +216,10 @@ def judge_quality(
 def keep_good_documents(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source"
 ) -> DataFrame:
-    """The documents that pass all rules, with their own columns."""
-    gone = find_boilerplate(documents, id_column, text_column, host_column).where("depleted").select(id_column)
+    """The documents that pass all rules, with their own columns and without boilerplate lines."""
     judged = measure(documents.select(F.struct("*").alias("_row"), F.col(text_column).alias("text")))
-    return judged.where("not base_failed").select("_row.*").join(gone, id_column, "left_anti").select(documents.columns)
+    found = find_boilerplate(documents, id_column, text_column, host_column)
+    return _without_lines(judged.where("not base_failed").select("_row"), found, id_column, text_column, host_column)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,6 +36,13 @@ def test_stages_take_effect(spark, tables):
     assert [r.text for r in docs.collect() if "end" in r.text] == [passage(62, 60) + " [secret] end"]
 
 
+def test_boilerplate_lines_do_not_reach_later_stages(spark):
+    own = [passage(200 + i, 40) for i in range(60)]
+    docs = documents(spark, [f"{passage(80, 10)}\n{x}" for x in own]).selectExpr("* EXCEPT (source)", "'one' AS source")
+    kept = corpus_pipeline.drop_poor_documents(spark, docs, "")
+    assert {r.doc_id: r.text for r in kept.collect()} == dict(enumerate(own))
+
+
 def test_run_packs_what_is_left(spark, tables):
     packed = corpus_pipeline.run(spark, tables).collect()
     assert len(packed) == 2 and {r.sequence_id for r in packed} == {0}
