@@ -29,10 +29,30 @@ NOTICES = {
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "apache-2": "you may not use this file except in compliance with the license you may obtain a copy of the license at",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that",
+    "gpl-any": "this work is licensed under the gnu general public license",
+    "gpl-2": "this work is licensed under the gnu general public license version 2",
     "gpl-3": "this work is licensed under the gnu general public license version 3",
     "gpl": "you can redistribute it and or modify it under the terms of the gnu general public license",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc-by-nd": "this work is licensed under a creative commons attribution noderivatives 4 0 international license",
+    "cc-by-nc-sa": "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license",
+    "cc-by-nc-nd": "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license",
+}
+
+#: Licenses that differ in few words, with the words that a passage must have to name each.
+FAMILIES = {
+    "gpl versions": {"gpl-any": [], "gpl-2": ["version", "2"], "gpl-3": ["version", "3"]},
+    "creative commons": {
+        "cc-by": [],
+        "cc-by-nc": ["noncommercial"],
+        "cc-by-sa": ["sharealike"],
+        "cc-by-nd": ["noderivatives"],
+        "cc-by-nc-sa": ["noncommercial", "sharealike"],
+        "cc-by-nc-nd": ["noncommercial", "noderivatives"],
+    },
 }
 
 MIN_PERCENT = 80
@@ -74,12 +94,17 @@ def find_notices(
     """Per id the labels of the notices it holds, and the largest share of one's words (0 to 1).
 
     documents has the columns id and words. A passage holds a notice if it has
-    min_percent of the notice's distinct words.
+    min_percent of the notice's distinct words. Of the licenses of a family, it holds
+    those that share the most words with it and whose telling words it has.
     """
     spark = documents.sparkSession
     rare = _rare_words(documents, notices, min_percent)
     prefixes = spark.createDataFrame(rare, "label string, word string, place int")
-    full = spark.createDataFrame([(k, sorted(set(v.split()))) for k, v in notices.items()], "label string, notice array<string>")
+    family = {label: (name, telling) for name, members in FAMILIES.items() for label, telling in members.items()}
+    full = spark.createDataFrame(
+        [(k, sorted(set(v.split())), *family.get(k, (k, []))) for k, v in notices.items()],
+        "label string, notice array<string>, family string, telling array<string>",
+    )
     keys = F.array(*(F.lit(w) for w in sorted({w for _, w, _ in rare})))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - PASSAGE_STEP, F.lit(0)), F.lit(PASSAGE_STEP))
     passages = (
@@ -93,10 +118,20 @@ def find_notices(
         passages.select("id", "passage", F.explode(F.array_intersect("passage", keys)).alias("word"))
         .join(F.broadcast(prefixes.join(full, "label")), "word")
         .where((F.size("passage") >= needed) & (F.size("notice") - F.col("place") >= needed))
-        .select("id", "label", shared.alias("shared"), F.size("notice").alias("size"), needed.alias("needed"))
-        .where("shared >= needed")
+        .where(F.size(F.array_except("telling", "passage")) == 0)
+        .select(
+            "id",
+            F.xxhash64("passage").alias("passage"),
+            "family",
+            F.struct(shared.alias("shared"), "label", F.size("notice").alias("size"), needed.alias("needed")).alias("match"),
+        )
+        .where("match.shared >= match.needed")
+        .groupBy("id", "passage", "family")
+        .agg(F.max("match.shared").alias("most"), F.collect_set("match").alias("matches"))
+        .select("id", "most", F.explode("matches").alias("match"))
+        .where("match.shared = most")
         .groupBy("id")
-        .agg(F.collect_set("label").alias("found"), F.max(F.col("shared") / F.col("size")).alias("share"))
+        .agg(F.collect_set("match.label").alias("found"), F.max(F.col("match.shared") / F.col("match.size")).alias("share"))
     )
 
 

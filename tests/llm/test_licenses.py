@@ -38,5 +38,17 @@ def test_finds_reworded_and_buried_notices(spark):
     assert labels[4][0] == "mit" and 0.8 <= labels[4][1] < 1
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    texts = {
+        "this work is licensed under the GNU General Public License version 2": "gpl-2",
+        "this work is licensed under the GNU General Public License, version 3": "gpl-3",
+        "this work is licensed under the GNU General Public License": "gpl-any",
+    }
+    for terms, label in {"": "", "-NonCommercial": "-nc", "-ShareAlike": "-sa", "-NoDerivatives": "-nd", "-NonCommercial-ShareAlike": "-nc-sa"}.items():
+        texts[f"This work is licensed under a Creative Commons Attribution{terms} 4.0 International License."] = f"cc-by{label}"
+    rows = scan_licenses(documents(spark, list(texts))).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
