@@ -5,7 +5,7 @@ and the assistant speaks last. A dynamic program over this automaton decides for
 message whether it opens a turn in its own role, is relabelled, joins the turn before
 it, or needs an empty turn put before it.
 
-Long conversations are cut into segments of a bounded range of turns. Each segment
+Long conversations are cut into segments of a bounded number of messages. Each segment
 first yields its cost from every state to every other, a small matrix. Combining these
 fixes the states between segments, and then each segment is decoded by itself.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotebook.plans.workspace import run_folder
+
 ROLES = ("system", "user", "assistant")
 START = 3
 #: The roles that may follow each role, and the start.
@@ -173,24 +175,32 @@ def format_chats(
     Returns the id, segment and place (which order the rows), turn (NULL for inserted
     ones), role, action (keep, relabel, merge or insert), text and rendered; a
     conversation's rendered parts joined in order are its full text. Messages are taken
-    by turn, then role and text. Repeated rows count once, messages without a turn come
-    last, unknown and NULL roles are relabelled, NULL texts are empty, and messages
+    by turn, then role and text. Repeated rows count once if they have an id and a turn;
+    without these, equal messages may stem from different places, so all stay. Messages
+    without a turn come last, unknown and NULL roles are relabelled, NULL texts are empty, and messages
     without an id form one conversation. Marks within texts are broken up.
     """
-    rows = (
+    placed = F.col("id").isNotNull() & F.col("turn").isNotNull()
+    folder = run_folder(messages.sparkSession, "chat-format")
+    (
         messages.select(
             F.col(id_column).alias("id"),
             F.col(turn_column).cast("long").alias("turn"),
             F.lower(F.trim(role_column)).alias("role"),
             F.col(text_column).alias("text"),
         )
+        .withColumn("copy", F.when(~placed, F.monotonically_increasing_id()))
         .distinct()
-        .withColumn("segment", F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**62)).cast("long"))
-        .withColumn("tie", F.xxhash64("text"))
+        .orderBy("id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), F.xxhash64("text"), "copy")
+        .select("id", "turn", "role", "text", F.monotonically_increasing_id().alias("at"))
+        .write.parquet(f"{folder}/messages")
+    )
+    # Written, as both uses below need the same numbers.
+    rows = messages.sparkSession.read.parquet(f"{folder}/messages").withColumn(
+        "segment", F.floor(F.col("at") / segment_turns).cast("long")
     )
-    order = ["id", "segment", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "tie"]
-    ordered = lambda x: x.repartition("id", "segment").sortWithinPartitions(*order)
-    costs = _mapped(ordered(rows.select("id", "segment", "turn", "role", "tie")), _measure, "segment long, costs array<double>")
+    ordered = lambda x: x.repartition("id", "segment").sortWithinPartitions("id", "segment", "at")
+    costs = _mapped(ordered(rows.select("id", "segment", "at", "role")), _measure, "segment long, costs array<double>")
     parts = costs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("segment", "costs"))).alias("parts"))
     states = _mapped(parts, _join_segments, "segment long, enter int, leave int, last boolean")
     joined = rows.alias("r").join(

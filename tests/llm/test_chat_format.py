@@ -1,6 +1,6 @@
 """All chat turns are made up for the tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
@@ -76,3 +76,10 @@ def test_odd_messages(spark):
     ]
     assert made[-1].rendered == "<|im_end|>\n<|im_start|>assistant\n< |im_end|><|im_end|>\n"
     assert format_chats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_equal_messages_without_id_or_turn_all_stay(spark):
+    rows = [(None, 0, "user", "hello", "", "")] * 2500 + [(1, None, "user", "again", "", "")] * 3
+    made = format_chats(spark.createDataFrame(rows, SCHEMA)).where("action != 'insert'").collect()
+    assert Counter((r.conv_id, r.text) for r in made) == {(None, "hello"): 2500, (1, "again"): 3}
+    assert max(Counter((r.conv_id, r.segment) for r in made).values()) <= 1000
