@@ -56,8 +56,8 @@ FAMILIES = {
 }
 
 MIN_PERCENT = 80
-#: Passages start at every so many words and are twice as long.
-PASSAGE_STEP = 32
+#: A notice is found wherever it stands if it is spread over at most so many times its words.
+MAX_SPREAD = 2
 _GAPS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
@@ -106,10 +106,12 @@ def find_notices(
         "label string, notice array<string>, family string, telling array<string>",
     )
     keys = F.array(*(F.lit(w) for w in sorted({w for _, w, _ in rare})))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - PASSAGE_STEP, F.lit(0)), F.lit(PASSAGE_STEP))
+    # Passages are twice as long as their step, so every block of step words lies whole in one.
+    step = MAX_SPREAD * max(len(text.split()) for text in notices.values())
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - step, F.lit(0)), F.lit(step))
     passages = (
         documents.where(F.arrays_overlap("words", keys))
-        .select("id", F.explode(F.transform(starts, lambda i: F.slice("words", i + 1, 2 * PASSAGE_STEP))).alias("passage"))
+        .select("id", F.explode(F.transform(starts, lambda i: F.slice("words", i + 1, 2 * step))).alias("passage"))
         .select("id", F.array_distinct("passage").alias("passage"))
     )
     needed = F.ceil(F.size("notice") * min_percent / 100)

@@ -50,5 +50,13 @@ def test_neighbouring_licenses_are_told_apart(spark):
     assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
 
 
+def test_long_and_spread_notices_are_found_at_every_place(spark):
+    long = " ".join(f"word{i}" for i in range(100))
+    spread = " ".join(f"{w} x{i}" for i, w in enumerate(long.split()))
+    texts = [" ".join(["y"] * n + [spread] + ["y"] * 300) for n in range(0, 400, 25)]
+    rows = scan_licenses(documents(spark, texts), notices={"long": long}).collect()
+    assert [(r.labels, r.score) for r in rows] == [("long", 1.0)] * len(texts)
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
