@@ -232,7 +232,7 @@ def score_toxicity(
 
     Returns one row for each input row. The model sees the texts of at most
     training_rows labelled documents, chosen by a hash of the id among those in
-    training; labels outside 0 and 1 are left out. Without documents of both classes
+    training, and one text where an id is repeated; labels outside 0 and 1 are left out. Without documents of both classes
     every score is 0. NULL texts are scored as empty ones.
     """
     chosen = (
@@ -242,7 +242,13 @@ def score_toxicity(
         .orderBy(F.xxhash64(id_column), id_column)
         .limit(training_rows)
     )
-    known = documents.select(id_column, text_column).join(F.broadcast(chosen), id_column)
+    known = (
+        documents.select(id_column, text_column)
+        .join(F.broadcast(chosen), id_column)
+        .groupBy(id_column)
+        .agg(F.max(F.struct(text_column, label_column)).alias("row"))
+        .select("row.*")
+    )
     shared = documents.sparkSession.sparkContext.broadcast(train(known, text_column, label_column, steps))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

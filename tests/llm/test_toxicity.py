@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from quotebook.llm import toxicity
 from quotebook.llm.toxicity import score_toxicity
 from tests.llm.samples import documents, odd_texts
 
@@ -41,3 +42,12 @@ def test_learns_from_a_few_hundred_texts(spark):
     labels = rows.where("doc_id < 250").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     scored = score_toxicity(rows, labels, F.lit(True)).where("doc_id >= 250").collect()
     assert sum(r.predicted == (r.doc_id % 4 == 0) for r in scored) >= 0.95 * len(scored)
+
+
+def test_repeated_ids_do_not_enlarge_the_training_rows(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda known, *rest: seen.append(known.count()))
+    rows = documents(spark, ["a b", "c d"]).union(documents(spark, ["a b"] * 50).selectExpr("0L AS doc_id", "* EXCEPT (doc_id)"))
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    assert score_toxicity(rows, labels, F.lit(True)).count() == 52
+    assert seen == [2]
