@@ -165,7 +165,7 @@ def gumbel_noise(id_column: str, seed: int) -> Column:
 
 
 def first_rows(rows: DataFrame, share_percent: int, order: list[Column]) -> DataFrame:
-    """The first share of the rows in the given order, with their rank from 1.
+    """All rows; the first share of them in the given order have their rank, from 1, the others NULL.
 
     Rows are sorted across tasks by range. A row's rank is its place in its own task plus
     the rows of the tasks before it, so no task sees more than its range.
@@ -185,7 +185,7 @@ def first_rows(rows: DataFrame, share_percent: int, order: list[Column]) -> Data
     drawn = before * share_percent // 100
     offsets = [(part, start) for part, start in offsets if start < drawn]
     if not offsets:
-        return rows.where("false").withColumn("rank", F.lit(None).cast("long"))
+        return rows.withColumn("rank", F.lit(None).cast("long"))
     starts = rows.sparkSession.createDataFrame(offsets, "task long, start long")
     rank = F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
     return (

@@ -30,6 +30,8 @@ from quotebook.plans.workspace import run_folder
 LEAST_SHARED_BYTES = 100
 #: Payloads with more copies than this are matched without a shuffle.
 MANY_COPIES = 1_000_000
+#: Revisits that take no more than this are sent to all tasks, so that payloads needn't move to meet them.
+BROADCAST_BYTES = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ID_PREFIX = "urn:page:"
 _GZIP = 31
@@ -157,6 +159,7 @@ def write_archives(
     payload_column: str = "html",
     least_shared_bytes: int = LEAST_SHARED_BYTES,
     many_copies: int = MANY_COPIES,
+    broadcast_bytes: int = BROADCAST_BYTES,
     date: dt.datetime | None = None,
 ) -> None:
     """Write one record for each page to gzipped archives of about 64 MB in a new folder.
@@ -176,7 +179,10 @@ def write_archives(
     sizes = rows.select("id", "sha256", F.octet_length("payload").alias("size")).checkpoint()
     copies = _first_copies(sizes, least_shared_bytes, many_copies).select(
         F.col("id").alias("copy"), F.col("sha256").alias("copy_sha256"), F.col("refers_to").cast("string")
-    )
+    ).checkpoint()
+    row_bytes = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in copies.columns)
+    if (copies.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0) <= broadcast_bytes:
+        copies = F.broadcast(copies)
     same = F.col("id").eqNullSafe(F.col("copy")) & (F.col("sha256") == F.col("copy_sha256"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
