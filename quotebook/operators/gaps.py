@@ -83,7 +83,11 @@ def _expanded(bars: DataFrame, first_previous: float | None) -> DataFrame:
 
 
 def previous_close(bars: DataFrame, default: float = 0.0) -> DataFrame:
-    """Every dated bar with the previous bar's close; ``default`` for the first bar."""
+    """Every dated bar with the previous bar's close; ``default`` for the first bar.
+
+    A NaN price is a missing one: NaN opens and closes come back as NULL, also as the
+    previous close of the bar after them.
+    """
     return _expanded(bars, default).select("stock_name", "trade_date", "open", "close", "previous_close")
 
 

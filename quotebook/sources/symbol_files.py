@@ -33,33 +33,22 @@ def read_lines(spark: SparkSession, path: str | list[str], glob: str = "*.csv")
     second, the folder names the symbol (a further column, kept as text, never
     re-typed) and the file is identified by folder and part name.
     """
-    reader = lambda: spark.read.option("pathGlobFilter", glob)
-    by_symbol = "stock_name" in reader().text(path).columns
-    further = ", stock_name STRING" if by_symbol else ""
+    files = spark.read.option("pathGlobFilter", glob)
+    by_symbol = "stock_name" in files.text(path).columns
     name = F.col("_metadata.file_name")
     columns = {"file_name": F.concat_ws("/", "stock_name", name) if by_symbol else name}
     if by_symbol:
         columns["symbol"] = F.col("stock_name")
-    keys = list(columns)
+        files = spark.read.option("pathGlobFilter", glob).schema("value STRING, stock_name STRING")
     # Row numbers grow along a file, so the least one of its first block is its first line.
-    first = (
-        reader()
-        .schema("value STRING" + further)
-        .text(path)
-        .where("_metadata.file_block_start = 0")
-        .select(*(c.alias(k) for k, c in columns.items()), F.struct(F.monotonically_increasing_id(), "value").alias("row"))
-        .groupBy(*keys)
-        .agg(F.min("row")["value"].alias("line"))
+    lines = files.text(path).select(
+        *(c.alias(k) for k, c in columns.items()),
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    # The reader leaves out each file's first line; no separator or quote splits the others.
-    rest = (
-        reader()
-        .options(header=True, sep="\u0001", quote="", escape="")
-        .schema("line STRING" + further)
-        .csv(path)
-        .select(*(c.alias(k) for k, c in columns.items()), "line")
-    )
-    return first.withColumn("is_header", F.lit(True)).unionByName(rest.withColumn("is_header", F.lit(False)))
+    first = lines.groupBy("file_name").agg(F.min(F.when(F.col("in_first_block"), F.col("row"))).alias("first_row"))
+    return lines.join(first, "file_name").select(*columns, "line", (F.col("row") == F.col("first_row")).alias("is_header"))
 
 
 def _fields(line):

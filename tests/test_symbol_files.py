@@ -142,3 +142,34 @@ def test_header_by_position_and_quoted_fields(spark, scratch):
     none = ("TEXT", *[None] * 6)
     assert_same_rows(bars.collect(), [("NUM", *whole), ("QUOTE", *whole), none, none], "bars")
     assert rejected.count() == 0
+
+
+def test_blank_lines_are_data_lines(spark, scratch):
+    """Blank first, middle and last lines; the files are made up for the test."""
+    header, line = ",Date,Open,High,Low,Close,Volume", "0,2024-01-02,1,2,0.5,1.5,10"
+    files = {"MID.csv": [header, line, "", "  ", line], "END.csv": [header, line, ""], "TOP.csv": ["", header, line]}
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    bars, rejected = read_symbol_csv(spark, scratch)
+    whole = (dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10)
+    none = [None] * 6
+    expected = [("MID", *whole)] * 2 + [("MID", *none)] * 2 + [("END", *whole), ("END", *none)]
+    assert_same_rows(bars.collect(), expected, "bars")
+    assert [tuple(r) for r in rejected.select("file_name", "header").collect()] == [("TOP.csv", [""])]
+    counted = {r.file_name: (r.header_ok, r.n_lines, r.n_incomplete) for r in symbol_file_validation(read_lines(spark, scratch)).collect()}
+    assert counted == {"MID.csv": (True, 4, 2), "END.csv": (True, 2, 1), "TOP.csv": (False, 2, 0)}
+
+
+def test_files_split_into_many_blocks(spark, scratch):
+    """Only the first line of a file is its header, wherever Spark cuts the file."""
+    for name in ("A.csv", "B.csv"):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(",Date,Open,High,Low,Close,Volume\n" + "0,2024-01-02,1,2,0.5,1.5,10\n\n" * 3000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9001")
+    try:
+        counted = read_lines(spark, scratch).groupBy("file_name", "is_header").count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, counted)) == [(f, h, n) for f in ("A.csv", "B.csv") for h, n in ((False, 6000), (True, 1))]
