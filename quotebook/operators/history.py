@@ -82,10 +82,10 @@ FROM days GROUP BY 1, 2
 """
 
 
-def _daily_closes(bars: DataFrame) -> DataFrame:
-    """The smallest close above 0 of each symbol and day."""
+def daily_closes(bars: DataFrame) -> DataFrame:
+    """The smallest finite close above 0 of each symbol and day."""
     return (
-        bars.where(F.col("trade_date").isNotNull() & (finite("close") > 0))
+        bars.where(F.col("trade_date").isNotNull() & (finite("close") > 0) & (F.col("close") < float("inf")))
         .groupBy("stock_name", "trade_date")
         .agg(F.min("close").alias("close"))
     )
@@ -96,7 +96,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
     A day counts with its smallest close above 0. Of equal falls the earliest counts.
     """
-    days = _daily_closes(bars).withColumn("peak", F.max("close").over(_by_day()))
+    days = daily_closes(bars).withColumn("peak", F.max("close").over(_by_day()))
     drop = (F.col("close") - F.col("peak")) / F.col("peak") * 100
     deepest = days.groupBy("stock_name").agg(F.min(F.struct(drop.alias("drop"), "trade_date", "peak")).alias("d"))
     date_if = lambda condition: F.min(F.when(condition, F.col("trade_date")))
@@ -134,6 +134,51 @@ FROM deepest d
 """
 
 
+def longest_rising_runs(bars: DataFrame) -> DataFrame:
+    """Per symbol, its longest unbroken run of rising closes, the earliest of equally long ones.
+
+    A day counts with its smallest close above 0 and rises if that is above the close of the
+    symbol's previous day, however long ago. ``start_date`` is the day before the first rise.
+    Symbols that never rise have no row.
+    """
+    days = daily_closes(bars)
+    rises = F.coalesce(F.col("close") > F.lag("close").over(_by_day()), F.lit(False))
+    # a day that doesn't rise starts a run, which goes on until the next such day
+    runs = days.withColumn("starts", F.when(rises, 0).otherwise(1)).withColumn("run", F.sum("starts").over(_by_day()))
+    day = F.struct("trade_date", "close")
+    longest = (
+        runs.groupBy("stock_name", "run")
+        .agg((F.count("*") - 1).alias("n_rises"), F.min(day).alias("first"), F.max(day).alias("last"))
+        .where("n_rises > 0")
+        .groupBy("stock_name")
+        .agg(F.min(F.struct((-F.col("n_rises")).alias("k"), "first", "last")).alias("r"))
+    )
+    return longest.select(
+        "stock_name",
+        (-F.col("r.k")).alias("n_rises"),
+        F.col("r.first.trade_date").alias("start_date"),
+        F.col("r.last.trade_date").alias("end_date"),
+        ((F.col("r.last.close") - F.col("r.first.close")) / F.col("r.first.close") * 100).alias("gain"),
+    )
+
+
+LONGEST_RISING_RUNS_SQL = """
+WITH days AS (
+  SELECT stock_name, trade_date, min(close) AS close FROM daily_bars
+  WHERE trade_date IS NOT NULL AND isfinite(close) AND close > 0 GROUP BY 1, 2),
+marked AS (
+  SELECT *, coalesce(close > lag(close) OVER w, false) AS rises FROM days
+  WINDOW w AS (PARTITION BY stock_name ORDER BY trade_date)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT rises) OVER (PARTITION BY stock_name ORDER BY trade_date) AS run FROM marked),
+runs AS (
+  SELECT stock_name, count(*) - 1 AS n_rises, min(trade_date) AS start_date, max(trade_date) AS end_date,
+         (arg_max(close, trade_date) - arg_min(close, trade_date)) / arg_min(close, trade_date) * 100 AS gain
+  FROM numbered GROUP BY stock_name, run HAVING count(*) > 1)
+SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY stock_name ORDER BY n_rises DESC, start_date) = 1
+"""
+
+
 def backtest_average_crossover(bars: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
     """Per symbol, what holding the stock only above its long-run average would have earned.
 
@@ -145,7 +190,7 @@ def backtest_average_crossover(bars: DataFrame, short: int = 50, long: int = 200
     # rounded, so that equal means compare equal whatever the order of their sums
     mean = lambda n: F.round(F.avg("close").over(_by_day().rowsBetween(1 - n, 0)), 8)
     held = (
-        _daily_closes(bars)
+        daily_closes(bars)
         .withColumn("n", F.row_number().over(_by_day()))
         .withColumn("following", F.lead("close").over(_by_day()))
         .withColumn("held", (F.col("n") >= long) & (mean(short) > mean(long)))

@@ -2,7 +2,7 @@
 
 Each job takes a ``SparkSession`` and the folder holding the tables
 (``daily_bars``, ``bar_loads``, ``price_payloads``, ``symbol_file_lines``,
-``tickers``, one ``<name>.parquet`` each) and returns a lazy DataFrame. Jobs
+``tickers``, ``payload_archive``, ``market_bars``, ``splits``, one ``<name>.parquet`` each) and returns a lazy DataFrame. Jobs
 that write keep their output in a fresh folder under the session's
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotebook.operators import asof
 from quotebook.operators import bars as B
+from quotebook.operators import correlation, patterns
 from quotebook.operators import gaps as G
 from quotebook.operators import history as H
 from quotebook.operators import loads as L
 from quotebook.operators import movers as M
 from quotebook.operators import prices as PR
 from quotebook.operators import quality as Q
+from quotebook.operators import splits as S
 from quotebook.operators import volume as V
+from quotebook.operators.volume_summaries import volume_quantiles_of_spans
 from quotebook.plans import pipelines
 from quotebook.plans.core_analyses import publish_query_results
 from quotebook.plans.workspace import run_folder
@@ -417,3 +421,52 @@ def bar_version_history(spark, tables):
 def build_clean_bars(spark, tables):
     """One valid bar per symbol and day; rejected rows go to a quarantine with their reason."""
     return pipelines.build_clean_bars(_bars(spark, tables), run_folder(spark, "build_clean_bars"))
+
+
+def longest_rising_runs(spark, tables):
+    """Each symbol's longest unbroken run of rising closes."""
+    return H.longest_rising_runs(_bars(spark, tables))
+
+
+def similar_price_patterns(spark, tables):
+    """The symbols whose price once moved most like the last 20 bars of the symbol with the longest history."""
+    return patterns.similar_price_patterns(_bars(spark, tables))
+
+
+def volume_quantiles_of_any_span(spark, tables):
+    """Volume quartiles of every span of months, from stored monthly summaries."""
+    target = f"{run_folder(spark, 'volume_summaries')}/months"
+    return volume_quantiles_of_spans(pipelines.write_volume_summaries(_bars(spark, tables), target))
+
+
+# Stocks that move together, and their splits -------------------------------------
+
+
+def _market(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables, "market_bars"), read_table(spark, tables, "splits")
+
+
+def build_split_adjusted_bars(spark, tables):
+    """Bars whose prices and volumes stay comparable across splits; unusable splits go to a quarantine."""
+    return pipelines.build_split_adjusted_bars(*_market(spark, tables), run_folder(spark, "build_split_adjusted_bars"))
+
+
+def backtest_momentum_portfolio(spark, tables):
+    """Each month's strongest tenth of all stocks over the past year, against holding all."""
+    return S.backtest_momentum_portfolio(*_market(spark, tables))
+
+
+def most_correlated_partner(spark, tables):
+    """For each stock, the other stock whose daily moves follow it most closely."""
+    return correlation.most_correlated_partner(_market(spark, tables)[0])
+
+
+def volume_change_points(spark, tables):
+    """The days on which a stock's usual volume shifted to another level."""
+    return patterns.volume_change_points(_market(spark, tables)[0])
+
+
+def bars_known_at_fetch(spark, tables):
+    """How many of each response's bars were new or revised, compared with the downloads before it."""
+    fetched = P.parse_price_payloads(read_table(spark, tables, "payload_archive"), ["fetched_at"])
+    return asof.bars_known_at_fetch(fetched, _loads(spark, tables))

@@ -6,11 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotebook.operators import splits as S
 from quotebook.operators.gaps import LARGEST_OPENING_GAP_PER_SYMBOL_SQL, largest_opening_gap_per_symbol
 from quotebook.operators.loads import latest_bars, replace_symbol_history
 from quotebook.operators.prices import SYMBOL_SUMMARY_SQL, symbol_summary
 from quotebook.operators.quality import clean_bars, rejected_bars
 from quotebook.operators.volume import EXACT_VOLUME_MEDIAN_SQL, exact_volume_median
+from quotebook.operators.volume_summaries import monthly_volume_summaries
 from quotebook.schema import BAR_COLUMNS
 from quotebook.sinks.bar_tables import replace_symbol_partitions
 from quotebook.sinks.csv_export import read_exported_csv, write_symbol_csv
@@ -125,6 +127,28 @@ def build_clean_bars(bars: DataFrame, target_dir: str) -> DataFrame:
     return clean
 
 
+# Split-adjusted bars -------------------------------------------------------------
+
+
+def build_split_adjusted_bars(bars: DataFrame, splits: DataFrame, target_dir: str) -> DataFrame:
+    """Write split-adjusted bars to ``bars``, and splits without a usable ratio to ``quarantine``.
+
+    Both are folders under ``target_dir``. Returns the adjusted bars, read back.
+    """
+    S.split_adjusted_bars(bars, splits).write.mode("overwrite").parquet(f"{target_dir}/bars")
+    S.unusable_splits(splits).write.mode("overwrite").parquet(f"{target_dir}/quarantine")
+    return bars.sparkSession.read.parquet(f"{target_dir}/bars")
+
+
+# Volume summaries ------------------------------------------------------------------
+
+
+def write_volume_summaries(bars: DataFrame, target: str) -> DataFrame:
+    """Write one quantile sketch of all volumes per month; returns them, read back."""
+    monthly_volume_summaries(bars).write.mode("overwrite").parquet(target)
+    return bars.sparkSession.read.parquet(target)
+
+
 # Per-symbol CSV files -------------------------------------------------------
 
 

@@ -12,6 +12,8 @@ the whole response the way a failed typed conversion would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,9 +76,9 @@ def _is_accepted(status):
     return status != F.lit(STATUS_REJECTED)
 
 
-def records_to_bars(parsed: DataFrame, keep_position: bool = False) -> DataFrame:
-    """One bar per array element of ``records``, keeping repeated records."""
-    rec = parsed.select("payload_id", "stock_name", F.posexplode("records").alias("position", "text"))
+def records_to_bars(parsed: DataFrame, keep_position: bool = False, further: Sequence[str] = ()) -> DataFrame:
+    """One bar per array element of ``records``, keeping repeated records and ``further`` columns."""
+    rec = parsed.select("payload_id", "stock_name", *further, F.posexplode("records").alias("position", "text"))
     rec = rec.withColumn("r", F.from_json("text", RECORD_SCHEMA, JSON_OPTIONS))
     date_text = F.substring(F.trim(F.col("r.Date")), 1, 10)
     extra = ["position"] if keep_position else []
@@ -89,19 +91,20 @@ def records_to_bars(parsed: DataFrame, keep_position: bool = False) -> DataFrame
         text_to_double("r.Low").alias("low"),
         text_to_double("r.Close").alias("close"),
         text_to_long("r.Volume").alias("volume"),
+        *further,
         *extra,
     )
 
 
-def parse_price_payloads(payloads: DataFrame) -> DataFrame:
+def parse_price_payloads(payloads: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """Bars from every accepted response (not only the latest per symbol).
 
-    ``payload_id, stock_name`` and the bar columns; rejected responses and
+    ``payload_id, stock_name``, the bar columns and ``further`` ones of the response; rejected responses and
     empty arrays give no rows. Bodies are parsed where they lie; copies of a
     stored response are removed on the typed records, keyed by (payload_id,
     position in the array), which shuffles typed rows instead of JSON text.
     """
-    records = records_to_bars(with_records(payloads).where(F.col("records").isNotNull()), keep_position=True)
+    records = records_to_bars(with_records(payloads).where(F.col("records").isNotNull()), True, further)
     return records.dropDuplicates(["payload_id", "position"]).drop("position")
 
 

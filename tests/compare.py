@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["daily_bars", "bar_loads", "price_payloads", "symbol_file_lines", "tickers"]
+TABLES = ["daily_bars", "bar_loads", "price_payloads", "symbol_file_lines", "tickers", "market_bars", "splits"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from quotebook.plans.pipelines import build_clean_bars
+from quotebook.plans.pipelines import build_clean_bars, build_split_adjusted_bars
 from quotebook.schema import BARS_SCHEMA
 from tests.compare import assert_same_rows
 
@@ -39,3 +39,13 @@ def test_every_row_is_kept_or_rejected_with_a_reason(spark, scratch):
 
 def test_no_bars(spark, scratch):
     assert build_clean_bars(spark.createDataFrame([], BARS_SCHEMA), scratch).isEmpty()
+
+
+def test_splits_without_usable_ratio_are_set_aside(spark, scratch):
+    bars = [("A", dt.date(2024, 1, day), 8.0, None, NAN, 8.0, 10) for day in (2, 3, 4)]
+    splits = [("A", dt.date(2024, 1, 3), 2.0)] * 2 + [("A", dt.date(2024, 1, 7), r) for r in (0.0, NAN, float("inf"))]
+    splits += [("A", dt.date(2024, 1, 8), None), ("B", dt.date(2024, 1, 1), 4.0)]
+    table = spark.createDataFrame(splits, "stock_name string, ex_date date, ratio double")
+    got = build_split_adjusted_bars(spark.createDataFrame(bars, BARS_SCHEMA), table, scratch).orderBy("trade_date").collect()
+    assert [(r.open, r.high, r.volume, r.factor) for r in got] == [(4.0, None, 20.0, 2.0)] + [(8.0, None, 10.0, 1.0)] * 2
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 4

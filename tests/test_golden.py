@@ -104,6 +104,13 @@ def test_previous_close_and_gaps(bars):
     assert ("CCC", d("01-03"), 15.0, 0.0, -15.0, 15.0) in gaps
 
 
+def test_previous_close_takes_nan_for_missing(spark):
+    nan = float("nan")
+    data = [("X", dt.date(2024, 1, day), o, 1.0, 1.0, c, 1) for day, o, c in [(2, nan, 5.0), (3, 6.0, nan), (4, 7.0, 8.0)]]
+    got = G.previous_close(spark.createDataFrame(data, BARS_SCHEMA)).orderBy("trade_date").collect()
+    assert [tuple(r)[2:] for r in got] == [(None, 5.0, 0.0), (6.0, None, 5.0), (7.0, 8.0, None)]
+
+
 def test_repeated_rows_and_same_day_order(spark):
     # Two copies of one bar and a second bar on the same day: copies follow
     # each other, ordered by (open, close) with NULLs first.

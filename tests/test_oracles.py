@@ -12,6 +12,7 @@ from quotebook.operators import loads as L
 from quotebook.operators import movers as M
 from quotebook.operators import prices as PR
 from quotebook.operators import quality as Q
+from quotebook.operators import splits as S
 from quotebook.operators import volume as V
 from quotebook.plans import jobs, pipelines
 from quotebook.sinks.csv_export import EXPORT_ROUND_TRIP_SQL
@@ -82,6 +83,9 @@ ORACLES = {
         lambda spark, tables: pipelines.symbol_profile(spark.read.parquet(f"{tables}/daily_bars.parquet")),
         pipelines.SYMBOL_PROFILE_SQL,
     ),
+    "longest_rising_runs": (jobs.longest_rising_runs, H.LONGEST_RISING_RUNS_SQL),
+    "build_split_adjusted_bars": (jobs.build_split_adjusted_bars, S.SPLIT_ADJUSTED_BARS_SQL),
+    "backtest_momentum_portfolio": (jobs.backtest_momentum_portfolio, S.MOMENTUM_PORTFOLIO_SQL),
     "label_symbol_rows": (jobs.label_symbol_rows, B.LABEL_SYMBOL_ROWS_SQL),
 }
 
