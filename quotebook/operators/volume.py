@@ -103,7 +103,7 @@ def lower_median(
 
     Returns ``keys, n_values, median`` for groups with at least one non-NULL
     value. Two passes, both partial (map-side) aggregations, so no group is
-    ever gathered in one task:
+    ever gathered in one task and repeated values move as one count:
 
     1. per group, ``percentile_approx`` returns two values that bracket the
        median. They are asked for ``margin`` times the summary's rank error
@@ -125,10 +125,12 @@ def lower_median(
     ).select(*keys, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
     v = F.col(value)
     counted = (
-        vals.join(bounds, on=list(keys), how="inner")
+        vals.groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("__c"))
+        .join(bounds, on=list(keys), how="inner")
         .where(v <= F.col("__hi"))
         .groupBy(*keys, "__n", F.when(v >= F.col("__lo"), v).alias("__v"))
-        .agg(F.count(F.lit(1)).alias("__c"))
+        .agg(F.sum("__c").alias("__c"))
     )
     running = Window.partitionBy(*keys).orderBy(F.col("__v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

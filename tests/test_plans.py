@@ -52,3 +52,9 @@ def test_trailing_window_reaches_the_scan(spark, tables_dir):
     text = plan(jobs.trailing_history(spark, tables_dir))
     assert "PushedFilters: [IsNotNull(trade_date), GreaterThan(trade_date," in text
     assert "LessThanOrEqual(trade_date," in text
+
+
+def test_median_moves_counts_instead_of_rows(spark, tables_dir):
+    steps = [line.strip(" :+-").split(" ")[0] for line in plan(jobs.exact_volume_median(spark, tables_dir)).splitlines() if "- " in line]
+    below = [after for step, after in zip(steps, steps[1:]) if step == "Exchange"]
+    assert below and all(step.endswith("Aggregate") for step in below)
