@@ -8,7 +8,8 @@ else is rejected.
 Copies of one page share all their lines, which doesn't make these boilerplate. So copies
 and near copies count as one document. Equal texts are merged first. Among the texts with
 lines that still recur, near copies are found by sketches: the smallest hashes of their
-phrases. Each text is compared with the first text of each of its smallest hashes.
+phrases. The smallest of all are a text's keys; it is compared with the first text of those
+keys that it shares several of.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ MAX_BOILERPLATE_PERCENT = 70
 SKETCH_HASHES = 128
 SKETCH_WORDS = 5
 SKETCH_KEYS = 8
+#: Texts that share fewer of their keys are taken for different.
+SHARED_KEYS = 2
 #: Texts that share this part of their phrases are near copies.
 COPY_PERCENT = 75
 
@@ -111,18 +114,26 @@ def _recurring_lines(hashed: DataFrame, line_documents: int) -> DataFrame:
     seen = hashed.select(F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"), "copy").distinct()
     enough = lambda rows: rows.groupBy("line").count().where(F.col("count") >= line_documents).select("line")
     held = seen.join(enough(seen), "line")
-    texts = (
-        hashed.groupBy("copy")
-        .agg(F.min("sketch").alias("sketch"))
-        .join(held.select("copy").distinct(), "copy")
-        .select("copy", "sketch", F.explode(F.slice("sketch", 1, SKETCH_KEYS)).alias("key"))
+    sketches = hashed.groupBy("copy").agg(F.min("sketch").alias("sketch"))
+    keys = F.slice("sketch", 1, SKETCH_KEYS)
+    texts = sketches.join(held.select("copy").distinct(), "copy").select("copy", F.size(keys).alias("n"), F.explode(keys).alias("key"))
+    first = texts.groupBy("key").agg(F.min("copy").alias("first"))
+    # only texts that agree in several keys are worth moving their sketches
+    pairs = (
+        texts.join(first, "key")
+        .where("first < copy")
+        .groupBy("copy", "first", "n")
+        .count()
+        .where(F.col("count") >= F.least("n", F.lit(SHARED_KEYS)))
     )
-    first = texts.groupBy("key").agg(F.min(F.struct("copy", "sketch")).alias("first"))
+    other = sketches.select(F.col("copy").alias("first"), F.col("sketch").alias("first_sketch"))
     near = (
-        texts.join(first, "key")
-        .where((F.col("first.copy") < F.col("copy")) & _are_near_copies(F.col("sketch"), F.col("first.sketch")))
+        pairs.select("copy", "first")
+        .join(sketches, "copy")
+        .join(other, "first")
+        .where(_are_near_copies(F.col("sketch"), F.col("first_sketch")))
         .groupBy("copy")
-        .agg(F.min("first.copy").alias("first"))
+        .agg(F.min("first").alias("first"))
     )
     return enough(held.join(near, "copy", "left").select("line", F.coalesce("first", "copy").alias("copy")).distinct())
 

@@ -69,3 +69,15 @@ def test_boilerplate_lines_are_removed(spark):
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).count() == 0
     assert remove_boilerplate_lines(documents(spark, [])).count() == 0
+
+
+def test_near_copies_are_recognised(spark):
+    """Lines of two documents count as recurring here, so only a pair taken for two documents loses any."""
+    pairs = []
+    for i in range(300):
+        lines = [passage(10_000 + 10 * i + k, 20) for k in range(6)]
+        changed = [*lines[:2], f"{passage(i, 1)} {lines[2]}", f"{lines[3]} {passage(i + 1, 1)}", *lines[4:]]
+        pairs += ["\n".join(lines), "\n".join(changed)]
+    left = remove_boilerplate_lines(documents(spark, pairs).selectExpr("* EXCEPT (source)", "'one' AS source"), line_documents=2)
+    whole = sum(r.text == pairs[r.doc_id] for r in left.collect()) / len(pairs)
+    assert whole >= 0.9, whole
