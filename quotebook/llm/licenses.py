@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotebook.llm.columns import bind
@@ -30,9 +30,13 @@ NOTICES = {
     "apache-2": "you may not use this file except in compliance with the license you may obtain a copy of the license at",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that",
     "gpl-any": "this work is licensed under the gnu general public license",
+    "lgpl-any": "this work is licensed under the gnu lesser general public license",
+    "agpl-any": "this work is licensed under the gnu affero general public license",
     "gpl-2": "this work is licensed under the gnu general public license version 2",
     "gpl-3": "this work is licensed under the gnu general public license version 3",
     "gpl": "you can redistribute it and or modify it under the terms of the gnu general public license",
+    "lgpl": "you can redistribute it and or modify it under the terms of the gnu lesser general public license",
+    "agpl": "you can redistribute it and or modify it under the terms of the gnu affero general public license",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
     "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
@@ -42,21 +46,32 @@ NOTICES = {
     "cc-by-nc-nd": "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license",
 }
 
-#: Licenses that differ in few words, with the words that a passage must have to name each.
+#: Licenses that differ in few words, with the phrase that a passage must have to name each.
 FAMILIES = {
-    "gpl versions": {"gpl-any": [], "gpl-2": ["version", "2"], "gpl-3": ["version", "3"]},
+    "gpl versions": {
+        "gpl-any": "gnu general public license",
+        "gpl-2": "general public license version 2",
+        "gpl-3": "general public license version 3",
+        "lgpl-any": "lesser general public license",
+        "agpl-any": "affero general public license",
+    },
+    "gpl terms": {
+        "gpl": "gnu general public license",
+        "lgpl": "lesser general public license",
+        "agpl": "affero general public license",
+    },
     "creative commons": {
-        "cc-by": [],
-        "cc-by-nc": ["noncommercial"],
-        "cc-by-sa": ["sharealike"],
-        "cc-by-nd": ["noderivatives"],
-        "cc-by-nc-sa": ["noncommercial", "sharealike"],
-        "cc-by-nc-nd": ["noncommercial", "noderivatives"],
+        "cc-by": "",
+        "cc-by-nc": "attribution noncommercial",
+        "cc-by-sa": "attribution sharealike",
+        "cc-by-nd": "attribution noderivatives",
+        "cc-by-nc-sa": "attribution noncommercial sharealike",
+        "cc-by-nc-nd": "attribution noncommercial noderivatives",
     },
 }
 
 MIN_PERCENT = 80
-#: A notice is found wherever it stands if it is spread over at most so many times its words.
+#: A notice may be spread over at most so many times its words.
 MAX_SPREAD = 2
 _GAPS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -93,47 +108,55 @@ def find_notices(
 ) -> DataFrame:
     """Per id the labels of the notices it holds, and the largest share of one's words (0 to 1).
 
-    documents has the columns id and words. A passage holds a notice if it has
-    min_percent of the notice's distinct words. Of the licenses of a family, it holds
-    those that share the most words with it and whose telling words it has.
+    documents has the columns id and words. A notice of n words stands where a block of
+    MAX_SPREAD * n words has min_percent of its distinct words and, if it is one of a
+    family, its telling phrase. Where notices of one family overlap, those that share the
+    most words with the text count.
     """
     spark = documents.sparkSession
     rare = _rare_words(documents, notices, min_percent)
     prefixes = spark.createDataFrame(rare, "label string, word string, place int")
     family = {label: (name, telling) for name, members in FAMILIES.items() for label, telling in members.items()}
     full = spark.createDataFrame(
-        [(k, sorted(set(v.split())), *family.get(k, (k, []))) for k, v in notices.items()],
-        "label string, notice array<string>, family string, telling array<string>",
+        [(k, sorted(set(v.split())), MAX_SPREAD * len(v.split()), *family.get(k, (k, ""))) for k, v in notices.items()],
+        "label string, notice array<string>, spread int, family string, telling string",
     )
     keys = F.array(*(F.lit(w) for w in sorted({w for _, w, _ in rare})))
     # Passages are twice as long as their step, so every block of step words lies whole in one.
-    step = MAX_SPREAD * max(len(text.split()) for text in notices.values())
+    longest = max(len(text.split()) for text in notices.values())
+    step = MAX_SPREAD * longest
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - step, F.lit(0)), F.lit(step))
     passages = (
         documents.where(F.arrays_overlap("words", keys))
-        .select("id", F.explode(F.transform(starts, lambda i: F.slice("words", i + 1, 2 * step))).alias("passage"))
-        .select("id", F.array_distinct("passage").alias("passage"))
+        .select("id", F.explode(F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice("words", i + 1, 2 * step).alias("words")))).alias("p"))
+        .select("id", "p.start", "p.words", F.array_distinct("p.words").alias("passage"))
     )
     needed = F.ceil(F.size("notice") * min_percent / 100)
-    shared = F.size(F.array_intersect("passage", "notice"))
-    return (
-        passages.select("id", "passage", F.explode(F.array_intersect("passage", keys)).alias("word"))
+    candidates = (
+        passages.select("id", "start", "words", "passage", F.explode(F.array_intersect("passage", keys)).alias("word"))
         .join(F.broadcast(prefixes.join(full, "label")), "word")
         .where((F.size("passage") >= needed) & (F.size("notice") - F.col("place") >= needed))
-        .where(F.size(F.array_except("telling", "passage")) == 0)
-        .select(
-            "id",
-            F.xxhash64("passage").alias("passage"),
-            "family",
-            F.struct(shared.alias("shared"), "label", F.size("notice").alias("size"), needed.alias("needed")).alias("match"),
-        )
-        .where("match.shared >= match.needed")
-        .groupBy("id", "passage", "family")
-        .agg(F.max("match.shared").alias("most"), F.collect_set("match").alias("matches"))
-        .select("id", "most", F.explode("matches").alias("match"))
-        .where("match.shared = most")
+        .where(F.size(F.array_intersect("passage", "notice")) >= needed)
+    )
+
+    def block(i: Column) -> Column:
+        words = F.slice("words", i, F.col("spread"))
+        spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+        told = (F.col("telling") == "") | F.contains(spaced, F.concat(F.lit(" "), "telling", F.lit(" ")))
+        shared = F.size(F.array_intersect(words, "notice"))
+        return F.struct(F.when(told, shared).otherwise(0).alias("shared"), i.alias("at"))
+
+    # of equally good blocks the last one starts with the notice's own first word
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("words")), block))
+    near = Window.partitionBy("id", "family").orderBy("at").rangeBetween(-longest, longest)
+    return (
+        candidates.withColumn("best", best)
+        .where(F.col("best.shared") >= needed)
+        .select("id", "family", "label", "best.shared", (F.col("start") + F.col("best.at")).alias("at"), F.size("notice").alias("size"))
+        .withColumn("most", F.max("shared").over(near))
+        .where("shared = most")
         .groupBy("id")
-        .agg(F.collect_set("match.label").alias("found"), F.max(F.col("match.shared") / F.col("match.size")).alias("share"))
+        .agg(F.collect_set("label").alias("found"), F.max(F.col("shared") / F.col("size")).alias("share"))
     )
 
 

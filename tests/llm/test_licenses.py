@@ -1,3 +1,5 @@
+import random
+
 from quotebook.llm.licenses import NOTICES, PHRASES, scan_licenses
 from tests.llm.samples import alphanumeric, documents, odd_texts, passage
 
@@ -50,6 +52,33 @@ def test_neighbouring_licenses_are_told_apart(spark):
     assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
 
 
+def test_telling_words_count_only_in_their_place(spark):
+    gpl = "This work is licensed under the GNU General Public License version 3."
+    by = "This work is licensed under a Creative Commons Attribution 4.0 International License."
+    lesser = "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License."
+    texts = {f"{gpl} See section 2 of version 2.": "gpl-3", f"{by} Noncommercial use is welcome.": "cc-by", lesser: "lgpl"}
+    texts |= {f"{passage(1, n)} {gpl} {passage(2, 200)}": "gpl-3" for n in range(40, 130)}
+    texts[f"{gpl} {passage(3, 60)} {gpl.replace('3', '2')}"] = "gpl-2,gpl-3"
+    rows = scan_licenses(documents(spark, list(texts))).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
+
+
+def test_matches_every_block_of_random_texts(spark):
+    """Invented texts of notice words in random order, against a comparison of every block with every notice."""
+    own, phrases = random.Random(4), {"one": "a b c d e f g h", "two": "c d e f i j", "three": "k l a b"}
+    texts = [" ".join(own.choices("abcdefghijklxyz", k=own.randint(0, 120))) for _ in range(400)]
+    expected = []
+    for text in texts:
+        found, words = set(), text.split()
+        for label, notice in phrases.items():
+            asked, n = set(notice.split()), len(notice.split())
+            blocks = (set(words[i : i + 2 * n]) for i in range(len(words)))
+            found |= {label for block in blocks if 100 * len(block & asked) >= 80 * n}
+        expected.append(",".join(sorted(found)))
+    rows = scan_licenses(documents(spark, texts), notices=phrases).collect()
+    assert [r.labels for r in sorted(rows)] == expected and len(set(expected)) > 3
+
+
 def test_long_and_spread_notices_are_found_at_every_place(spark):
     long = " ".join(f"word{i}" for i in range(100))
     spread = " ".join(f"{w} x{i}" for i, w in enumerate(long.split()))
