@@ -191,7 +191,7 @@ def _part_by_part(apart: DataFrame, texts: DataFrame, shingle_words: int, min_pe
     cells = (
         apart.where(F.col("members") > PAIRED_MEMBERS)
         .select("key", "id", "root", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-        .select("key", "id", "root", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+        .select("key", "id", F.xxhash64("root").alias("root"), F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     )
     id_type = texts.schema["id"].dataType.simpleString()
     return cells.join(texts, "id").groupBy("key", "i", "j").applyInArrow(link, f"a {id_type}, b {id_type}")
@@ -218,10 +218,12 @@ def group_near_duplicates(
     (1 - similarity ** band_rows) ** bands, 3 in a million by default.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # ids may be repeated with other texts, so a text is known by its id and its hash
+    own_id = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
+    rows = documents.select(own_id.alias("id"), F.col(text_column).alias("text"))
     signed = _sign(rows, shingle_words, bands, band_rows).checkpoint()
     classes = (
-        signed.where("size > 0 and id is not null")
+        signed.where("size > 0 and id.id is not null")
         .groupBy("digest")
         .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     )
@@ -243,11 +245,12 @@ def group_near_duplicates(
     groups = classes.select("digest", "id")
     if roots is not None:
         groups = groups.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("id"))
+    component = F.coalesce("component.id", "id.id")
     return signed.join(groups.withColumnRenamed("id", "component"), "digest", "left").select(
-        F.col("id").alias(id_column),
+        F.col("id.id").alias(id_column),
         F.col("size").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"),
-        F.col("id").eqNullSafe(F.coalesce("component", "id")).alias("kept"),
+        component.alias("component_id"),
+        F.col("id.id").eqNullSafe(component).alias("kept"),
     )
 
 

@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from quotebook.llm.words import ALPHANUMERIC, Words, find_words, mix, slices
 
 TRAINING_ROWS = 8000
+#: Bytes of text that the training documents may have together; the driver holds about four times as much.
+TRAINING_BYTES = 48 << 20
+#: No training document may take up more than this part of them.
+LONGEST_SHARE = 1 / 16
 #: A word or stem needs this many training documents to have an embedding.
 MIN_DOCUMENTS = 5
 BUCKET_BITS = 18
@@ -172,8 +176,8 @@ def _threshold(odds: np.ndarray, toxic: np.ndarray) -> float:
 
 
 def _calibrated(model: Model, buckets: list[np.ndarray], language: np.ndarray, toxic: np.ndarray) -> Model:
-    first = np.cumsum([0, *map(len, buckets)])
-    odds = _log_odds(model, np.concatenate(buckets), first)
+    parts = [buckets[i : i + BATCH] for i in range(0, len(buckets), BATCH)]
+    odds = np.concatenate([_log_odds(model, np.concatenate(own), np.cumsum([0, *map(len, own)])) for own in parts])
     overall = _threshold(odds, toxic)
     thresholds = np.full(len(FUNCTION_WORDS) + 1, overall)
     for k in range(len(thresholds)):
@@ -218,6 +222,19 @@ def train(documents: DataFrame, text_column: str, label_column: str, steps: int
     return _calibrated(model, [buckets[i] for i in rest], language[rest], toxic[rest])
 
 
+def _within_bytes(known: DataFrame, most: int) -> DataFrame:
+    """The first texts, by the hash of their id, that have at most so many bytes together."""
+    known = known.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0))).where(F.col("size") <= most * LONGEST_SHARE)
+    known = known.checkpoint()
+    total, last = 0, None
+    for place, size in sorted(known.select("place", "size").collect()):  # as many rows as texts to learn from
+        total += size
+        if total > most:
+            break
+        last = place
+    return known.where(F.col("place") <= F.lit(last).cast("long"))
+
+
 def score_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -226,14 +243,17 @@ def score_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     training_rows: int = TRAINING_ROWS,
+    training_bytes: int = TRAINING_BYTES,
     steps: int = STEPS,
 ) -> DataFrame:
     """A toxicity score from 0 to 1 for every document, and predicted, 1 from 0.5 on.
 
     Returns one row for each input row. The model sees the texts of at most
-    training_rows labelled documents, chosen by a hash of the id among those in
-    training, and one text where an id is repeated; labels outside 0 and 1 are left out. Without documents of both classes
-    every score is 0. NULL texts are scored as empty ones.
+    training_rows labelled documents with training_bytes of text together, chosen by a hash
+    of the id among those in training, and one text where an id is repeated. Texts are never
+    cut: those above a sixteenth of training_bytes are not learnt from. Labels outside 0 and 1
+    are left out. Without documents of both classes every score is 0. NULL texts are scored
+    as empty ones.
     """
     chosen = (
         labels.select(id_column, label_column)
@@ -246,10 +266,10 @@ def score_toxicity(
         documents.select(id_column, text_column)
         .join(F.broadcast(chosen), id_column)
         .groupBy(id_column)
-        .agg(F.max(F.struct(text_column, label_column)).alias("row"))
-        .select("row.*")
+        .agg(F.max(F.struct(F.col(text_column).alias("text"), F.col(label_column).alias("label"))).alias("row"))
+        .select("row.*", F.xxhash64(id_column).alias("place"))
     )
-    shared = documents.sparkSession.sparkContext.broadcast(train(known, text_column, label_column, steps))
+    shared = documents.sparkSession.sparkContext.broadcast(train(_within_bytes(known, training_bytes), "text", "label", steps))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

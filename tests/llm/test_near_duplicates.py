@@ -65,3 +65,12 @@ def test_components_of_long_chains(spark):
     links = [*zip(names[:40], names[1:40]), *zip(names[40:], names[41:])]
     found = {r.id: r.root for r in connect(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == roots(names, links)
+
+
+def test_repeated_ids_with_different_texts_lose_no_link(spark):
+    one, two = passage(60, 80), passage(61, 80)
+    rows = [(5, one), (5, two), (5, two), (7, f"{one} end"), (8, f"{two} end"), (9, passage(62, 80)), (9, None)]
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [
+        (5, 5, True), (5, 5, True), (5, 5, True), (7, 5, False), (8, 5, False), (9, 9, True), (9, 9, True)
+    ]

@@ -51,3 +51,12 @@ def test_repeated_ids_do_not_enlarge_the_training_rows(spark, monkeypatch):
     labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
     assert score_toxicity(rows, labels, F.lit(True)).count() == 52
     assert seen == [2]
+
+
+def test_training_texts_are_bounded_by_size_and_never_cut(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda known, *rest: seen.extend(r.text for r in known.collect()))
+    own = ["word " * 20] * 50 + ["long " * 10_000, None]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(52)], "doc_id long, toxic int")
+    score_toxicity(documents(spark, own), labels, F.lit(True), training_bytes=3200).count()
+    assert set(seen) - {None} == {own[0]} and len([x for x in seen if x]) == 32
