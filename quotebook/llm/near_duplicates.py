@@ -191,7 +191,7 @@ def _part_by_part(apart: DataFrame, texts: DataFrame, shingle_words: int, min_pe
     cells = (
         apart.where(F.col("members") > PAIRED_MEMBERS)
         .select("key", "id", "root", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-        .select("key", "id", F.xxhash64("root").alias("root"), F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+        .select("key", "id", "root", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     )
     id_type = texts.schema["id"].dataType.simpleString()
     return cells.join(texts, "id").groupBy("key", "i", "j").applyInArrow(link, f"a {id_type}, b {id_type}")
@@ -218,14 +218,16 @@ def group_near_duplicates(
     (1 - similarity ** band_rows) ** bands, 3 in a million by default.
     """
     spark = documents.sparkSession
-    # ids may be repeated with other texts, so a text is known by its id and its hash
-    own_id = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
-    rows = documents.select(own_id.alias("id"), F.col(text_column).alias("text"))
-    signed = _sign(rows, shingle_words, bands, band_rows).checkpoint()
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # ids may be repeated with other texts, so texts are compared under a hash of both
+    hashed = rows.where("id is not null").select(F.xxhash64("id", "text").alias("id"), "text")
+    own_id = F.struct("id", F.xxhash64("id", "text").alias("hash"))
+    signed = _sign(rows.select(own_id.alias("id"), "text"), shingle_words, bands, band_rows).checkpoint()
     classes = (
         signed.where("size > 0 and id.id is not null")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("own"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        .select("digest", F.col("own.hash").alias("id"), F.col("own.id").alias("least"), "size", "bands")
     )
     buckets = classes.select("id", "size", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
@@ -233,7 +235,7 @@ def group_near_duplicates(
     roots = None
     if not buckets.isEmpty():
         folder = run_folder(spark, "near-duplicates")
-        rows.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(folder)
+        hashed.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(folder)
         texts = spark.read.parquet(folder)
         links = _confirm(_with_centre(buckets, min_percent), texts, shingle_words, min_percent).checkpoint()
         labelled = buckets.join(connect(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -242,11 +244,14 @@ def group_near_duplicates(
             _part_by_part(apart, texts, shingle_words, min_percent)
         )
         roots = connect(links.union(more))
-    groups = classes.select("digest", "id")
+    groups = classes.select("digest", F.col("least").alias("component"))
     if roots is not None:
-        groups = groups.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("id"))
-    component = F.coalesce("component.id", "id.id")
-    return signed.join(groups.withColumnRenamed("id", "component"), "digest", "left").select(
+        linked = classes.select("digest", "id", "least").join(roots, "id")
+        least = linked.groupBy("root").agg(F.min("least").alias("joint"))
+        joint = linked.join(least, "root").select("digest", "joint")
+        groups = groups.join(joint, "digest", "left").select("digest", F.coalesce("joint", "component").alias("component"))
+    component = F.coalesce("component", "id.id")
+    return signed.join(groups, "digest", "left").select(
         F.col("id.id").alias(id_column),
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
