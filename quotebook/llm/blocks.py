@@ -1,24 +1,26 @@
-"""Corpus-wide counts of hashed keys, looked up block by block.
+"""Corpus-wide counts of hashed phrases for blocks of documents.
 
-Documents are dealt to blocks of a bounded size. A block counts its distinct keys
-and sends them, sorted and packed, to the parts of the key space. Each part adds up
-what all blocks sent and answers each block in the order of its keys. A key that
-holds a third of the corpus so arrives once from each block, not once for each row,
-and no task ever holds more than its block or its part.
+Documents are dealt to blocks of a bounded size. Each block lists its distinct phrases
+with their counts, one row for each, and Spark adds these up by phrase. A block knows
+the count of a phrase that no other block has, so only shared phrases are sent back.
+The rows moved grow in proportion to the corpus, and a phrase that holds a third of it
+arrives once from each block, not once for each occurrence.
+
+Blocks are dealt by id and text: copies under different ids spread over all blocks,
+while rows repeated with id and text share one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebook.llm.words import find_words, slices
 
 BLOCK_BYTES = 8 << 20
-REQUESTS = "kind int, part int, block long, keys binary, counts binary"
-ANSWERS = "kind int, part int, block long, counts binary, total long, distinct long"
+COUNTS = "block int, phrase long, count long"
 
 
 def count_blocks(documents: DataFrame, text: str, block_bytes: int) -> int:
@@ -28,7 +30,7 @@ def count_blocks(documents: DataFrame, text: str, block_bytes: int) -> int:
 
 
 def block_of(n: int, *columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(n))
+    return F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
 
 
 def block_words(table: pa.Table, text: str, word_bytes: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -42,65 +44,28 @@ def block_words(table: pa.Table, text: str, word_bytes: np.ndarray, lower: bool)
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on: leading zeros so compress to little."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
-
-
-def _unpack(packed: bytes, width: str) -> np.ndarray:
-    size = np.dtype(width).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, len(packed) // size).T).view(width).ravel()
-
-
-def _bounds(keys: np.ndarray, parts: int) -> np.ndarray:
-    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-
-
-def requests(kind: int, block: int, parts: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row for each part of the key space; keys are distinct and sorted."""
-    cuts = _bounds(keys, parts)
-    counts = counts.astype(np.uint32)
+def own_counts(block: int, hashes: np.ndarray, weights: np.ndarray | None = None) -> pa.Table:
+    """A row for each distinct phrase of a block, with its occurrences or their weights' sum."""
+    phrases, place = np.unique(hashes, return_inverse=True)
+    counts = np.bincount(place, weights, minlength=len(phrases)).astype(np.int64)
     return pa.table(
-        {
-            "kind": pa.array(np.full(parts, kind, np.int32)),
-            "part": pa.array(np.arange(parts, dtype=np.int32)),
-            "block": pa.array(np.full(parts, block, np.int64)),
-            "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            "counts": pa.array([_pack(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        }
+        {"block": pa.array(np.full(len(phrases), block, np.int32)), "phrase": pa.array(phrases.view(np.int64)), "count": pa.array(counts)}
     )
 
 
-def answer(asked: DataFrame, width: str) -> DataFrame:
-    """Corpus-wide counts for each request, as packed integers of a numpy type.
-
-    Counts beyond the type's range are given as its largest value. total and distinct
-    describe the part: its counts together, and how many of its keys have a count.
-    """
-    most = np.iinfo(width).max
-
-    def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(x, "uint64"), dtype=np.uint64) for x in table["keys"].to_pylist()]
-        counts = np.concatenate([_unpack(x, "uint32") for x in table["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(place, weights=counts).astype(np.int64)
-        given = np.minimum(sums, most).astype(width)[place]
-        cuts = np.cumsum([0, *map(len, keys)])
-        n = table.num_rows
-        return table.select(["kind", "part", "block"]).append_column(
-            "counts", pa.array([_pack(given[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
-        ).append_column("total", pa.array(np.full(n, sums.sum()))).append_column(
-            "distinct", pa.array(np.full(n, np.count_nonzero(sums)))
-        )
+def shared_counts(counts: DataFrame) -> DataFrame:
+    """The corpus-wide counts of each block's phrases, where they differ from the block's own."""
+    total = F.sum("count").over(Window.partitionBy("phrase"))
+    return counts.withColumn("total", total).where("total > count").select("block", "phrase", F.col("total").alias("count"))
 
-    return asked.groupBy("kind", "part").applyInArrow(add_up, ANSWERS)
-
-
-def answers_of(table: pa.Table, kind: int, width: str) -> np.ndarray:
-    """A block's answers of one kind, in the order of the keys it sent."""
-    rows = sorted(
-        (p, c) for k, p, c in zip(*(table[x].to_pylist() for x in ("kind", "part", "counts"))) if k == kind
-    )
-    return np.concatenate([np.empty(0, width), *(_unpack(c, width) for _, c in rows)])
 
+def corpus_counts(hashes: np.ndarray, shared: pa.Table, weights: np.ndarray | None = None) -> np.ndarray:
+    """The corpus-wide count of each of a block's phrases, given what it shares with others."""
+    phrases, place = np.unique(hashes, return_inverse=True)
+    counts = np.bincount(place, weights, minlength=len(phrases)).astype(np.int64)
+    if len(phrases) and shared.num_rows:
+        wanted = shared["phrase"].to_numpy().view(np.uint64)
+        at = np.minimum(np.searchsorted(phrases, wanted), len(phrases) - 1)
+        same = phrases[at] == wanted
+        counts[at[same]] = shared["count"].to_numpy()[same]
+    return counts[place]

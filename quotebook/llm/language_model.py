@@ -17,23 +17,24 @@ of its own phrases and gets the states and arcs that its traversals can meet.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebook.llm.blocks import (
     BLOCK_BYTES,
-    REQUESTS,
-    answer,
-    answers_of,
+    COUNTS,
     block_of,
     block_words,
+    corpus_counts,
     count_blocks,
-    requests,
+    own_counts,
+    shared_counts,
 )
-from quotebook.llm.words import UNSPACED, phrase_hashes
+from quotebook.llm.words import UNSPACED, find_words, phrase_hashes, slices
 
 ORDER = 2
 #: How many occurrences of a history weigh as much as the shorter one; 100 to 500 suit unseen texts best.
@@ -78,6 +79,23 @@ def _traverse(order: int, seen: list[list[bool]], arcs: list[list[float]], failu
     return total
 
 
+def _vocabulary(rows: DataFrame) -> tuple[int, int]:
+    """The number of tokens in training and of their kinds, end marks included."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = find_words(part.column("text"), UNSPACED, lower=True).hash
+                kinds, times = np.unique(words, return_counts=True)
+                yield pa.record_batch({"word": pa.array(kinds.view(np.int64)), "times": pa.array(times)})
+
+    taught = rows.where("in_training")
+    words = taught.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    n_words, n_kinds = words.agg(F.sum("times"), F.count("*")).first()
+    n_texts = taught.count()
+    return (n_words or 0) + n_texts, n_kinds + (n_texts > 0)
+
+
 def score_documents(
     documents: DataFrame,
     in_training: Column,
@@ -103,27 +121,22 @@ def score_documents(
         F.coalesce(in_training, F.lit(False)).alias("in_training"),
     )
 
-    def ask(table: pa.Table) -> pa.Table:
+    n_train, n_kinds = _vocabulary(rows)
+
+    def count(table: pa.Table) -> pa.Table:
         tokens, starts = _tokens(table)
         taught = np.repeat(table["in_training"].to_numpy(), np.diff(starts))
-        out = []
-        for k in range(1, order + 1):
-            last, hashes = _phrases(tokens, starts, k)
-            keys, place = np.unique(hashes, return_inverse=True)
-            counts = np.bincount(place, weights=taught[last], minlength=len(keys))
-            out.append(requests(k, table["block"][0].as_py(), n, keys, counts))
-        return pa.concat_tables(out)
+        phrases = (_phrases(tokens, starts, k) for k in range(1, order + 1))
+        return pa.concat_tables([own_counts(table["block"][0].as_py(), hashes, taught[last]) for last, hashes in phrases])
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(table: pa.Table, shared: pa.Table) -> pa.Table:
         tokens, starts = _tokens(table)
-        own = answers.filter(pc.equal(answers["kind"], 1))
-        n_train, n_kinds = pc.sum(own["total"]).as_py() or 0, pc.sum(own["distinct"]).as_py() or 0
+        taught = np.repeat(table["in_training"].to_numpy(), np.diff(starts))
         counts = []
         for k in range(1, order + 1):
             last, hashes = _phrases(tokens, starts, k)
-            _, place = np.unique(hashes, return_inverse=True)
             own = np.zeros(len(tokens), np.int64)
-            own[last] = answers_of(answers, k, "int64")[place]
+            own[last] = corpus_counts(hashes, shared, taught[last])
             counts.append(own)
         # a start mark precedes as many texts as end marks follow
         ends = counts[0][starts[1:] - 1]
@@ -159,10 +172,10 @@ def score_documents(
         )
 
     by_block = rows.groupBy("block")
-    answers = answer(by_block.applyInArrow(ask, REQUESTS), "int64")
+    shared = shared_counts(by_block.applyInArrow(count, COUNTS))
     id_type = documents.schema[id_column].dataType.simpleString()
     return (
-        by_block.cogroup(answers.groupBy("block"))
+        by_block.cogroup(shared.groupBy("block"))
         .applyInArrow(
             score,
             f"id {id_type}, in_training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

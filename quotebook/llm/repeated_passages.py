@@ -19,19 +19,18 @@ from pyspark.sql import functions as F
 
 from quotebook.llm.blocks import (
     BLOCK_BYTES,
-    REQUESTS,
-    answer,
-    answers_of,
+    COUNTS,
     block_of,
     block_words,
+    corpus_counts,
     count_blocks,
-    requests,
+    own_counts,
+    shared_counts,
 )
 from quotebook.llm.words import UNSPACED, phrase_hashes, text_buffer
 
 MIN_WORDS = 35
 SEED_WORDS = 12
-_SEEDS, _WINDOWS = 0, 1
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -62,13 +61,12 @@ def _seeds(words: np.ndarray, first: np.ndarray, size: int, seed: int) -> _Seeds
 
 
 def _extended(words: np.ndarray, seeds: _Seeds, often: np.ndarray, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows around seeds that occur often enough."""
+    """Starts and hashes of the windows around seeds that occur more than once; often counts each seed."""
     if not len(seeds.least):
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    keys, place = np.unique(seeds.grams[seeds.at], return_inverse=True)
     live = np.full(len(seeds.grams), _NONE)
-    again = often[place] > 1
-    live[seeds.at[again]] = keys[place[again]]
+    again = seeds.at[often > 1]
+    live[again] = seeds.grams[again]
     start = np.flatnonzero((seeds.least > 0) & (_slide(np.minimum, live, size - seed + 1) == seeds.least))
     return start, phrase_hashes(words, size)[start]
 
@@ -95,23 +93,22 @@ def remove_repeated_passages(
         block_of(n, id_column, text_column).alias("block"), F.col(id_column).alias("id"), F.col(text_column).alias("text")
     )
 
-    def ask_seeds(table: pa.Table) -> pa.Table:
-        words, first = block_words(table, "text", UNSPACED, lower=False)
-        seeds = _seeds(words, first, min_words, seed_words)
-        return requests(_SEEDS, table["block"][0].as_py(), n, *np.unique(seeds.grams[seeds.at], return_counts=True))
+    def count_seeds(table: pa.Table) -> pa.Table:
+        seeds = _seeds(*block_words(table, "text", UNSPACED, lower=False), min_words, seed_words)
+        return own_counts(table["block"][0].as_py(), seeds.grams[seeds.at])
 
-    def ask_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
-        words, first = block_words(table, "text", UNSPACED, lower=False)
+    def extend(words: np.ndarray, first: np.ndarray, shared: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         seeds = _seeds(words, first, min_words, seed_words)
-        _, hashes = _extended(words, seeds, answers_of(answers, _SEEDS, "uint8"), min_words, seed_words)
-        return requests(_WINDOWS, table["block"][0].as_py(), n, *np.unique(hashes, return_counts=True))
+        return _extended(words, seeds, corpus_counts(seeds.grams[seeds.at], shared), min_words, seed_words)
 
-    def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def count_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
+        _, hashes = extend(*block_words(table, "text", UNSPACED, lower=False), shared)
+        return own_counts(table["block"][0].as_py(), hashes)
+
+    def remove(table: pa.Table, shared: pa.Table) -> pa.Table:
         words, first = block_words(table, "text", UNSPACED, lower=False)
-        seeds = _seeds(words, first, min_words, seed_words)
-        start, hashes = _extended(words, seeds, answers_of(answers, _SEEDS, "uint8"), min_words, seed_words)
-        _, place = np.unique(hashes, return_inverse=True)
-        start = start[answers_of(answers, _WINDOWS, "uint8")[place] > 1]
+        start, hashes = extend(words, first, shared)
+        start = start[corpus_counts(hashes, shared) > 1]
         change = np.zeros(len(words) + 1, np.int64)
         change[start] += 1
         change[start + min_words] -= 1
@@ -135,8 +132,8 @@ def remove_repeated_passages(
         )
 
     by_block = rows.groupBy("block")
-    seeds = answer(by_block.applyInArrow(ask_seeds, REQUESTS), "uint8")
-    windows = answer(by_block.cogroup(seeds.groupBy("block")).applyInArrow(ask_windows, REQUESTS), "uint8")
+    seeds = shared_counts(by_block.applyInArrow(count_seeds, COUNTS))
+    windows = shared_counts(by_block.cogroup(seeds.groupBy("block")).applyInArrow(count_windows, COUNTS))
     id_type = documents.schema[id_column].dataType.simpleString()
     return (
         by_block.cogroup(seeds.unionByName(windows).groupBy("block"))
