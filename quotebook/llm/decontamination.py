@@ -21,21 +21,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotebook.llm.blocks import block_words
 from quotebook.llm.words import ALPHANUMERIC, find_words, phrase_hashes, slices
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 _FILTER_BITS = 20
 
 
 class Windows(NamedTuple):
     """Distinct benchmark windows and the items that hold each of them."""
 
-    words: np.ndarray  # one row of word hashes for each window, padded with 0
+    words: np.ndarray  # the word hashes of all items, one after the other
+    start: np.ndarray  # where each window stands in them
     length: np.ndarray
     item_from: np.ndarray  # the items of window i: items[item_from[i]:item_from[i + 1]]
     items: np.ndarray
+    names: np.ndarray  # the items' ids
 
 
 class Shingles(NamedTuple):
@@ -45,24 +48,31 @@ class Shingles(NamedTuple):
     filters: dict[int, np.ndarray]
 
 
-def _windows(ids: pa.Array, texts: pa.Array, size: int) -> Windows:
-    found = find_words(texts, ALPHANUMERIC, lower=True)
-    rows, length, owner = [], [], []
-    for i, (a, b) in enumerate(zip(found.first[:-1], found.first[1:])):
-        n = min(size, b - a)
-        if n:
-            own = np.lib.stride_tricks.sliding_window_view(found.hash[a:b], n)
-            rows.append(np.pad(own, ((0, 0), (0, size - n))))
-            length += [n] * len(own)
-            owner += [i] * len(own)
-    if not rows:
-        return Windows(np.empty((0, size), np.uint64), np.empty(0, int), np.zeros(1, int), np.empty(0, object))
-    words, place = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
-    pairs = np.unique(np.stack([place.ravel(), np.array(owner)], axis=1), axis=0)
-    sizes = np.zeros(len(words), int)
-    sizes[place.ravel()] = length
-    names = np.array([None if x is None else str(x) for x in ids.to_pylist()], dtype=object)
-    return Windows(words, sizes, np.searchsorted(pairs[:, 0], np.arange(len(words) + 1)), names[pairs[:, 1]])
+def _ranges(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges of these sizes, one after the other: each element's range and place in it."""
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _windows(items: pa.Table, size: int) -> Windows:
+    """The items' windows; equal ones are found by a 64-bit hash of their words."""
+    words, first = block_words(items, "item_text", ALPHANUMERIC, lower=True)
+    held = np.diff(first)
+    owner, start = _ranges(np.where(held > 0, np.maximum(held - size, 0) + 1, 0))
+    start += first[owner]
+    length = np.minimum(held, size)[owner]
+    hashes = np.empty(len(start), np.uint64)
+    for n in np.unique(length).tolist():
+        own = length == n
+        hashes[own] = phrase_hashes(words, n)[start[own]]
+    _, one, window = np.unique(hashes, return_index=True, return_inverse=True)
+    order = np.lexsort((owner, window))
+    owner, window = owner[order], window[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (owner[1:] != owner[:-1]) | (window[1:] != window[:-1])
+    names = np.array(items["item"].to_pylist(), dtype=object)
+    item_from = np.searchsorted(window[fresh], np.arange(len(one) + 1))
+    return Windows(words, start[one], length[one], item_from, owner[fresh], names)
 
 
 def _table(keys: np.ndarray) -> np.ndarray:
@@ -84,18 +94,6 @@ def _look_up(shingles: Shingles, n: int, hashes: np.ndarray) -> tuple[np.ndarray
     return at[same], place[same]
 
 
-def _window_shingles(windows: Windows, size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By shingle length: the windows' numbers, and a row of shingle hashes for each."""
-    out = {}
-    for n in np.unique(np.minimum(windows.length, size)).tolist():
-        for length in np.unique(windows.length[np.minimum(windows.length, size) == n]).tolist():
-            own = np.flatnonzero(windows.length == length)
-            flat = phrase_hashes(windows.words[own, :length].ravel(), n)
-            starts = np.arange(len(own))[:, None] * length + np.arange(length - n + 1)
-            out[length] = (own, flat[starts])
-    return out
-
-
 def _count_in(documents: DataFrame, text: str, shingles: Shingles) -> dict[int, np.ndarray]:
     """How often each shingle occurs in all documents."""
     shared = documents.sparkSession.sparkContext.broadcast(shingles)
@@ -114,8 +112,10 @@ def _count_in(documents: DataFrame, text: str, shingles: Shingles) -> dict[int,
 
     counts = documents.select(text).mapInArrow(count, "n long, place long, times long")
     out = {n: np.zeros(len(k), np.int64) for n, k in shingles.keys.items()}
-    for n, place, times in counts.groupBy("n", "place").agg(F.sum("times")).collect():
-        out[n][place] = times
+    found = counts.groupBy("n", "place").agg(F.sum("times").alias("times")).toArrow()
+    size, place, times = (found[x].to_numpy() for x in ("n", "place", "times"))
+    for n, sums in out.items():
+        sums[place[size == n]] = times[size == n]
     return out
 
 
@@ -128,34 +128,38 @@ class _Index(NamedTuple):
 
 
 def _index(documents: DataFrame, text: str, windows: Windows, shingle_words: int) -> _Index:
-    by_length = _window_shingles(windows, shingle_words)
-    hashes: dict[int, list[np.ndarray]] = {}
-    for length, (_, own) in by_length.items():
-        hashes.setdefault(min(length, shingle_words), []).append(own.ravel())
-    every = _shingles({n: np.concatenate(h) for n, h in hashes.items()})
+    sizes = np.minimum(windows.length, shingle_words)
+    hashes, used = {}, {}
+    for n in np.unique(sizes).tolist():
+        own = sizes == n
+        hashes[n] = phrase_hashes(windows.words, n)
+        begins, ends = windows.start[own], (windows.start + windows.length)[own] - n + 1
+        change = np.bincount(begins, minlength=len(windows.words) + 1) - np.bincount(ends, minlength=len(windows.words) + 1)
+        used[n] = hashes[n][np.cumsum(change)[: len(hashes[n])] > 0]
+    every = _shingles(used)
     times = _count_in(documents, text, every)
-    chosen: dict[int, list[np.ndarray]] = {}
-    keys: dict[int, list[np.ndarray]] = {}
-    for length, (own, h) in by_length.items():
-        n = min(length, shingle_words)
-        rarest = np.argmin(times[n][np.searchsorted(every.keys[n], h)], axis=1)
-        keys.setdefault(n, []).append(h[np.arange(len(own)), rarest])
-        chosen.setdefault(n, []).append(np.stack([own, rarest], axis=1))
     first, candidates, prefixes = {}, {}, {}
-    for n in keys:
-        key, rows = np.concatenate(keys[n]), np.concatenate(chosen[n])
+    for n, h in hashes.items():
+        own = np.flatnonzero(sizes == n)
+        # places outside all windows of this kind get some count, which is never read
+        often = times[n][np.minimum(np.searchsorted(every.keys[n], h), len(every.keys[n]) - 1)]
+        start, last = windows.start[own], windows.start[own] + windows.length[own] - n
+        rarest = start
+        for k in range(1, int((last - start).max()) + 1):
+            at = np.minimum(start + k, last)
+            rarest = np.where(often[at] < often[rarest], at, rarest)
+        key = h[rarest]
         order = np.argsort(key, kind="stable")
         prefixes[n] = key
         first[n] = np.append(np.searchsorted(key[order], np.unique(key)), len(key))
-        candidates[n] = rows[order]
+        candidates[n] = np.stack([own, rarest - start], axis=1)[order]
     return _Index(windows, _shingles(prefixes), first, candidates)
 
 
 def _spread(first: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each place the rows first[place] to first[place + 1]: which place, which row."""
-    n = first[place + 1] - first[place]
-    which = np.repeat(np.arange(len(place)), n)
-    return which, np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[place][which]
+    which, row = _ranges(first[place + 1] - first[place])
+    return which, row + first[place][which]
 
 
 def _occurrences(index: _Index, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,9 +174,9 @@ def _occurrences(index: _Index, words: np.ndarray, first: np.ndarray) -> tuple[n
         fits = (start >= first[document]) & (start + length <= first[document + 1])
         start, window, length = start[fits], window[fits], length[fits]
         same = np.ones(len(start), bool)
-        for k in range(index.windows.words.shape[1]):
+        for k in range(int(length.max()) if len(length) else 0):
             inside = k < length
-            same[inside] &= words[start[inside] + k] == index.windows.words[window[inside], k]
+            same[inside] &= words[start[inside] + k] == index.windows.words[index.windows.start[window[inside]] + k]
         starts.append(start[same])
         numbers.append(window[same])
     return np.concatenate(starts), np.concatenate(numbers)
@@ -193,7 +197,7 @@ def _search(shared, text: str, last: bool) -> Callable[[Iterator[pa.RecordBatch]
                 pairs = np.unique(np.stack([document, window], axis=1), axis=0)
                 which, row = _spread(index.windows.item_from, pairs[:, 1])
                 items = [set(x or ()) for x in part.column("items").to_pylist()]
-                for d, item in zip(pairs[which, 0].tolist(), index.windows.items[row].tolist()):
+                for d, item in zip(pairs[which, 0].tolist(), index.windows.names[index.windows.items[row]].tolist()):
                     if item is not None:
                         items[d].add(item)
                 masks, counts = [], []
@@ -252,8 +256,7 @@ def find_benchmark_passages(
     schema = f"id {documents.schema[id_column].dataType.simpleString()}, text string, hits binary, items array<string>, n_words long, n_hit long"
     for k in range(n_slices):
         own = items.where(F.pmod(F.xxhash64("item", "item_text"), F.lit(n_slices)) == k).toArrow()
-        windows = _windows(own["item"].combine_chunks(), own["item_text"].combine_chunks(), window_words)
-        index = _index(documents, text_column, windows, shingle_words)
+        index = _index(documents, text_column, _windows(own, window_words), shingle_words)
         out = out.select("id", "text", "hits", "items").mapInArrow(
             _search(spark.sparkContext.broadcast(index), "text", last=k == n_slices - 1), schema
         )

@@ -7,8 +7,8 @@ similar documents into common buckets, and links are confirmed on the full sets.
 Documents with equal sets are merged beforehand. Within a bucket, documents that are
 connected already need no check. So each bucket's members are first checked against its
 most central one, which joins most large groups. Where a bucket still falls apart, small
-ones are paired in full. Large ones are cut into parts, each two parts meet in a task of
-a bounded size, and only links that connect something leave it.
+ones are paired in full. Large ones are cut into parts of a bounded number and length of
+texts, each two parts meet in a task, and only links that connect something leave it.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ BAND_ROWS = 4
 #: Buckets of more members are compared part by part.
 PAIRED_MEMBERS = 32
 PART_MEMBERS = 1000
+PART_SHINGLES = 1 << 20
 
 
 def _shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
@@ -187,7 +188,7 @@ def _part_by_part(apart: DataFrame, texts: DataFrame, shingle_words: int, min_pe
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
 
-    parts = F.ceil(F.col("members") / PART_MEMBERS).cast("int")
+    parts = F.ceil(F.greatest(F.col("members") / PART_MEMBERS, F.col("shingles") / PART_SHINGLES)).cast("int")
     cells = (
         apart.where(F.col("members") > PAIRED_MEMBERS)
         .select("key", "id", "root", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
@@ -230,7 +231,7 @@ def group_near_duplicates(
         .select("digest", F.col("own.hash").alias("id"), F.col("own.id").alias("least"), "size", "bands")
     )
     buckets = classes.select("id", "size", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = buckets.groupBy("key").agg(F.count("*").alias("members"), F.sum("size").alias("shingles")).where("members > 1")
     buckets = buckets.join(shared, "key").checkpoint()
     roots = None
     if not buckets.isEmpty():

@@ -2,8 +2,8 @@
 
 Patterns give candidates with their places in the text. How many owners and
 repositories hold the same candidate is counted across the corpus: a value in the hands
-of many owners comes from documentation or a template, one that stays with a single
-owner looks live. Loose patterns, which match much that is harmless, only count where
+of many owners, or of a few in many repositories, comes from documentation or a template.
+One that stays with a single owner looks live, in however many repositories it is used. Loose patterns, which match much that is harmless, only count where
 the ownership makes them look live.
 """
 
@@ -36,6 +36,8 @@ KINDS = (
 )
 #: A value that this many owners hold is an example.
 EXAMPLE_OWNERS = 5
+#: So is one that several owners hold in this many repositories together.
+EXAMPLE_REPOSITORIES = 20
 MASK, EXAMPLE_MASK = "[secret]", "[example]"
 
 
@@ -78,20 +80,25 @@ def find_candidates(text: Column) -> Column:
     return F.array_sort(F.concat(*(_matches(text, kind, k) for k, kind in enumerate(KINDS))))
 
 
-def common_values(candidates: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
-    """Hashes of the values that at least example_owners owners hold, with owners and repositories.
+def common_values(
+    candidates: DataFrame, example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES
+) -> DataFrame:
+    """Hashes of the values that are widely copied, with their numbers of owners and repositories.
 
-    candidates has the columns owner, repository and found; owners that are NULL don't count.
+    These are held by example_owners owners, or by several in example_repositories
+    repositories. candidates has the columns owner, repository and found. Rows whose
+    owner is NULL count for neither.
     """
     return (
-        candidates.select("owner", "repository", F.explode("found.value").alias("value"))
+        candidates.where("owner is not null")
+        .select("owner", "repository", F.explode("found.value").alias("value"))
         .select(F.xxhash64("value").alias("value"), "owner", "repository")
         .distinct()
         .groupBy("value", "owner")
         .count()
         .groupBy("value")
         .agg(F.count("owner").alias("owners"), F.sum("count").alias("repositories"))
-        .where(F.col("owners") >= example_owners)
+        .where((F.col("owners") >= example_owners) | ((F.col("owners") > 1) & (F.col("repositories") >= example_repositories)))
     )
 
 

@@ -45,6 +45,15 @@ def test_widely_copied_values_are_examples(spark):
     assert {r.text.split(" ", 5)[5] for r in masked.collect()} == {"[example] then [secret] end"}
 
 
+def test_repositories_count_where_several_owners_share_a_value(spark):
+    values = ["a" * 20, "b" * 20, "c" * 20]  # one owner, two owners in many repositories, two owners in two
+    rows = [(i, f"token={values[0]}", "one") for i in range(30)]
+    rows += [(100 + i, f"token={values[1]}", f"host{i % 2}") for i in range(30)]
+    rows += [(200 + i, f"token={values[2]}", f"host{i}") for i in range(2)]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id // 100, x.live) for r in found for x in r.secrets} == {(0, True), (1, False), (2, True)}
+
+
 def test_masks_overlaps_once_and_keeps_the_rest(spark):
     texts = [*odd_texts(), f'é password = "{HEX}" x']
     masked = {r.doc_id: r.text for r in mask_secrets(documents(spark, texts)).collect()}
