@@ -30,7 +30,7 @@ def _versions(bars: DataFrame, first_previous: float | None) -> DataFrame:
     ``prev_close`` is the close of the previous version, or ``first_previous``
     for a symbol's first version (NULL when None).
     """
-    base = bars.where(F.col("trade_date").isNotNull()).select(
+    base = bars.where(F.year("trade_date").isNotNull()).select(
         "stock_name", "trade_date", finite("open").alias("open"), finite("close").alias("close")
     )
     groups = (
@@ -45,8 +45,9 @@ def _versions(bars: DataFrame, first_previous: float | None) -> DataFrame:
         (F.row_number().over(in_segment) == 1).alias("segment_first"),
     )
     # The last version of each segment: ascending order puts NULLs first, as struct ordering does.
+    # With n in the struct, and years filtered above, both uses of groups are alike, so Spark computes them once.
     last = groups.groupBy("stock_name", "segment").agg(
-        F.max(F.struct("trade_date", "open", "close"))["close"].alias("last_close")
+        F.max(F.struct("trade_date", "open", "close", "n"))["close"].alias("last_close")
     )
     across = Window.partitionBy("stock_name").orderBy("segment")
     edges = last.select(

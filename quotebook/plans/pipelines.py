@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotebook.operators import splits as S
 from quotebook.operators.gaps import LARGEST_OPENING_GAP_PER_SYMBOL_SQL, largest_opening_gap_per_symbol
@@ -35,24 +36,29 @@ def import_price_payloads(payloads: DataFrame, target_dir: str) -> None:
 
     Writes under ``target_dir``:
 
-    * ``status`` - every response's status and record count, one per id;
+    * ``status`` - every response's status and record count, one per id, with
+      the body of rejected ones;
     * ``quarantine`` - rejected responses (metadata and body), one per id;
     * ``current`` - each symbol's latest accepted response;
     * ``bars`` - bars of those responses, partitioned by symbol, each written
       symbol's folder replaced as a whole.
 
-    A symbol whose latest response is an empty array gets no bars: readers
-    take only bars of the current response (see ``read_imported_bars``).
-    Every step overwrites deterministic output, so a rerun or a restart after
-    a stop gives the same tables.
+    All bodies are parsed once, for their status; only those of the latest
+    responses are parsed again, for their bars. A symbol whose latest response
+    is an empty array gets no bars: readers take only bars of the current
+    response (see ``read_imported_bars``). Every step overwrites deterministic
+    output, so a rerun or a restart after a stop gives the same tables.
     """
     spark = payloads.sparkSession
-    P.classify_payloads(payloads).write.mode("overwrite").parquet(f"{target_dir}/status")
-    classified = spark.read.parquet(f"{target_dir}/status")
-    P.rejected_payload_rows(payloads).write.mode("overwrite").parquet(f"{target_dir}/quarantine")
-    current = P.latest_accepted_payloads(classified)
-    replace_symbol_partitions(P.latest_payload_bars(payloads), f"{target_dir}/bars")
-    current.write.mode("overwrite").parquet(f"{target_dir}/current")
+    P.judge_payloads(payloads).write.mode("overwrite").parquet(f"{target_dir}/status")
+    judged = spark.read.parquet(f"{target_dir}/status")
+    rejected = judged.where(F.col("status") == P.STATUS_REJECTED).select(payloads.columns)
+    rejected.write.mode("overwrite").parquet(f"{target_dir}/quarantine")
+    P.latest_accepted_payloads(judged).write.mode("overwrite").parquet(f"{target_dir}/current")
+    # one row a symbol: read from its file, its size is known and the responses stay in place
+    current = spark.read.schema(CURRENT_PAYLOADS_SCHEMA).parquet(f"{target_dir}/current")
+    latest = payloads.join(current.select("payload_id"), "payload_id", "left_semi")
+    replace_symbol_partitions(P.parse_price_payloads(latest), f"{target_dir}/bars")
 
 
 def read_imported_bars(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -55,21 +55,33 @@ def with_records(payloads: DataFrame) -> DataFrame:
     ).drop("parsed")
 
 
+def _judged(payloads: DataFrame) -> DataFrame:
+    """The stored rows with ``status`` and ``n_records``."""
+    status = (
+        F.when(F.col("records").isNull(), F.lit(STATUS_REJECTED))
+        .when(F.size("records") == 0, F.lit(STATUS_EMPTY))
+        .otherwise(F.lit(STATUS_ACCEPTED))
+    )
+    n_records = F.when(F.col("records").isNotNull(), F.size("records")).otherwise(0)
+    return with_records(payloads).select(*payloads.columns, status.alias("status"), n_records.alias("n_records"))
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Per distinct payload: its metadata, ``status`` and ``n_records``.
 
     Every stored row is parsed where it lies; copies are removed afterwards on
     this narrow projection, so no response body is shuffled.
     """
-    p = with_records(payloads)
-    status = (
-        F.when(F.col("records").isNull(), F.lit(STATUS_REJECTED))
-        .when(F.size("records") == 0, F.lit(STATUS_EMPTY))
-        .otherwise(F.lit(STATUS_ACCEPTED))
-    )
-    return p.select(
-        *_META, status.alias("status"), F.when(F.col("records").isNotNull(), F.size("records")).otherwise(0).alias("n_records")
-    ).dropDuplicates(["payload_id"])
+    return _judged(payloads).select(*_META, "status", "n_records").dropDuplicates(["payload_id"])
+
+
+def judge_payloads(payloads: DataFrame) -> DataFrame:
+    """Per distinct payload: all its columns, ``status`` and ``n_records``.
+
+    Only rejected responses keep their body, so no accepted one is shuffled.
+    """
+    kept = F.when(F.col("status") == STATUS_REJECTED, F.col("body"))
+    return _judged(payloads).withColumn("body", kept).dropDuplicates(["payload_id"])
 
 
 def _is_accepted(status):

@@ -9,6 +9,7 @@ import pytest
 
 from quotebook.__main__ import available_jobs
 from quotebook.plans import jobs
+from quotebook.sources.payloads import judge_payloads, rejected_payload_rows
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -20,10 +21,10 @@ WRITING = {
 JOBS = sorted(name for name in available_jobs() if name not in WRITING)
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -58,3 +59,20 @@ def test_median_moves_counts_instead_of_rows(spark, tables_dir):
     steps = [line.strip(" :+-").split(" ")[0] for line in plan(jobs.exact_volume_median(spark, tables_dir)).splitlines() if "- " in line]
     below = [after for step, after in zip(steps, steps[1:]) if step == "Exchange"]
     assert below and all(step.endswith("Aggregate") for step in below)
+
+
+@pytest.mark.parametrize("name", ["daily_top_movers", "opening_gaps", "largest_opening_gap", "previous_close"])
+def test_bars_are_scanned_and_shuffled_once(spark, tables_dir, name):
+    """Both branches of the join share one scan and the exchange above it."""
+    df = getattr(jobs, name)(spark, tables_dir)
+    df.collect()
+    final = plan(df, "simple").split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+def test_status_keeps_only_rejected_bodies(spark, tables_dir):
+    """Only rejected responses keep their body, and all of them do."""
+    payloads = spark.read.parquet(f"{tables_dir}/price_payloads.parquet")
+    judged = judge_payloads(payloads)
+    assert judged.where("status <> 'rejected' and body is not null").isEmpty()
+    assert judged.where("status = 'rejected'").count() == rejected_payload_rows(payloads).count()
