@@ -38,6 +38,8 @@ RATE = 0.3
 KNOWN_WORDS = 1_000_000
 #: Pieces of one length that are numbered in one group, on average.
 GROUP_PIECES = 1000
+#: A text that shows whether a tokenizer treats every word by itself.
+SPACED_TEXT = " The quick\n\nbrown\tfox,  it's 12 345 years old: naïve. "
 
 Pattern = tuple[int, ...]
 
@@ -91,9 +93,18 @@ def _encoder(rules: str) -> _Encoder:
     return _Encoder(rules)
 
 
+def _require_separate_words(rules: str) -> None:
+    """Refuse tokenizers that give white space tokens of its own or join words across it."""
+    encoder = _Encoder(rules)
+    (by_word,) = encoder.encode(pa.array([SPACED_TEXT]))
+    if by_word[:-1].tolist() != encoder.tokenizer.encode(SPACED_TEXT, add_special_tokens=False).ids:
+        raise ValueError("packing needs a tokenizer whose tokens neither hold nor span white space")
+
+
 def tokenised_pieces(documents: DataFrame, id_column: str, text_column: str, tokenizer: str, size: int) -> DataFrame:
     """The documents' pieces: id, piece, start, length and ids_crc32, without the tokens."""
     rules = open(tokenizer, encoding="utf-8").read()
+    _require_separate_words(rules)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(rules)
