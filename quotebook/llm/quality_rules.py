@@ -38,7 +38,7 @@ def _repeated_words(words: Column, n: int) -> Column:
     """How many words stand in runs of n words that the array holds twice or more."""
 
     def covered(phrases: Column) -> Column:
-        placed = F.array_sort(F.transform(phrases, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
+        placed = F.sort_array(F.transform(phrases, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
 
         def repeated(s: Column) -> Column:
             same = lambda e, k: F.coalesce(F.get(s, k)["x"] == e["x"], F.lit(False))
@@ -99,12 +99,12 @@ def _sketch(text: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.hash(*(F.get(h, i + k) for k in range(SKETCH_WORDS))))
 
     hashes = bind(F.transform(words_of(text), lambda w: F.xxhash64(w)), phrases)
-    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, SKETCH_HASHES)
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_HASHES)
 
 
 def _are_near_copies(a: Column, b: Column) -> Column:
     """Whether two sketches share enough of the smallest hashes of both."""
-    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_HASHES)
+    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH_HASHES)
     shared = F.size(F.array_intersect(smallest, F.array_intersect(a, b)))
     return 100 * shared >= COPY_PERCENT * F.size(smallest)
 
