@@ -1,11 +1,12 @@
 """Which stocks move together.
 
-Symbols are dealt to groups of bounded size, and every two groups meet in one task. The
-task lays their moves out as two matrices, one row per symbol and one column per day, and
-gets all correlations between them from six matrix products. It passes on only each
-symbol's best partner, so what is shuffled grows with the number of groups and never with
-the number of pairs. The arithmetic does grow with the square of the number of symbols:
-two groups of 500 symbols over ten years take a fraction of a second.
+Symbols are dealt to groups of bounded size, and each group's moves are packed into one
+row: a matrix with a line per symbol and a column per day, eight bytes a bar. Every two
+groups then meet in one task, which gets all correlations between them from six matrix
+products. It passes on only each symbol's best partner. A packed group is sent once for
+each group it meets, so the bars themselves are shuffled only to form the groups. The
+arithmetic grows with the square of the number of symbols: two groups of 2,000 symbols
+over ten years take seconds.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from quotebook.functions.columns import move_pct
 
-GROUP_SYMBOLS = 500
+GROUP_SYMBOLS = 2000
+PACKED = "own int, symbols array<string>, days array<int>, moves binary"
 
 
 def _moves(bars: DataFrame) -> DataFrame:
@@ -31,13 +33,20 @@ def _moves(bars: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols, their moves by day (0 where there is none) and whether there is one."""
+def _pack(rows: pd.DataFrame) -> pd.DataFrame:
+    """A group of symbols as one row; its moves are NaN on days without one."""
     symbols, row = np.unique(rows["stock_name"].to_numpy(str), return_inverse=True)
-    column = np.searchsorted(days, rows["day"].to_numpy())
-    moves, present = np.zeros((len(symbols), len(days))), np.zeros((len(symbols), len(days)))
-    moves[row, column], present[row, column] = rows["move"].to_numpy(), 1
-    return symbols, moves, present
+    days, column = np.unique(rows["day"].to_numpy(), return_inverse=True)
+    moves = np.full((len(symbols), len(days)), np.nan)
+    moves[row, column] = rows["move"].to_numpy()
+    return pd.DataFrame({"own": [rows["own"].iat[0]], "symbols": [symbols.tolist()], "days": [days], "moves": [moves.tobytes()]})
+
+
+def _matrices(symbols: np.ndarray, moves: bytes, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A packed group's moves on the chosen days (0 where there is none) and whether there is one."""
+    chosen = np.frombuffer(moves).reshape(len(symbols), -1)[:, columns]
+    present = ~np.isnan(chosen)
+    return np.where(present, chosen, 0), present.astype(float)
 
 
 def _correlations(a: np.ndarray, in_a: np.ndarray, b: np.ndarray, in_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,21 +70,20 @@ def most_correlated_partner(
     ``least_days``. All pairs are compared exactly. Symbols whose best correlation is below
     ``least_correlation`` have no row. Ties go to the smaller symbol.
     """
-    moves = _moves(bars).checkpoint()
-    n_groups = max(1, -(-moves.select("stock_name").distinct().count() // group_symbols))
-    grouped = moves.withColumn("own", F.pmod(F.xxhash64("stock_name"), F.lit(n_groups)).cast("int"))
+    n_groups = max(1, -(-bars.select("stock_name").distinct().count() // group_symbols))
+    own = F.pmod(F.xxhash64("stock_name"), F.lit(n_groups)).cast("int")
+    groups = _moves(bars).withColumn("own", own).groupBy("own").applyInPandas(_pack, PACKED)
     # a group meets every other one: as the first of the two if its number is the smaller one
-    met = grouped.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))).select(
-        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "stock_name", "day", "move"
+    met = groups.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))).select(
+        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "symbols", "days", "moves"
     )
 
     def best(rows: pd.DataFrame) -> pd.DataFrame:
-        days = np.unique(rows["day"].to_numpy())
-        first = rows["own"] == rows["i"]
         # with an empty group, the other one meets itself again
-        sides = [rows, rows] if first.nunique() == 1 else [rows[first], rows[~first]]
-        (names_a, *a), (names_b, *b) = (_matrix(side, days) for side in sides)
-        n, correlation = _correlations(*a, *b)
+        (names_a, days_a, moves_a), (names_b, days_b, moves_b) = (rows[["symbols", "days", "moves"]].iloc[at] for at in (0, -1))
+        names_a, names_b = np.array(names_a, str), np.array(names_b, str)
+        _days, columns_a, columns_b = np.intersect1d(days_a, days_b, return_indices=True)
+        n, correlation = _correlations(*_matrices(names_a, moves_a, columns_a), *_matrices(names_b, moves_b, columns_b))
         correlation[~(n >= least_days) | (names_a[:, None] == names_b[None, :])] = np.nan
         correlation[~(correlation >= least_correlation)] = -2.0
         found = []

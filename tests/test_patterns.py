@@ -21,6 +21,7 @@ from quotebook.operators.patterns import (
 )
 from quotebook.schema import BARS_SCHEMA
 from tests.conftest import tables_folder
+from tests.test_plans import plan
 
 
 def warped(a: list[float], b: list[float]) -> float:
@@ -128,3 +129,12 @@ def test_symbols_that_never_vary_have_no_partner(spark):
     assert sorted(map(tuple, got)) == [("A", "B", 300, pytest.approx(1.0)), ("B", "A", 300, pytest.approx(1.0))]
     assert most_correlated_partner(spark.createDataFrame(rows[:249], BARS_SCHEMA)).collect() == []
     assert most_correlated_partner(spark.createDataFrame([], BARS_SCHEMA)).collect() == []
+
+
+def test_groups_meet_packed(spark):
+    """Symbols that meet many groups send each a packed matrix, not their bars."""
+    rows = [(f"S{s}", day(i), 2.0, 3.0, 1.0, 2.0 + (i * s % 7) / 10, 1) for s in range(1, 9) for i in range(300)]
+    partners = most_correlated_partner(spark.createDataFrame(rows, BARS_SCHEMA), group_symbols=1)
+    steps = [line.strip(" :+-").split(" ")[0] for line in plan(partners).splitlines() if "- " in line]
+    assert steps.count("FlatMapGroupsInPandas") == 2
+    assert steps.index("Generate") < len(steps) - 1 - steps[::-1].index("FlatMapGroupsInPandas")
