@@ -34,14 +34,15 @@ def read_lines(spark: SparkSession, path: str | list[str], glob: str = "*.csv")
     re-typed) and the file is identified by folder and part name.
     """
     files = spark.read.option("pathGlobFilter", glob)
-    by_symbol = "stock_name" in files.text(path).columns
+    found = files.text(path)
+    by_symbol = "stock_name" in found.columns
     name = F.col("_metadata.file_name")
     columns = {"file_name": F.concat_ws("/", "stock_name", name) if by_symbol else name}
     if by_symbol:
         columns["symbol"] = F.col("stock_name")
-        files = spark.read.option("pathGlobFilter", glob).schema("value STRING, stock_name STRING")
+        found = spark.read.option("pathGlobFilter", glob).schema("value STRING, stock_name STRING").text(path)
     # Row numbers grow along a file, so the least one of its first block is its first line.
-    lines = files.text(path).select(
+    lines = found.select(
         *(c.alias(k) for k, c in columns.items()),
         F.col("value").alias("line"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),

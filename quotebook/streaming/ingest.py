@@ -120,11 +120,12 @@ def start_symbol_file_ingest(
         new = batch.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name")).distinct()
         paths = [row["path"] for row in new.join(known, "file_name", "left_anti").collect()]
         if paths:
-            lines = read_lines(spark, paths)
+            lines = read_lines(spark, paths).persist()  # not read again for each output
             bars_from_lines(lines).write.mode("overwrite").parquet(f"{target_dir}/bars/part={part}")
             rejected_files(lines).write.mode("overwrite").parquet(f"{target_dir}/rejected/part={part}")
             names = lines.select("file_name").distinct()
             names.write.mode("overwrite").parquet(f"{target_dir}/files/part={part}")
+            lines.unpersist()
 
     writer = files_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()

@@ -136,6 +136,24 @@ def test_file_ingest_once_per_file(spark, scratch):
     assert [r["file_name"] for r in rejected.collect()] == ["BAD.csv"]
 
 
+def test_file_ingest_reads_files_once_for_all_outputs(spark, scratch, monkeypatch):
+    """A batch keeps its lines for all its outputs, and lets go of them at its end."""
+    lines_read, was_kept, bars_from_lines = [], [], ingest.bars_from_lines
+
+    def watched(lines):
+        lines_read.append(lines)
+        was_kept.append(lines.storageLevel.useMemory)
+        return bars_from_lines(lines)
+
+    monkeypatch.setattr(ingest, "bars_from_lines", watched)
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/AAA.csv", "w", encoding="utf-8") as fh:
+        fh.write(",Date,Open,High,Low,Close,Volume\n0,2024-01-02,1,2,0.5,1.5,10\n")
+    stream = read_csv_files_stream(spark, f"{scratch}/landing")
+    ingest.start_symbol_file_ingest(stream, f"{scratch}/ck", f"{scratch}/t").awaitTermination()
+    assert was_kept == [True] and not lines_read[0].storageLevel.useMemory
+
+
 def _forget_last_commit(checkpoint):
     """Make the next start replay the last batch, as after a crash before its commit."""
     commits = sorted((int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()))
