@@ -12,33 +12,31 @@ k / (c(h) + k). Words alone have p(w) = (c(w) + 1) / (N + V + 1), for N training
 tokens of V kinds, which leaves room for one unknown word.
 
 The automaton is never built as a whole: each block of documents asks for the counts
-of its own phrases and gets the states and arcs that its traversals can meet.
+of its own phrases and gets the states and arcs that its traversals can meet. A block
+asks with a list of phrases for each range of their hashes. Spark brings the lists of a
+range together, and each is answered with its totals alone, in the order asked. No list
+is empty, so there are never more lists than phrases, and what is moved grows in
+proportion to the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotebook.llm.blocks import (
-    BLOCK_BYTES,
-    COUNTS,
-    block_of,
-    block_words,
-    corpus_counts,
-    count_blocks,
-    own_counts,
-    shared_counts,
-)
-from quotebook.llm.words import UNSPACED, find_words, phrase_hashes, slices
+from quotebook.llm.blocks import BLOCK_BYTES, block_of, block_words, count_blocks
+from quotebook.llm.words import UNSPACED, phrase_hashes
 
 ORDER = 2
 #: How many occurrences of a history weigh as much as the shorter one; 100 to 500 suit unseen texts best.
 SMOOTHING = 100.0
+#: How many blocks' worth of phrases one task adds up at a time.
+RANGE_BLOCKS = 2
 _START, _END = np.uint64(1), np.uint64(2)
 
 
@@ -79,21 +77,71 @@ def _traverse(order: int, seen: list[list[bool]], arcs: list[list[float]], failu
     return total
 
 
-def _vocabulary(rows: DataFrame) -> tuple[int, int]:
-    """The number of tokens in training and of their kinds, end marks included."""
+def _lists(first: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The values from each place in first to the next one."""
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words = find_words(part.column("text"), UNSPACED, lower=True).hash
-                kinds, times = np.unique(words, return_counts=True)
-                yield pa.record_batch({"word": pa.array(kinds.view(np.int64)), "times": pa.array(times)})
 
-    taught = rows.where("in_training")
-    words = taught.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    n_words, n_kinds = words.agg(F.sum("times"), F.count("*")).first()
-    n_texts = taught.count()
-    return (n_words or 0) + n_texts, n_kinds + (n_texts > 0)
+def _values(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+class _Phrases(NamedTuple):
+    """A block's distinct phrases by range of hashes, then by occurrences in training.
+
+    Sorted like this, long runs of equal counts take next to no room when they are moved.
+    """
+
+    hash: np.ndarray
+    count: np.ndarray
+    range: np.ndarray
+    place: np.ndarray  # where each occurrence's phrase stands
+
+
+def _distinct(hashes: np.ndarray, taught: np.ndarray, n_ranges: int) -> _Phrases:
+    phrases, place = np.unique(hashes, return_inverse=True)
+    counts = np.bincount(place, taught, minlength=len(phrases)).astype(np.int64)
+    ranges = ((phrases >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
+    order = np.lexsort((counts, ranges))
+    moved = np.empty(len(order), np.int64)
+    moved[order] = np.arange(len(order))
+    return _Phrases(phrases[order], counts[order], ranges, moved[place])
+
+
+def _own_counts(block: int, length: int, phrases: _Phrases) -> pa.Table:
+    """A row for each range in which the block has phrases."""
+    ranges, first = np.unique(phrases.range, return_index=True)
+    first = np.append(first, len(phrases.range))
+    return pa.table(
+        {
+            "block": pa.array(np.full(len(ranges), block, np.int32)),
+            "length": pa.array(np.full(len(ranges), length, np.int32)),
+            "range": pa.array(ranges),
+            "phrases": _lists(first, phrases.hash.view(np.int64)),
+            "counts": _lists(first, phrases.count),
+        }
+    )
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The corpus-wide counts of each block's phrases in one range, in the block's order.
+
+    The first row also has the range's number of occurrences and of phrases seen in training.
+    """
+    kinds, place = np.unique(_values(table["phrases"]), return_inverse=True)
+    totals = np.bincount(place, _values(table["counts"]), minlength=len(kinds)).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(pc.list_value_length(table["phrases"]).to_numpy())])
+    others = [0] * (table.num_rows - 1)
+    return pa.table(
+        {
+            "block": table["block"],
+            "length": table["length"],
+            "range": table["range"],
+            "totals": _lists(first, totals[place]),
+            "occurrences": pa.array([int(totals.sum()), *others]),
+            "kinds": pa.array([int((totals > 0).sum()), *others]),
+        }
+    )
 
 
 def score_documents(
@@ -121,22 +169,25 @@ def score_documents(
         F.coalesce(in_training, F.lit(False)).alias("in_training"),
     )
 
-    n_train, n_kinds = _vocabulary(rows)
+    n_ranges = -(-n // RANGE_BLOCKS)
 
     def count(table: pa.Table) -> pa.Table:
         tokens, starts = _tokens(table)
         taught = np.repeat(table["in_training"].to_numpy(), np.diff(starts))
-        phrases = (_phrases(tokens, starts, k) for k in range(1, order + 1))
-        return pa.concat_tables([own_counts(table["block"][0].as_py(), hashes, taught[last]) for last, hashes in phrases])
+        phrases = ((k, *_phrases(tokens, starts, k)) for k in range(1, order + 1))
+        block = table["block"][0].as_py()
+        return pa.concat_tables([_own_counts(block, k, _distinct(hashes, taught[last], n_ranges)) for k, last, hashes in phrases])
 
-    def score(table: pa.Table, shared: pa.Table) -> pa.Table:
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, starts = _tokens(table)
         taught = np.repeat(table["in_training"].to_numpy(), np.diff(starts))
+        n_train, n_kinds = answers["n_train"][0].as_py(), answers["n_kinds"][0].as_py()
         counts = []
         for k in range(1, order + 1):
             last, hashes = _phrases(tokens, starts, k)
             own = np.zeros(len(tokens), np.int64)
-            own[last] = corpus_counts(hashes, shared, taught[last])
+            totals = _values(answers.filter(pc.equal(answers["length"], k)).sort_by("range")["totals"])
+            own[last] = totals[_distinct(hashes, taught[last], n_ranges).place]
             counts.append(own)
         # a start mark precedes as many texts as end marks follow
         ends = counts[0][starts[1:] - 1]
@@ -172,10 +223,15 @@ def score_documents(
         )
 
     by_block = rows.groupBy("block")
-    shared = shared_counts(by_block.applyInArrow(count, COUNTS))
+    counts = by_block.applyInArrow(count, "block int, length int, range int, phrases array<long>, counts array<long>")
+    totals = counts.groupBy("length", "range").applyInArrow(
+        _add_up, "block int, length int, range int, totals array<long>, occurrences long, kinds long"
+    )
+    vocabulary = totals.where("length = 1").agg(F.sum("occurrences").alias("n_train"), F.sum("kinds").alias("n_kinds"))
+    answers = totals.drop("occurrences", "kinds").crossJoin(vocabulary)
     id_type = documents.schema[id_column].dataType.simpleString()
     return (
-        by_block.cogroup(shared.groupBy("block"))
+        by_block.cogroup(answers.groupBy("block"))
         .applyInArrow(
             score,
             f"id {id_type}, in_training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

@@ -1,5 +1,6 @@
 from collections import Counter
 from math import log10
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,29 @@ def test_untrained_and_empty(spark):
     rows = score_documents(documents(spark, [None, "a b"]), F.lit(False)).collect()
     assert {r.score for r in rows} == {0.0} and {r.n_known for r in rows} == {0}
     assert score_documents(documents(spark, []), F.lit(True)).count() == 0
+
+
+def bytes_written(plan):
+    """What the exchanges of an executed plan wrote, each counted once."""
+    name, total = plan.getClass().getSimpleName(), 0
+    if name == "AdaptiveSparkPlanExec":
+        return bytes_written(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return bytes_written(plan.plan())
+    if name == "ReusedExchangeExec":
+        return 0
+    if name == "ShuffleExchangeExec":
+        total = plan.metrics().apply("shuffleBytesWritten").value()
+    children = plan.children()
+    return total + sum(bytes_written(children.apply(i)) for i in range(children.size()))
+
+
+def test_counts_take_little_room(spark):
+    """Made-up texts in which most pairs of words are new: the worst case for counts of pairs."""
+    draw = Random(5)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.4)) % 50_000}" for _ in range(1000)) for _ in range(300)]
+    scores = score_documents(documents(spark, texts), F.col("doc_id") % 7 != 2, block_bytes=1 << 18)
+    assert len(scores.collect()) == len(texts)
+    written = bytes_written(scores._jdf.queryExecution().executedPlan())
+    n_words = 1000 * len(texts)
+    assert 0 < written < 7 * n_words
