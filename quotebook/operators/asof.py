bars_known_at_fetch: find known versions in one pass over bars and downloads

Symptom: bars_known_at_fetch shuffled about eight times what it reads, and parsed all responses twice.
Evidence: Over 0.09 GB it wrote 708 MB of shuffle. Versions were cut into calendar months, and a second pass over both tables made each month's starting version, which took three more shuffles and a join.
Fix: Bars and versions are stacked and shuffled once by symbol and day, and one window finds the newest version before each bar. The months, the second pass and the join are gone. A window now holds all versions of one bar, at most one for each download of its symbol.
Effect: at 1 GB of input CPU 1579 -> 761 s, shuffle 9.70 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 0.92 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 638 -> 285 MB; at 6 GB of input CPU 8266 -> 3010 s, shuffle 60.22 -> 23.19 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 5.54 GB, longest task 144 -> 76 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1568 -> 878 s, shuffle 9.62 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 0.92 GB, longest task 46 -> 49 s, peak JVM execution memory of a task 638 -> 285 MB.

@@ -14,26 +14,23 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: list[str], at: str, order:
 
     ``versions`` has the keys, ``at``, and the columns of ``order``, which decide between
     versions of one moment; ``version`` is a struct of all its other columns, too. It is
-    NULL if there was none yet. Keys must not be NULL.
+    NULL if there was none yet. Rows with a NULL key or time are left out; a version
+    without a time counts as the oldest.
 
-    Both sides are stacked and cut into calendar months, so a window holds one month of
-    one key. What a month starts with comes from a small table of each month's newest
-    version.
+    Both sides are stacked, so one shuffle brings them together. A window holds the rows
+    and versions of one key: choose keys that no large part of a table shares.
     """
-    newest = F.struct(at, *order, *[c for c in versions.columns if c not in (at, *order, *keys)])
-    known = versions.select(*keys, at, F.lit(0).alias("is_row"), newest.alias("version"))
-    both = known.unionByName(rows.withColumn("is_row", F.lit(1)), allowMissingColumns=True).withColumn(
-        "month", F.trunc(at, "month")
-    )
-    so_far = Window.partitionBy(*keys, "month").orderBy(at, "is_row").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    months = both.groupBy(*keys, "month").agg(F.max("version").alias("newest"))
-    carried = months.select(*keys, "month", F.max("newest").over(earlier).alias("carried"))
+    for column in (*keys, at):
+        rows = rows.where(F.col(column).isNotNull())
+    delivered = F.struct(at, *order, *[c for c in versions.columns if c not in (at, *order, *keys)])
+    both = rows.unionByName(versions.select(*keys, at, delivered.alias("delivered")), allowMissingColumns=True)
+    # versions come before the rows of the same moment
+    in_time = Window.partitionBy(*keys).orderBy(at, F.desc_nulls_last("delivered"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        both.withColumn("version", F.max("version").over(so_far))
-        .where("is_row = 1")
-        .join(carried, [*keys, "month"])
-        .select(*rows.columns, F.coalesce("version", "carried").alias("version"))
+        both.withColumn("version", F.max("delivered").over(so_far))
+        .where("delivered IS NULL")
+        .select(*rows.columns, "version")
     )
 
 

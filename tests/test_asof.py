@@ -12,6 +12,7 @@ from quotebook.operators.asof import as_of
 from quotebook.plans import jobs
 from tests.compare import assert_same_rows
 from tests.conftest import tables_folder
+from tests.test_plans import plan
 
 VALUES = ["open", "high", "low", "close", "volume"]
 
@@ -71,3 +72,22 @@ def test_as_of_across_months_and_ties(spark):
     newest = lambda key, t: max(((vt, n) for vk, vt, n in versions if vk == key and vt <= t), default=None)
     expected = [(key, t, row, newest(key, t)) for key, t, row in rows]
     assert sorted(((r.k, r.t, r.row, r.version and tuple(r.version)) for r in got), key=str) == sorted(expected, key=str)
+
+
+def test_as_of_without_keys_or_times(spark):
+    """Rows without a key or time go; a version without a time is known from the start."""
+    day = lambda n: dt.datetime(2024, n, 1)
+    rows = [("a", day(3), 1), ("a", day(5), 2), ("a", None, 3), (None, day(5), 4), ("b", day(5), 5), ("a", day(5), 2)]
+    versions = [("a", None, 1), ("a", day(4), 2), (None, day(1), 3), ("a", day(4), 2)]
+    got = as_of(
+        spark.createDataFrame(rows, "k string, t timestamp_ntz, row int"),
+        spark.createDataFrame(versions, "k string, t timestamp_ntz, n int"),
+        ["k"], "t", ["n"],
+    ).collect()
+    assert sorted((r.row, r.version and r.version.n) for r in got) == [(1, 1), (2, 2), (2, 2), (5, None)]
+
+
+def test_responses_and_downloads_are_read_and_brought_together_once(spark, tables_dir):
+    text = plan(jobs.bars_known_at_fetch(spark, tables_dir), "simple")
+    assert text.count("FileScan") == 2 and "Join" not in text
+    assert text.count(" Exchange ") == 3  # copies of responses, bars with their versions, results by response
